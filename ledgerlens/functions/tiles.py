@@ -1,0 +1,21 @@
+"""Equal-count tiles (SQL ``NTILE``) computed from a global position."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def tile_of_position(position: Column, n: Column, tiles: int) -> Column:
+    """Tile number of 1-based ``position`` among ``n`` rows split into ``tiles``.
+
+    Same as ``NTILE(tiles)``: the first ``n mod tiles`` tiles hold one row
+    more than the rest, and fewer rows than tiles give tiles ``1..n``.
+    """
+    k = F.lit(tiles).cast("bigint")
+    q = F.floor(n / k).cast("bigint")
+    r = (n % k).cast("bigint")
+    big = r * (q + 1)
+    in_big = F.floor((position - 1) / (q + 1)) + 1
+    in_small = r + F.floor((position - 1 - big) / F.nullif(q, F.lit(0))) + 1
+    return F.when(position <= big, in_big).otherwise(in_small).cast("int")
