@@ -1,31 +1,48 @@
 """Ready-to-run jobs: each reads the tables stored in a folder and returns a DataFrame.
 
 Every job takes ``(spark, tables_dir)``, where ``tables_dir`` holds the
-tables as ``<name>.parquet``. Jobs that write deliverables write below the
-session's shared folder (``spark.checkpoint.dir``) and return what they
-wrote, read back.
+tables as ``<name>.parquet``. Jobs that write deliverables or tables write
+to a fresh folder below the session's shared folder
+(``spark.checkpoint.dir``) and return what they wrote, read back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.model import SalesTables
-from ledgerlens.operators import revenue, rfm
+from ledgerlens.model import SalesTables, read_table
+from ledgerlens.operators import profiling, quality, revenue, rfm, risk, shipping
+from ledgerlens.session import new_work_path
+from ledgerlens.sources import export, landing, merge
+from ledgerlens.sources.tables import load_tables as load_delivered_tables
 
 # Company whose purchases the drill-down jobs show, and the accounts the map flags.
 DRILLDOWN_COMPANY = "Brandvik Großhandel AG"
 MAP_HIGHLIGHT = (DRILLDOWN_COMPANY,)
+WHALE_THRESHOLD = 10.0
+HOTSPOT_THRESHOLD = 15.0
+
+# Stored tables the profiling jobs cover.
+PROFILED_TABLES = ("accounts", "products", "order_headers", "order_lines", "landing_lines")
+SALES_TABLES = ("accounts", "products", "order_headers", "order_lines")
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> SalesTables:
     return SalesTables.load(spark, tables_dir)
 
 
+def _named(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
+    return {n: read_table(spark, tables_dir, n) for n in names}
+
+
 def _segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm.customer_segments(_tables(spark, tables_dir))
 
 
+# --- RFM -----------------------------------------------------------------
+
+
 def rfm_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recency, frequency and exact spend per company."""
     return rfm.rfm_base(_tables(spark, tables_dir))
@@ -39,3 +56,299 @@ def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RFM scores and segment label per company."""
     return _segments(spark, tables_dir)
+
+
+def rfm_top_spenders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten segmented companies with the highest rounded spend."""
+    return rfm.rfm_top_spenders(_segments(spark, tables_dir))
+
+
+def segment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies per segment."""
+    return rfm.segment_counts(_segments(spark, tables_dir))
+
+
+def segment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean recency, frequency and spend per segment."""
+    return rfm.segment_profile(_segments(spark, tables_dir))
+
+
+def segment_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segment members by descending spend, with segment sizes."""
+    return rfm.segment_roster(_segments(spark, tables_dir))
+
+
+def rfm_map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data behind the spend-against-recency map."""
+    return rfm.rfm_map_points(_segments(spark, tables_dir), MAP_HIGHLIGHT)
+
+
+def rfm_score_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies per score triple with the triple's segment."""
+    return rfm.rfm_score_grid(_segments(spark, tables_dir))
+
+
+# --- Revenue -------------------------------------------------------------
+
+
+def line_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order line with its exact net revenue."""
+    return revenue.line_revenue(read_table(spark, tables_dir, "order_lines"))
+
+
+def product_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net revenue per product name."""
+    return revenue.product_revenue(_tables(spark, tables_dir))
+
+
+def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten product names with the most revenue."""
+    return revenue.top_products(_tables(spark, tables_dir))
+
+
+def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten companies with the most spend."""
+    return revenue.top_customers(_tables(spark, tables_dir))
+
+
+def customer_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The drill-down company's five products with the most spend."""
+    return revenue.customer_top_products(_tables(spark, tables_dir), DRILLDOWN_COMPANY)
+
+
+def customer_top_products_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every company's five products with the most spend."""
+    return revenue.top_products_per_company(_tables(spark, tables_dir))
+
+
+# --- Shipping ------------------------------------------------------------
+
+
+def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "order_headers")
+
+
+def shipping_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipped orders, mean days to ship and late shipments per destination."""
+    return shipping.shipping_delays(_orders(spark, tables_dir))
+
+
+def slowest_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten slowest destinations."""
+    return shipping.slowest_countries(shipping.shipping_delays(_orders(spark, tables_dir)))
+
+
+def late_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late-shipment percentage per destination."""
+    return shipping.late_rates(_orders(spark, tables_dir))
+
+
+def late_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Destinations with a late rate of 15% or more."""
+    return shipping.late_hotspots(shipping.late_rates(_orders(spark, tables_dir)), HOTSPOT_THRESHOLD)
+
+
+def hotspot_late_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late orders bound for hotspot destinations, for follow-up."""
+    return shipping.hotspot_late_orders(_orders(spark, tables_dir), HOTSPOT_THRESHOLD)
+
+
+def segment_late_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late-shipment rate per customer segment."""
+    t = _tables(spark, tables_dir)
+    return shipping.segment_late_rates(t, rfm.customer_segments(t))
+
+
+def delay_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile days to ship per destination."""
+    return shipping.delay_quantiles_approx(_orders(spark, tables_dir))
+
+
+# --- Risk ----------------------------------------------------------------
+
+
+def _customer_shares(t: SalesTables) -> DataFrame:
+    return risk.customer_revenue_share(rfm.customer_segments(t))
+
+
+def _product_shares(t: SalesTables) -> DataFrame:
+    return risk.product_revenue_share(revenue.product_revenue(t))
+
+
+def customer_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's share of all company spend."""
+    return _customer_shares(_tables(spark, tables_dir))
+
+
+def product_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product name's share of all product revenue."""
+    return _product_shares(_tables(spark, tables_dir))
+
+
+def customer_hhi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Concentration index of company spend, with its band."""
+    return risk.hhi(_customer_shares(_tables(spark, tables_dir)))
+
+
+def product_hhi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Concentration index of product revenue, with its band."""
+    return risk.hhi(_product_shares(_tables(spark, tables_dir)))
+
+
+def customer_whales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies holding 10% or more of spend."""
+    return risk.whales(_customer_shares(_tables(spark, tables_dir)), WHALE_THRESHOLD)
+
+
+def product_whales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product names holding 10% or more of revenue."""
+    return risk.whales(_product_shares(_tables(spark, tables_dir)), WHALE_THRESHOLD)
+
+
+def segment_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each segment's company count and share of spend."""
+    return risk.segment_revenue_share(_segments(spark, tables_dir))
+
+
+def whale_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top five products of each company holding 10% or more of spend."""
+    t = _tables(spark, tables_dir)
+    return risk.whale_top_products(t, _customer_shares(t), WHALE_THRESHOLD)
+
+
+def risk_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline risk figures in one row."""
+    t = _tables(spark, tables_dir)
+    return risk.risk_indicators(
+        spark, _customer_shares(t), _product_shares(t), shipping.late_rates(t.orders),
+        WHALE_THRESHOLD, HOTSPOT_THRESHOLD,
+    )
+
+
+# --- Profiling and quality -----------------------------------------------
+
+
+def table_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns of each table with their types."""
+    return profiling.table_columns(spark, _named(spark, tables_dir, PROFILED_TABLES))
+
+
+def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five products with the smallest ids, id and name only."""
+    products = read_table(spark, tables_dir, "products")
+    return profiling.preview(products, ["product_id", "product_name"], 5, ["product_id"])
+
+
+def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows per table."""
+    return profiling.row_counts(_named(spark, tables_dir, PROFILED_TABLES))
+
+
+def shipped_orders_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five shipped orders by id."""
+    return profiling.shipped_orders_preview(_orders(spark, tables_dir))
+
+
+def column_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, NULLs and distinct values of every column of every table."""
+    return profiling.column_null_counts(_named(spark, tables_dir, PROFILED_TABLES))
+
+
+def referential_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL and dangling references per link between the sales tables."""
+    return quality.referential_integrity(_tables(spark, tables_dir))
+
+
+def duplicate_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repeated rows and repeated keys per sales table."""
+    return quality.duplicate_rows(_named(spark, tables_dir, SALES_TABLES))
+
+
+def order_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split order lines into clean and quarantined tables; return the quarantine."""
+    clean, quarantine = quality.split_order_lines(_tables(spark, tables_dir))
+    root = new_work_path(spark, "order-lines")
+    clean.write.parquet(f"{root}/clean")
+    quarantine.write.parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
+
+
+def order_date_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header rows with missing or contradictory dates."""
+    return quality.order_date_anomalies(_orders(spark, tables_dir))
+
+
+def shared_company_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company names held by several account ids."""
+    return quality.shared_company_names(read_table(spark, tables_dir, "accounts"))
+
+
+def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line revenue split by which joins it survives."""
+    return quality.revenue_reconciliation(_tables(spark, tables_dir))
+
+
+# --- Deliveries, tables and exports --------------------------------------
+
+
+def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "landing_lines")
+
+
+def csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered order-detail files read leniently into typed lines."""
+    return landing.parse_delivered(_landing(spark, tables_dir), landing.ORDER_DETAILS)
+
+
+def csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered lines skipped for carrying too many fields."""
+    return landing.rejected_lines(_landing(spark, tables_dir))
+
+
+def load_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every delivered file kind into its table; one outcome row per table."""
+    return load_delivered_tables(spark, _landing(spark, tables_dir), new_work_path(spark, "loaded"))
+
+
+def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write accounts as CSV and read the files back as text columns."""
+    path = new_work_path(spark, "accounts-csv")
+    export.write_csv(read_table(spark, tables_dir, "accounts"), path)
+    return export.read_csv_text(spark, path)
+
+
+def text_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the delivered catalog file's lines as text, in order, and read them back."""
+    lines = _landing(spark, tables_dir).where(F.col("file_name") == "products.csv")
+    path = new_work_path(spark, "products-text")
+    export.write_lines(lines, path, ["line_no"])
+    return export.read_lines(spark, path)
+
+
+def orders_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge order headers into a current-orders table, latest arrival winning.
+
+    Arrivals are merged in batches of one calendar year of ``loaded_at``
+    each, in order; the last batch is then merged a second time, which
+    leaves the table unchanged.
+    """
+    orders = _orders(spark, tables_dir)
+    table = merge.VersionedTable(spark, new_work_path(spark, "current-orders"))
+    batch = F.year("loaded_at")
+    merge.upsert_in_batches(table, orders, "order_id", "loaded_at", batch)
+    last = orders.agg(F.max(batch)).first()[0]
+    if last is not None:
+        table.upsert_latest(orders.where(batch == F.lit(last)), "order_id", "loaded_at")
+    return table.current()
+
+
+def accounts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge delivered customer records into the accounts by customer id."""
+    accounts = read_table(spark, tables_dir, "accounts")
+    delivered = landing.parse_delivered(_landing(spark, tables_dir), landing.CUSTOMERS).where(
+        F.col("customer_id").isNotNull()
+    )
+    table = merge.VersionedTable(spark, new_work_path(spark, "accounts"))
+    table.commit(accounts)
+    table.commit(merge.merge_by_priority(table.current(), delivered, "customer_id", ["file_name", "line_no"]))
+    return table.current()
