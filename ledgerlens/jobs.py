@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.model import SalesTables, read_table
 from ledgerlens.operators import profiling, quality, revenue, rfm, risk, shipping
+from ledgerlens.plans import pipeline, reports
 from ledgerlens.session import new_work_path
 from ledgerlens.sources import export, landing, merge
 from ledgerlens.sources.tables import load_tables as load_delivered_tables
@@ -352,3 +353,37 @@ def accounts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     table.commit(accounts)
     table.commit(merge.merge_by_priority(table.current(), delivered, "customer_id", ["file_name", "line_no"]))
     return table.current()
+
+
+# --- Reports -------------------------------------------------------------
+
+
+def rfm_segment_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write customer segments as the segments CSV and read it back as text."""
+    path = new_work_path(spark, "segments-csv")
+    pipeline.export_segments(_segments(spark, tables_dir), path)
+    return export.read_csv_text(spark, path)
+
+
+def roster_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Markdown customer roster, written as text and returned as ordered lines."""
+    lines = reports.roster_report(rfm.segment_roster(_segments(spark, tables_dir)))
+    export.write_lines(lines, new_work_path(spark, "roster-md"), ["section", "position"])
+    return lines
+
+
+def risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Markdown risk briefing as ordered lines."""
+    t = _tables(spark, tables_dir)
+    c_shares, p_shares = _customer_shares(t), _product_shares(t)
+    hotspots = shipping.late_hotspots(shipping.late_rates(t.orders), HOTSPOT_THRESHOLD)
+    return reports.risk_report(
+        c_shares, p_shares, hotspots,
+        risk.whales(c_shares, WHALE_THRESHOLD), risk.whales(p_shares, WHALE_THRESHOLD),
+        WHALE_THRESHOLD, HOTSPOT_THRESHOLD,
+    )
+
+
+def report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole reporting job into a fresh folder; one row per deliverable."""
+    return pipeline.run_reports(spark, _tables(spark, tables_dir), new_work_path(spark, "reports"))
