@@ -17,6 +17,8 @@ from ledgerlens.plans import pipeline, reports
 from ledgerlens.session import new_work_path
 from ledgerlens.sources import export, landing, merge
 from ledgerlens.sources.tables import load_tables as load_delivered_tables
+from ledgerlens.streaming import aggregates, ingest
+from ledgerlens.streaming import sources as stream_sources
 
 # Company whose purchases the drill-down jobs show, and the accounts the map flags.
 DRILLDOWN_COMPANY = "Brandvik Großhandel AG"
@@ -387,3 +389,77 @@ def risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole reporting job into a fresh folder; one row per deliverable."""
     return pipeline.run_reports(spark, _tables(spark, tables_dir), new_work_path(spark, "reports"))
+
+
+# --- Streams -------------------------------------------------------------
+
+
+def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    schema = read_table(spark, tables_dir, name).schema
+    return stream_sources.stream_table(spark, tables_dir, name, schema)
+
+
+def orders_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream order headers into a table, each distinct row once; return the table."""
+    root = new_work_path(spark, "orders-stream")
+    ingest.ingest_orders(_stream(spark, tables_dir, "order_headers"), f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/table")
+
+
+def order_lines_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream order lines: valid distinct lines to a table, invalid ones to quarantine."""
+    root = new_work_path(spark, "lines-stream")
+    queries = ingest.ingest_order_lines(
+        _stream(spark, tables_dir, "order_lines"), f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint"
+    )
+    for q in queries:
+        q.awaitTermination()
+    return spark.read.parquet(f"{root}/table")
+
+
+def _shipping_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_work_path(spark, "shipping-stream")
+    aggregates.maintain_shipping_counts(
+        _stream(spark, tables_dir, "order_headers"), f"{root}/result", f"{root}/checkpoint"
+    ).awaitTermination()
+    return aggregates.read_result(spark, f"{root}/result")
+
+
+def shipping_delays_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-destination shipping delays kept current by a stream over order headers."""
+    return aggregates.shipping_delays_view(_shipping_counts_stream(spark, tables_dir))
+
+
+def late_hotspots_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hotspot set kept current by a stream over order headers."""
+    return aggregates.late_hotspots_view(_shipping_counts_stream(spark, tables_dir), HOTSPOT_THRESHOLD)
+
+
+def product_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net revenue per product name kept current by a stream over order lines."""
+    root = new_work_path(spark, "product-stream")
+    aggregates.maintain_product_revenue(
+        _stream(spark, tables_dir, "order_lines"), read_table(spark, tables_dir, "products"),
+        f"{root}/result", f"{root}/checkpoint",
+    ).awaitTermination()
+    return aggregates.read_result(spark, f"{root}/result")
+
+
+def _rfm_stream(spark: SparkSession, tables_dir: str, refresh) -> DataFrame:
+    root = new_work_path(spark, "rfm-stream")
+    aggregates.maintain_rfm(
+        _stream(spark, tables_dir, "order_headers"), _stream(spark, tables_dir, "order_lines"),
+        read_table(spark, tables_dir, "accounts"),
+        f"{root}/orders", f"{root}/result", f"{root}/checkpoint", refresh,
+    ).awaitTermination()
+    return aggregates.read_result(spark, f"{root}/result")
+
+
+def rfm_base_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RFM base kept current by streams over order headers and lines."""
+    return _rfm_stream(spark, tables_dir, aggregates.rfm_base_from_orders)
+
+
+def rfm_segments_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer segments kept current by streams over order headers and lines."""
+    return _rfm_stream(spark, tables_dir, aggregates.rfm_segments_from_orders)

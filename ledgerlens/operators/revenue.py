@@ -43,40 +43,44 @@ def product_names(products: DataFrame) -> DataFrame:
     return bounded_broadcast(products.select("product_id", "product_name"))
 
 
-def company_order_rows(t: SalesTables) -> DataFrame:
+def company_order_rows(headers: DataFrame, accounts: DataFrame, per_order: DataFrame) -> DataFrame:
     """Header rows joined to their account and to their order's line totals.
 
-    One row per stored header row whose ``customer_id`` matches an account
-    exactly and whose order has at least one line, with ``company_name``,
-    ``order_id``, ``order_date`` and the order's ``revenue``. Summing
-    ``revenue`` over these rows equals summing line revenue over the
-    line-level inner join, since every header copy joins every line.
+    ``headers`` holds ``order_id, customer_id, order_date`` per stored header
+    row and ``per_order`` holds ``order_id, revenue`` for orders with lines.
+    One row per header row whose ``customer_id`` matches an account exactly
+    and whose order has lines. Summing ``revenue`` over these rows equals
+    summing line revenue over the line-level inner join, since every header
+    copy joins every line.
     """
-    headers = t.orders.select("order_id", "customer_id", "order_date")
-    with_account = headers.join(account_names(t.accounts), "customer_id")
-    return with_account.join(order_revenue(t.lines), "order_id").select(
-        "company_name", "order_id", "order_date", "revenue"
-    )
+    with_account = headers.join(account_names(accounts), "customer_id")
+    return with_account.join(per_order, "order_id").select("company_name", "order_id", "order_date", "revenue")
 
 
-def company_totals(t: SalesTables) -> DataFrame:
+def company_totals_from(headers: DataFrame, accounts: DataFrame, per_order: DataFrame) -> DataFrame:
     """Per company name: last order date, distinct orders and exact net spend.
 
     Two-level aggregation: first per (company, order), then per company, so
     the distinct count needs no expand and a hot account is combined
     map-side.
     """
-    per_order = company_order_rows(t).groupBy("company_name", "order_id").agg(
+    per_company_order = company_order_rows(headers, accounts, per_order).groupBy("company_name", "order_id").agg(
         F.max("order_date").alias("last_order"),
         F.sum("revenue").alias("revenue"),
     )
-    return per_order.groupBy("company_name").agg(
+    return per_company_order.groupBy("company_name").agg(
         F.max("last_order").alias("last_order"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("revenue").cast(REVENUE_TYPE).alias("monetary"),
     )
 
 
+def company_totals(t: SalesTables) -> DataFrame:
+    """``company_totals_from`` over the stored tables."""
+    headers = t.orders.select("order_id", "customer_id", "order_date")
+    return company_totals_from(headers, t.accounts, order_revenue(t.lines).select("order_id", "revenue"))
+
+
 def product_revenue(t: SalesTables) -> DataFrame:
     """Exact net revenue per product name, over lines whose product is in the catalog.
 

@@ -33,17 +33,21 @@ def anchor_date(orders: DataFrame) -> Column:
     return orders.agg(F.max("order_date")).scalar()
 
 
-def rfm_base(t: SalesTables) -> DataFrame:
-    """Per company name: ``recency`` in days, distinct-order ``frequency`` and exact ``monetary``."""
-    totals = company_totals(t)
+def base_from_totals(totals: DataFrame, anchor: Column) -> DataFrame:
+    """RFM base columns from per-company totals and the anchor date."""
     return totals.select(
         "company_name",
-        F.datediff(anchor_date(t.orders), F.col("last_order")).cast("int").alias("recency"),
+        F.datediff(anchor, F.col("last_order")).cast("int").alias("recency"),
         "frequency",
         "monetary",
     )
 
 
+def rfm_base(t: SalesTables) -> DataFrame:
+    """Per company name: ``recency`` in days, distinct-order ``frequency`` and exact ``monetary``."""
+    return base_from_totals(company_totals(t), anchor_date(t.orders))
+
+
 def score_orders() -> list[tuple[str, list[Column]]]:
     """The three total orders scores are tiled by; ties go to the name, NULL name first."""
     name = F.col("company_name").asc_nulls_first()
