@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.model import SalesTables, read_table
-from ledgerlens.operators import profiling, quality, revenue, rfm, risk, shipping
+from ledgerlens.operators import approx, profiling, quality, revenue, rfm, risk, shipping
 from ledgerlens.plans import pipeline, reports
 from ledgerlens.session import new_work_path
 from ledgerlens.sources import export, landing, merge
@@ -463,3 +463,16 @@ def rfm_base_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rfm_segments_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer segments kept current by streams over order headers and lines."""
     return _rfm_stream(spark, tables_dir, aggregates.rfm_segments_from_orders)
+
+
+# --- Approximate ---------------------------------------------------------
+
+
+def rfm_scores_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer segments from sampled quintile cut points."""
+    return approx.rfm_scores_approx(_tables(spark, tables_dir))
+
+
+def company_frequency_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct order count per company."""
+    return approx.company_frequency_approx(_tables(spark, tables_dir))
