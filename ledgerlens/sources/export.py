@@ -46,9 +46,9 @@ def write_lines(df: DataFrame, path: str, order_by: list[str], line_col: str = "
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text written by ``write_lines`` as ``position, line`` (1-based, in order)."""
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("part"),
-        F.split(F.regexp_replace("value", "\n$", ""), "\n", -1).alias("lines"),
+        F.split(F.regexp_replace("value", "\n\\z", ""), "\n", -1).alias("lines"),
         (F.col("value") == "").alias("empty"),
     )
     files = files.where(~F.col("empty")).withColumn("n", F.size("lines"))

@@ -166,13 +166,13 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     exact; delivered files are bounded in size, and many files spread over
     many tasks.
     """
-    whole = spark.read.option("wholetext", True).text(path).select(
+    whole = spark.read.text(path, wholetext=True).select(
         F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
         F.col("value"),
     )
     lines = whole.select(
         "file_name",
-        F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n", -1)).alias("pos", "line"),
+        F.posexplode(F.split(F.regexp_replace("value", "\r?\n\\z", ""), "\r?\n", -1)).alias("pos", "line"),
     )
     return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
