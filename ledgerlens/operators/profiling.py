@@ -99,3 +99,29 @@ TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM {t}"
     for t in ("accounts", "products", "order_headers", "order_lines", "landing_lines")
 )
+
+SHIPPED_ORDERS_PREVIEW_SQL = """
+SELECT order_id, ship_country, order_date, shipped_date, required_date FROM order_headers
+WHERE shipped_date IS NOT NULL
+ORDER BY order_id, ship_country NULLS FIRST, order_date NULLS FIRST, shipped_date NULLS FIRST, required_date NULLS FIRST
+LIMIT 5
+"""
+
+TABLE_COLUMNS_SQL = """
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS ordinal_position, column_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+            WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+            ELSE lower(data_type) END AS data_type
+FROM information_schema.columns
+WHERE table_name IN ('accounts', 'products', 'order_headers', 'order_lines', 'landing_lines')
+"""
+
+
+def column_null_counts_sql(columns: dict[str, list[str]]) -> str:
+    """Per-column profile statement for the given table columns."""
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(COUNT(*) AS BIGINT) AS row_count, "
+        f"CAST(COUNT(*) - COUNT(\"{c}\") AS BIGINT) AS null_count, CAST(COUNT(DISTINCT \"{c}\") AS BIGINT) AS distinct_count FROM {t}"
+        for t, cols in columns.items()
+        for c in cols
+    )

@@ -251,3 +251,14 @@ SELECT
   CAST(COALESCE((SELECT SUM(rev) FROM l WHERE NOT EXISTS (SELECT 1 FROM order_headers h WHERE h.order_id = l.order_id)), 0) AS DECIMAL(38,4)) AS no_order,
   CAST(COALESCE((SELECT SUM(l.rev * hs.headers) FROM l JOIN hs ON l.order_id = hs.order_id WHERE hs.with_account = 0), 0) AS DECIMAL(38,4)) AS no_account
 """
+
+
+def duplicate_rows_sql(tables: dict[str, str]) -> str:
+    """Duplicate profile statement; ``tables`` maps table name to its first column."""
+    return " UNION ALL ".join(
+        f"""SELECT '{t}' AS table_name, CAST(SUM(c) AS BIGINT) AS row_count, CAST(COUNT(*) AS BIGINT) AS distinct_rows,
+       CAST(SUM(c) - COUNT(*) AS BIGINT) AS extra_copies,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM (SELECT "{k}" FROM (SELECT DISTINCT * FROM {t}) d GROUP BY "{k}" HAVING COUNT(*) > 1) r) AS repeated_keys
+FROM (SELECT *, COUNT(*) AS c FROM {t} GROUP BY ALL) g"""
+        for t, k in tables.items()
+    )

@@ -158,3 +158,32 @@ SELECT hhi, CASE WHEN hhi > 2500 THEN 'HIGH CONCENTRATION' WHEN hhi > 1500 THEN
                  ELSE 'HEALTHY DIVERSIFICATION' END AS band
 FROM (SELECT CAST(COALESCE(SUM(revenue_share * revenue_share), 0) AS DOUBLE) AS hhi FROM ({shares_sql}) s) h
 """
+
+
+def segment_revenue_share_sql(segments_sql: str) -> str:
+    return f"""
+SELECT segment, companies, segment_spend,
+       CASE WHEN SUM(segment_spend) OVER () <> 0 THEN 100.0::DOUBLE * CAST(segment_spend AS DOUBLE) / CAST(SUM(segment_spend) OVER () AS DOUBLE) END AS revenue_share
+FROM (SELECT segment, CAST(COUNT(*) AS BIGINT) AS companies,
+             CAST(COALESCE(SUM(monetary), 0) AS DECIMAL(38,2)) AS segment_spend
+      FROM ({segments_sql}) g GROUP BY segment) s
+"""
+
+
+def whale_top_products_sql(customer_shares_sql: str, top_products_all_sql: str) -> str:
+    return f"""
+SELECT w.company_name, w.revenue_share, r.rank, r.product_name, r.total_quantity, r.total_spent
+FROM (SELECT * FROM ({customer_shares_sql}) s WHERE revenue_share >= 10.0) w
+JOIN ({top_products_all_sql}) r ON w.company_name IS NOT DISTINCT FROM r.company_name
+"""
+
+
+def risk_indicators_sql(customer_shares_sql: str, product_shares_sql: str, hotspots_sql: str) -> str:
+    c, p = hhi_sql(customer_shares_sql), hhi_sql(product_shares_sql)
+    return f"""
+SELECT c.hhi AS customer_hhi, c.band AS customer_band, p.hhi AS product_hhi, p.band AS product_band,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM ({customer_shares_sql}) s WHERE revenue_share >= 10.0) AS customer_whales,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM ({product_shares_sql}) s WHERE revenue_share >= 10.0) AS product_whales,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM ({hotspots_sql}) h) AS hotspots
+FROM ({c}) c, ({p}) p
+"""

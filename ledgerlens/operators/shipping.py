@@ -163,3 +163,16 @@ SELECT h.order_id, h.customer_id, h.ship_country, h.order_date, h.required_date,
 FROM order_headers h JOIN ({LATE_HOTSPOTS_SQL}) s ON h.ship_country IS NOT DISTINCT FROM s.ship_country
 WHERE h.shipped_date IS NOT NULL AND h.shipped_date > h.required_date
 """
+
+
+def segment_late_rates_sql(segments_sql: str) -> str:
+    return f"""
+SELECT g.segment, CAST(COUNT(*) AS BIGINT) AS shipped_orders,
+       CAST(COUNT(*) FILTER (WHERE h.shipped_date > h.required_date) AS BIGINT) AS late_orders,
+       100.0::DOUBLE * COUNT(*) FILTER (WHERE h.shipped_date > h.required_date) / COUNT(*) AS late_rate
+FROM order_headers h
+JOIN accounts a ON a.customer_id = h.customer_id
+JOIN ({segments_sql}) g ON a.company_name IS NOT DISTINCT FROM g.company_name
+WHERE h.shipped_date IS NOT NULL
+GROUP BY g.segment
+"""

@@ -78,3 +78,28 @@ def run_reports(
         ("executive_risk_summary.md", c_whales.count() + p_whales.count() + hotspots.count()),
     ]
     return spark.createDataFrame(counts, ARTIFACT_SCHEMA)
+
+
+def segment_export_sql(segments_sql: str) -> str:
+    """DuckDB statement for the segments CSV read back as text."""
+    return f"""
+SELECT company_name AS "companyName", CAST(recency AS VARCHAR) AS recency, CAST(frequency AS VARCHAR) AS frequency,
+       CAST(monetary AS VARCHAR) AS monetary, CAST(r_score AS VARCHAR) AS r_score, CAST(f_score AS VARCHAR) AS f_score,
+       CAST(m_score AS VARCHAR) AS m_score, segment
+FROM ({segments_sql}) g
+"""
+
+
+def report_run_sql(segments_sql: str, top_products_sql: str, delays_sql: str, customer_shares_sql: str,
+                   product_shares_sql: str, hotspots_sql: str) -> str:
+    """DuckDB statement for the deliverables and their row counts."""
+    return f"""
+SELECT 'rfm_customer_segments.csv' AS artifact, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({segments_sql}) a
+UNION ALL SELECT 'top_products_revenue.csv', CAST(COUNT(*) AS BIGINT) FROM ({top_products_sql}) b
+UNION ALL SELECT 'shipping_delays_by_country.csv', CAST(COUNT(*) AS BIGINT) FROM ({delays_sql}) c
+UNION ALL SELECT 'customer_roster_report.md', CAST(COUNT(*) AS BIGINT) FROM ({segments_sql}) d
+UNION ALL SELECT 'executive_risk_summary.md', CAST(
+    (SELECT COUNT(*) FROM ({customer_shares_sql}) e WHERE revenue_share >= 10.0)
+  + (SELECT COUNT(*) FROM ({product_shares_sql}) f WHERE revenue_share >= 10.0)
+  + (SELECT COUNT(*) FROM ({hotspots_sql}) g) AS BIGINT)
+"""

@@ -172,3 +172,21 @@ def risk_report(
         f"No destination has a late rate of {hotspot_threshold:g}% or more.",
     )
     return reduce(DataFrame.unionByName, [intro, customers, products, hot])
+
+
+def roster_report_sql(roster_sql: str, title: str = ROSTER_TITLE) -> str:
+    """DuckDB statement for the roster lines over a segment roster statement."""
+    return f"""
+WITH r AS ({roster_sql}),
+s AS (SELECT segment, MAX(segment_size) AS size, CAST(ROW_NUMBER() OVER (ORDER BY segment) AS INTEGER) AS section FROM r GROUP BY segment)
+SELECT 0 AS section, 1 AS position, '# {title}' AS line
+UNION ALL SELECT 0, 2, ''
+UNION ALL SELECT section, 1, '## Segment: ' || upper(segment) || ' (' || CAST(size AS VARCHAR) || ' Companies)' FROM s
+UNION ALL SELECT section, 2, '| Company Name | Lifetime Spend | RFM Score |' FROM s
+UNION ALL SELECT section, 3, '| :--- | :--- | :--- |' FROM s
+UNION ALL SELECT section, CAST(size + 4 AS INTEGER), '' FROM s
+UNION ALL SELECT s.section, CAST(r.position + 3 AS INTEGER),
+       '| ' || COALESCE(r.company_name, '') || ' | $' || COALESCE(format('{{:,.2f}}', CAST(r.monetary AS DOUBLE)), 'nan')
+       || ' | R:' || CAST(r.r_score AS VARCHAR) || ' F:' || CAST(r.f_score AS VARCHAR) || ' M:' || CAST(r.m_score AS VARCHAR) || ' |'
+FROM r JOIN s USING (segment)
+"""

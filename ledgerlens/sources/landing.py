@@ -180,3 +180,29 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_lenient(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
     """Read CSV files at ``path`` leniently into the typed columns of ``layout``."""
     return parse_kept(classify_lines(read_csv_lines(spark, path)), layout, keep_source=False)
+
+
+# DuckDB statements stating what the delivered-file queries return.
+_FIELD_COUNT_SQL = "CAST(len(string_split(regexp_replace(line, '\"[^\"]*(?:\"\"[^\"]*)*\"', '', 'g'), ',')) AS INTEGER)"
+
+_CLASSIFIED_SQL = f"""
+WITH l AS (SELECT file_name, line_no, line, {_FIELD_COUNT_SQL} AS field_count FROM landing_lines),
+h AS (SELECT file_name, field_count AS expected_count FROM l WHERE line_no = 1)
+SELECT l.*, h.expected_count FROM l JOIN h USING (file_name) WHERE l.line_no > 1
+"""
+
+CSV_REJECTS_SQL = f"""
+SELECT file_name, line_no, line, field_count, expected_count FROM ({_CLASSIFIED_SQL}) c
+WHERE line <> '' AND field_count > expected_count
+"""
+
+LOAD_TABLES_SQL = f"""
+SELECT k.table_name, 'loaded' AS status,
+       CAST(COUNT(*) FILTER (WHERE c.line <> '' AND c.field_count <= c.expected_count) AS BIGINT) AS rows_loaded,
+       CAST(COUNT(*) FILTER (WHERE c.line <> '' AND c.field_count > c.expected_count) AS BIGINT) AS rows_skipped
+FROM (VALUES ('customers', 'customers-'), ('products', 'products'), ('orders', 'orders-'), ('order_details', 'order_details-')) k(table_name, prefix)
+LEFT JOIN ({_CLASSIFIED_SQL}) c ON starts_with(c.file_name, k.prefix)
+GROUP BY k.table_name
+"""
+
+TEXT_EXPORT_SQL = "SELECT line_no AS position, line FROM landing_lines WHERE file_name = 'products.csv'"

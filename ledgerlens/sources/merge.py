@@ -112,3 +112,11 @@ def merge_by_priority(current: DataFrame, delivered: DataFrame, key: str, order:
     new = delivered.select(*cols, F.lit(1).alias("_merge_src"), *[F.col(o).alias(f"_merge_{o}") for o in order])
     both = cur.unionByName(new)
     return latest_by_key(both, key, [F.col("_merge_src"), *[F.col(f"_merge_{o}") for o in order]])
+
+
+# DuckDB statement stating the current-orders table after every arrival is merged.
+ORDERS_UPSERT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) AS rn FROM order_headers) r
+WHERE rn = 1
+"""

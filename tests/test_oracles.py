@@ -5,14 +5,35 @@ from __future__ import annotations
 import pytest
 
 from ledgerlens import jobs
+from ledgerlens.model import ACCOUNTS_SCHEMA, LANDING_SCHEMA, ORDER_LINES_SCHEMA, ORDERS_SCHEMA, PRODUCTS_SCHEMA
 from ledgerlens.operators import profiling, quality, revenue, rfm, risk, shipping
+from ledgerlens.plans import pipeline, reports
+from ledgerlens.sources import landing, merge
 from ledgerlens.streaming import ingest
 from tests.conftest import assert_same_rows
 
 CUSTOMER_SHARES = risk.customer_share_sql(rfm.RFM_SEGMENTS_SQL)
 PRODUCT_SHARES = risk.product_share_sql(revenue.PRODUCT_REVENUE_SQL)
 
+SCHEMAS = {
+    "accounts": ACCOUNTS_SCHEMA, "products": PRODUCTS_SCHEMA, "order_headers": ORDERS_SCHEMA,
+    "order_lines": ORDER_LINES_SCHEMA, "landing_lines": LANDING_SCHEMA,
+}
+
 CASES = [
+    (jobs.csv_rejects, landing.CSV_REJECTS_SQL),
+    (jobs.load_tables, landing.LOAD_TABLES_SQL),
+    (jobs.text_export, landing.TEXT_EXPORT_SQL),
+    (jobs.orders_upsert, merge.ORDERS_UPSERT_SQL),
+    (jobs.table_columns, profiling.TABLE_COLUMNS_SQL),
+    (jobs.shipped_orders_preview, profiling.SHIPPED_ORDERS_PREVIEW_SQL),
+    (jobs.column_null_counts, profiling.column_null_counts_sql({t: s.fieldNames() for t, s in SCHEMAS.items()})),
+    (jobs.duplicate_rows_report, quality.duplicate_rows_sql(
+        {"accounts": "customer_id", "products": "product_id", "order_headers": "order_id", "order_lines": "order_id"})),
+    (jobs.segment_revenue_share, risk.segment_revenue_share_sql(rfm.RFM_SEGMENTS_SQL)),
+    (jobs.segment_late_rates, shipping.segment_late_rates_sql(rfm.RFM_SEGMENTS_SQL)),
+    (jobs.rfm_segment_export, pipeline.segment_export_sql(rfm.RFM_SEGMENTS_SQL)),
+    (jobs.roster_report, reports.roster_report_sql(rfm.SEGMENT_ROSTER_SQL)),
     (jobs.csv_export, "SELECT * FROM accounts"),
     (jobs.table_preview, profiling.TABLE_PREVIEW_SQL),
     (jobs.table_row_counts, profiling.TABLE_ROW_COUNTS_SQL),
@@ -47,6 +68,10 @@ CASES = [
     (jobs.late_rates, shipping.LATE_RATES_SQL),
     (jobs.late_hotspots, shipping.LATE_HOTSPOTS_SQL),
     (jobs.hotspot_late_orders, shipping.HOTSPOT_LATE_ORDERS_SQL),
+    (jobs.whale_top_products, risk.whale_top_products_sql(CUSTOMER_SHARES, revenue.CUSTOMER_TOP_PRODUCTS_ALL_SQL)),
+    (jobs.risk_indicators, risk.risk_indicators_sql(CUSTOMER_SHARES, PRODUCT_SHARES, shipping.LATE_HOTSPOTS_SQL)),
+    (jobs.report_run, pipeline.report_run_sql(rfm.RFM_SEGMENTS_SQL, revenue.TOP_PRODUCTS_SQL, shipping.SHIPPING_DELAYS_SQL,
+                                              CUSTOMER_SHARES, PRODUCT_SHARES, shipping.LATE_HOTSPOTS_SQL)),
     (jobs.orders_stream_ingest, "SELECT DISTINCT * FROM order_headers"),
     (jobs.order_lines_stream_ingest, ingest.VALID_DISTINCT_LINES_SQL),
     (jobs.shipping_delays_stream, shipping.SHIPPING_DELAYS_SQL),
@@ -65,7 +90,8 @@ def test_matches_sql_at_sf001(spark, sf001, job, sql):
 ODD_CASES = [c for c in CASES if c[0] in (
     jobs.rfm_segments, jobs.product_revenue, jobs.top_customers, jobs.shipping_delays,
     jobs.revenue_reconciliation, jobs.order_lines_quarantine, jobs.customer_top_products_all,
-    jobs.referential_integrity_report, jobs.late_rates, jobs.customer_hhi,
+    jobs.referential_integrity_report, jobs.late_rates, jobs.customer_hhi, jobs.csv_rejects, jobs.load_tables,
+    jobs.duplicate_rows_report, jobs.column_null_counts, jobs.roster_report, jobs.orders_upsert,
 )]
 
 
