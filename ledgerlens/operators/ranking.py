@@ -90,3 +90,40 @@ def assign_tiles(
     if stored.count() <= single_task_rows:
         return _window_tiles(stored, specs, tiles)
     return _range_tiles(stored, specs, tiles)
+
+
+def rank_within_groups(
+    df: DataFrame,
+    group_col: str,
+    order: list[Column],
+    name: str = "position",
+    strategy: str = "auto",
+    single_task_rows: int = SINGLE_TASK_ROWS,
+) -> DataFrame:
+    """1-based ``row_number`` within each ``group_col`` value, in ``order``.
+
+    For few, large groups (a segment may hold a third of all companies) a
+    window partitioned by the group puts a whole group in one task. The
+    ``range`` strategy instead takes each row's global position in the order
+    (group, then ``order``) and subtracts the rows of all earlier groups;
+    group sizes are one row per group.
+    """
+    if strategy == "auto":
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
+        strategy = "window" if df.count() <= single_task_rows else "range"
+    if strategy == "window":
+        w = Window.partitionBy(group_col).orderBy(*order)
+        return df.withColumn(name, F.row_number().over(w).cast("int"))
+    if strategy != "range":
+        raise ValueError(f"unknown strategy {strategy!r}")
+    group = F.col(group_col).asc_nulls_first()
+    positioned = global_positions(df, [group, *order], "_global")
+    sizes = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per group value, so this window is small by construction.
+    starts = sizes.select(
+        F.col(group_col).alias("_group"), F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start")
+    )
+    joined = positioned.join(F.broadcast(starts), positioned[group_col].eqNullSafe(starts["_group"]))
+    return joined.withColumn(name, (F.col("_global") - F.col("_start")).cast("int")).drop("_global", "_n", "_group", "_start")

@@ -7,12 +7,12 @@ order headers, joined or not, never the current date.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import round_cents
 from ledgerlens.model import SalesTables
-from ledgerlens.operators.ranking import assign_tiles
+from ledgerlens.operators.ranking import assign_tiles, rank_within_groups
 from ledgerlens.operators.revenue import company_totals
 
 # Segment labels, in the order their rules are tried.
@@ -113,17 +113,16 @@ def segment_profile(segments: DataFrame) -> DataFrame:
     )
 
 
-def segment_roster(segments: DataFrame) -> DataFrame:
+def segment_roster(segments: DataFrame, strategy: str = "auto") -> DataFrame:
     """Each company with its segment's size and its position by descending spend.
 
-    Sizes come from a grouped count of at most five rows joined back, and
-    positions from a window partitioned by segment.
+    Sizes come from a grouped count of at most five rows joined back.
+    Positions come from ``rank_within_groups``, which stays parallel even
+    when one segment holds most companies.
     """
     sizes = segments.groupBy("segment").agg(F.count(F.lit(1)).alias("segment_size"))
-    w = Window.partitionBy("segment").orderBy(
-        F.col("monetary").desc_nulls_last(), F.col("company_name").asc_nulls_first()
-    )
-    ranked = segments.withColumn("position", F.row_number().over(w).cast("int"))
+    order = [F.col("monetary").desc_nulls_last(), F.col("company_name").asc_nulls_first()]
+    ranked = rank_within_groups(segments, "segment", order, "position", strategy)
     return ranked.join(F.broadcast(sizes), "segment").select(
         "company_name", "monetary", "r_score", "f_score", "m_score", "segment", "segment_size", "position"
     )

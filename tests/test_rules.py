@@ -175,3 +175,17 @@ def test_quarantine_reasons(spark):
         ("bad_discount", "bad_quantity", "null_price"),
         ("null_discount", "unknown_order", "unknown_product"),
     ]
+
+
+def test_rank_within_groups_strategies_agree(spark):
+    from ledgerlens.operators.ranking import rank_within_groups
+
+    df = spark.range(0, 3001).select(
+        F.when(F.col("id") % 5 == 0, None).otherwise(F.when(F.col("id") % 3 == 0, "big").otherwise("small")).alias("g"),
+        (F.col("id") % 17).alias("v"),
+        F.format_string("n%05d", F.col("id")).alias("name"),
+    ).repartition(6)
+    order = [F.col("v").desc_nulls_last(), F.col("name").asc_nulls_first()]
+    a = {r.name: r.position for r in rank_within_groups(df, "g", order, strategy="window").collect()}
+    b = {r.name: r.position for r in rank_within_groups(df, "g", order, strategy="range").collect()}
+    assert a == b and len(a) == 3001
