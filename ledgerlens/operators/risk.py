@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.money import SPEND_TYPE
+from ledgerlens.functions.money import REVENUE_TYPE, SPEND_TYPE, net_revenue
 from ledgerlens.model import SalesTables
-from ledgerlens.operators.revenue import account_names, product_names
 from ledgerlens.operators import shipping
-from ledgerlens.functions.money import REVENUE_TYPE, net_revenue
+from ledgerlens.operators.revenue import account_names, product_names
 
 HIGH_BAND = "HIGH CONCENTRATION"
 MODERATE_BAND = "MODERATE CONCENTRATION"

@@ -28,12 +28,8 @@ def read_sql(
     reader = spark.read.format("jdbc").options(**opts)
     if partition_column is None:
         return reader.load()
-    bounds = (
-        spark.read.format("jdbc")
-        .options(**{**opts, "dbtable": f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {source}) ledgerlens_bounds"})
-        .load()
-        .first()
-    )
+    bounds_query = f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {source}) ledgerlens_bounds"
+    bounds = spark.read.format("jdbc").options(**{**opts, "dbtable": bounds_query}).load().first()
     lo, hi = bounds[0], bounds[1]
     if lo is None:
         return reader.load()

@@ -108,11 +108,11 @@ def upsert_in_batches(
 def merge_by_priority(current: DataFrame, delivered: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Rows of ``current`` overridden per ``key`` by the greatest ``order`` row of ``delivered``."""
     cols = current.columns
-    cur = current.select(*cols, F.lit(0).alias("_merge_src"), *[F.lit(None).cast(delivered.schema[o].dataType).alias(f"_merge_{o}") for o in order])
+    no_order = [F.lit(None).cast(delivered.schema[o].dataType).alias(f"_merge_{o}") for o in order]
+    cur = current.select(*cols, F.lit(0).alias("_merge_src"), *no_order)
     new = delivered.select(*cols, F.lit(1).alias("_merge_src"), *[F.col(o).alias(f"_merge_{o}") for o in order])
-    both = cur.unionByName(new)
-    return latest_by_key(both, key, [F.col("_merge_src"), *[F.col(f"_merge_{o}") for o in order]])
-
+    ranking = [F.col("_merge_src"), *[F.col(f"_merge_{o}") for o in order]]
+    return latest_by_key(cur.unionByName(new), key, ranking)
 
 # DuckDB statement stating the current-orders table after every arrival is merged.
 ORDERS_UPSERT_SQL = """

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ledgerlens import jobs
 from ledgerlens.operators import approx, rfm
 from ledgerlens.plans import reports
-from ledgerlens.sources import landing
 
 NULLS = {"", "NULL", "NA", "NaN", "None"}
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens.model import read_table
@@ -16,7 +17,7 @@ from tests.conftest import rows_of
 
 def _split_into_arrivals(spark, df, folder, parts):
     """Write ``df`` as ``parts`` arrival folders, in loaded_at order."""
-    ordered = df.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("loaded_at")))
+    ordered = df.withColumn("_part", F.ntile(parts).over(Window.orderBy("loaded_at")))
     paths = []
     for p in range(1, parts + 1):
         path = os.path.join(folder, f"arrival-{p}")
