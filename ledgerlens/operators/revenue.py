@@ -47,14 +47,18 @@ def company_order_rows(headers: DataFrame, accounts: DataFrame, per_order: DataF
     """Header rows joined to their account and to their order's line totals.
 
     ``headers`` holds ``order_id, customer_id, order_date`` per stored header
-    row and ``per_order`` holds ``order_id, revenue`` for orders with lines.
+    row (or per distinct header with a ``copies`` count) and ``per_order``
+    holds ``order_id, revenue`` for orders with lines.
     One row per header row whose ``customer_id`` matches an account exactly
     and whose order has lines. Summing ``revenue`` over these rows equals
     summing line revenue over the line-level inner join, since every header
     copy joins every line.
     """
     with_account = headers.join(account_names(accounts), "customer_id")
-    return with_account.join(per_order, "order_id").select("company_name", "order_id", "order_date", "revenue")
+    joined = with_account.join(per_order, "order_id")
+    # A ``copies`` column, when present, stands for that many identical header rows.
+    weighted = F.col("revenue") * F.col("copies") if "copies" in headers.columns else F.col("revenue")
+    return joined.select("company_name", "order_id", "order_date", weighted.alias("revenue"))
 
 
 def company_totals_from(headers: DataFrame, accounts: DataFrame, per_order: DataFrame) -> DataFrame:

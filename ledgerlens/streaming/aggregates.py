@@ -113,43 +113,46 @@ def maintain_product_revenue(
 
 
 def order_events(headers_stream: DataFrame, lines_stream: DataFrame) -> DataFrame:
-    """Header rows and lines as one stream keyed by ``order_id``."""
+    """Header rows and lines as one stream; headers carry their customer and date."""
     h = headers_stream.select(
         "order_id",
-        F.struct("customer_id", "order_date").alias("header"),
-        F.lit(None).cast(REVENUE_TYPE).alias("revenue"),
         F.lit(0).alias("is_line"),
+        "customer_id",
+        "order_date",
+        F.lit(None).cast(REVENUE_TYPE).alias("revenue"),
     )
     ln = lines_stream.select(
         "order_id",
-        F.lit(None).cast("struct<customer_id:string,order_date:date>").alias("header"),
-        net_revenue().alias("revenue"),
         F.lit(1).alias("is_line"),
+        F.lit(None).cast("string").alias("customer_id"),
+        F.lit(None).cast("date").alias("order_date"),
+        net_revenue().alias("revenue"),
     )
     return h.unionByName(ln)
 
 
+ORDER_STATE_KEY = ["order_id", "is_line", "customer_id", "order_date"]
+
+
 def order_state(events: DataFrame) -> DataFrame:
-    """Per order: every header row seen (copies kept), line count and summed line revenue.
+    """Running counts per order: one row per distinct header (with its copies) and one for its lines.
 
-    A line and its header may arrive in any order and months apart; the
-    state per order is its few header rows and two numbers.
+    A line and its header may arrive in any order and months apart. Copies of
+    a header are counted, never collected, so a huge group of copies is one
+    state row.
     """
-    return events.groupBy("order_id").agg(
-        F.collect_list("header").alias("headers"),
-        F.sum("is_line").cast("bigint").alias("line_count"),
+    return events.groupBy(*ORDER_STATE_KEY).agg(
+        F.count(F.lit(1)).alias("copies"),
         F.sum("revenue").cast(REVENUE_TYPE).alias("revenue"),
     )
 
 
 def rfm_base_from_orders(orders_table: DataFrame, accounts: DataFrame) -> DataFrame:
     """RFM base from the per-order state table, equal to the batch RFM base."""
-    header_rows = orders_table.select("order_id", F.explode("headers").alias("h")).select(
-        "order_id", F.col("h.customer_id").alias("customer_id"), F.col("h.order_date").alias("order_date")
-    )
-    with_lines = orders_table.where(F.col("line_count") > 0).select("order_id", "revenue")
-    totals = company_totals_from(header_rows, accounts, with_lines)
-    return rfm.base_from_totals(totals, header_rows.agg(F.max("order_date")).scalar())
+    headers = orders_table.where(F.col("is_line") == 0).select("order_id", "customer_id", "order_date", "copies")
+    with_lines = orders_table.where(F.col("is_line") == 1).select("order_id", "revenue")
+    totals = company_totals_from(headers, accounts, with_lines)
+    return rfm.base_from_totals(totals, headers.agg(F.max("order_date")).scalar())
 
 
 def maintain_rfm(
@@ -175,7 +178,7 @@ def maintain_rfm(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         orders = VersionedTable(spark, orders_root)
         rows = batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
-        orders.commit(merge_latest(orders.current(), rows, ["order_id"], _BATCH))
+        orders.commit(merge_latest(orders.current(), rows, ORDER_STATE_KEY, _BATCH))
         VersionedTable(spark, result_root).commit(refresh(orders.current().drop(_BATCH), accounts))
 
     return _start(updates, on_batch, checkpoint, available_now)
