@@ -119,6 +119,11 @@ def customer_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.customer_top_products(_tables(spark, tables_dir), DRILLDOWN_COMPANY)
 
 
+def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and net revenue per calendar month."""
+    return revenue.monthly_revenue(_tables(spark, tables_dir))
+
+
 def customer_top_products_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every company's five products with the most spend."""
     return revenue.top_products_per_company(_tables(spark, tables_dir))
@@ -162,6 +167,11 @@ def segment_late_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shipping.segment_late_rates(t, rfm.customer_segments(t))
 
 
+def carrier_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipping delays and late rate per carrier."""
+    return shipping.carrier_delays(_orders(spark, tables_dir))
+
+
 def delay_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile days to ship per destination."""
     return shipping.delay_quantiles_approx(_orders(spark, tables_dir))

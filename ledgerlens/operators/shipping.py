@@ -176,3 +176,33 @@ JOIN ({segments_sql}) g ON a.company_name IS NOT DISTINCT FROM g.company_name
 WHERE h.shipped_date IS NOT NULL
 GROUP BY g.segment
 """
+
+
+def carrier_delays(orders: DataFrame) -> DataFrame:
+    """Per carrier (``ship_via``): shipped orders, mean days to ship, late shipments and late rate."""
+    agg = shipped_orders(orders).groupBy("ship_via").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum(days_to_ship()).alias("_days"),
+        F.count(days_to_ship()).alias("_dated"),
+        F.count_if(is_late()).alias("late_shipments"),
+    )
+    return agg.select(
+        "ship_via",
+        "total_orders",
+        rounded_mean(F.col("_days"), F.col("_dated")).alias("avg_days_to_ship"),
+        "late_shipments",
+        (F.lit(100.0) * F.col("late_shipments").cast("double") / F.col("total_orders")).alias("late_rate"),
+    )
+
+
+CARRIER_DELAYS_SQL = """
+SELECT ship_via, total_orders,
+       CASE WHEN dated > 0 THEN CAST(CAST(SIGN(days) * ((200 * ABS(days) + dated) // (2 * dated)) AS DECIMAL(38,0)) / 100 AS DECIMAL(12,2)) END AS avg_days_to_ship,
+       late_shipments, 100.0::DOUBLE * late_shipments / total_orders AS late_rate
+FROM (
+  SELECT ship_via, CAST(COUNT(*) AS BIGINT) AS total_orders,
+         CAST(SUM(shipped_date - order_date) AS BIGINT) AS days,
+         CAST(COUNT(shipped_date - order_date) AS BIGINT) AS dated,
+         CAST(COUNT(*) FILTER (WHERE shipped_date > required_date) AS BIGINT) AS late_shipments
+  FROM order_headers WHERE shipped_date IS NOT NULL GROUP BY ship_via) s
+"""

@@ -22,6 +22,8 @@ SCHEMAS = {
 
 CASES = [
     (jobs.csv_rejects, landing.CSV_REJECTS_SQL),
+    (jobs.carrier_delays, shipping.CARRIER_DELAYS_SQL),
+    (jobs.monthly_revenue, revenue.MONTHLY_REVENUE_SQL),
     (jobs.load_tables, landing.LOAD_TABLES_SQL),
     (jobs.text_export, landing.TEXT_EXPORT_SQL),
     (jobs.orders_upsert, merge.ORDERS_UPSERT_SQL),
