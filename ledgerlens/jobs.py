@@ -53,7 +53,8 @@ def rfm_base(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RFM scores 1..5 per company."""
-    return rfm.rfm_scores(rfm.rfm_base(_tables(spark, tables_dir)))
+    t = _tables(spark, tables_dir)
+    return rfm.rfm_scores(rfm.rfm_base(t), row_bound=rfm.company_bound(t))
 
 
 def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +79,8 @@ def segment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segment members by descending spend, with segment sizes."""
-    return rfm.segment_roster(_segments(spark, tables_dir))
+    t = _tables(spark, tables_dir)
+    return rfm.segment_roster(rfm.customer_segments(t), row_bound=rfm.company_bound(t))
 
 
 def rfm_map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -379,7 +381,8 @@ def rfm_segment_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def roster_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Markdown customer roster, written as text and returned as ordered lines."""
-    lines = reports.roster_report(rfm.segment_roster(_segments(spark, tables_dir)))
+    t = _tables(spark, tables_dir)
+    lines = reports.roster_report(rfm.segment_roster(rfm.customer_segments(t), row_bound=rfm.company_bound(t)))
     export.write_lines(lines, new_work_path(spark, "roster-md"), ["section", "position"])
     return lines
 

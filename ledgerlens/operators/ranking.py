@@ -73,23 +73,31 @@ def assign_tiles(
     tiles: int = 5,
     strategy: str = "auto",
     single_task_rows: int = SINGLE_TASK_ROWS,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Add one tile column per ``(name, order)`` spec, like ``NTILE(tiles) OVER (ORDER BY order)``.
 
     ``strategy`` is ``window`` (one task), ``range`` (parallel, exact) or
-    ``auto``, which materializes ``df`` once and picks by its row count.
+    ``auto``. Under ``auto`` a known upper bound on the rows (``row_bound``)
+    within ``single_task_rows`` selects the window at once; otherwise ``df``
+    is materialized once and the choice follows its row count.
     """
+    strategy, df = _choose(df, strategy, single_task_rows, row_bound)
     if strategy == "window":
         return _window_tiles(df, specs, tiles)
-    if strategy == "range":
-        return _range_tiles(df, specs, tiles)
+    return _range_tiles(df, specs, tiles)
+
+
+def _choose(df: DataFrame, strategy: str, single_task_rows: int, row_bound: int | None) -> tuple[str, DataFrame]:
+    if strategy in ("window", "range"):
+        return strategy, df
     if strategy != "auto":
         raise ValueError(f"unknown strategy {strategy!r}")
+    if row_bound is not None and row_bound <= single_task_rows:
+        return "window", df
     ensure_checkpoint_dir(df.sparkSession)
     stored = df.checkpoint(eager=True)
-    if stored.count() <= single_task_rows:
-        return _window_tiles(stored, specs, tiles)
-    return _range_tiles(stored, specs, tiles)
+    return ("window" if stored.count() <= single_task_rows else "range"), stored
 
 
 def rank_within_groups(
@@ -99,6 +107,7 @@ def rank_within_groups(
     name: str = "position",
     strategy: str = "auto",
     single_task_rows: int = SINGLE_TASK_ROWS,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """1-based ``row_number`` within each ``group_col`` value, in ``order``.
 
@@ -108,15 +117,10 @@ def rank_within_groups(
     (group, then ``order``) and subtracts the rows of all earlier groups;
     group sizes are one row per group.
     """
-    if strategy == "auto":
-        ensure_checkpoint_dir(df.sparkSession)
-        df = df.checkpoint(eager=True)
-        strategy = "window" if df.count() <= single_task_rows else "range"
+    strategy, df = _choose(df, strategy, single_task_rows, row_bound)
     if strategy == "window":
         w = Window.partitionBy(group_col).orderBy(*order)
         return df.withColumn(name, F.row_number().over(w).cast("int"))
-    if strategy != "range":
-        raise ValueError(f"unknown strategy {strategy!r}")
     group = F.col(group_col).asc_nulls_first()
     positioned = global_positions(df, [group, *order], "_global")
     sizes = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_size"))

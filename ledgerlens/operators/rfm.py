@@ -58,13 +58,24 @@ def score_orders() -> list[tuple[str, list[Column]]]:
     ]
 
 
-def rfm_scores(base: DataFrame, tiles: int = 5, strategy: str = "auto") -> DataFrame:
+def company_bound(t: SalesTables) -> int:
+    """Upper bound on the companies an RFM result can hold: the account rows.
+
+    Companies come from an inner join with the accounts, one per name, so
+    there are never more of them than account rows. Parquet answers the
+    count from file metadata.
+    """
+    return t.accounts.count()
+
+
+def rfm_scores(base: DataFrame, tiles: int = 5, strategy: str = "auto", row_bound: int | None = None) -> DataFrame:
     """Scores 1..``tiles`` per metric by equal-count tiles over all companies.
 
     5 is most recent, most frequent and highest spend. Spend is ranked
-    unrounded and then rounded half away from zero to cents.
+    unrounded and then rounded half away from zero to cents. ``row_bound``,
+    an upper bound on the companies, lets ``auto`` choose without a pass.
     """
-    scored = assign_tiles(base, score_orders(), tiles=tiles, strategy=strategy)
+    scored = assign_tiles(base, score_orders(), tiles=tiles, strategy=strategy, row_bound=row_bound)
     return scored.select(
         "company_name", "recency", "frequency", round_cents("monetary").alias("monetary"),
         "r_score", "f_score", "m_score",
@@ -89,7 +100,7 @@ def rfm_segments(scores: DataFrame) -> DataFrame:
 
 def customer_segments(t: SalesTables, strategy: str = "auto") -> DataFrame:
     """Base, scores and segments in one call."""
-    return rfm_segments(rfm_scores(rfm_base(t), strategy=strategy))
+    return rfm_segments(rfm_scores(rfm_base(t), strategy=strategy, row_bound=company_bound(t)))
 
 
 def rfm_top_spenders(segments: DataFrame, n: int = 10) -> DataFrame:
@@ -113,7 +124,7 @@ def segment_profile(segments: DataFrame) -> DataFrame:
     )
 
 
-def segment_roster(segments: DataFrame, strategy: str = "auto") -> DataFrame:
+def segment_roster(segments: DataFrame, strategy: str = "auto", row_bound: int | None = None) -> DataFrame:
     """Each company with its segment's size and its position by descending spend.
 
     Sizes come from a grouped count of at most five rows joined back.
@@ -122,7 +133,7 @@ def segment_roster(segments: DataFrame, strategy: str = "auto") -> DataFrame:
     """
     sizes = segments.groupBy("segment").agg(F.count(F.lit(1)).alias("segment_size"))
     order = [F.col("monetary").desc_nulls_last(), F.col("company_name").asc_nulls_first()]
-    ranked = rank_within_groups(segments, "segment", order, "position", strategy)
+    ranked = rank_within_groups(segments, "segment", order, "position", strategy, row_bound=row_bound)
     return ranked.join(F.broadcast(sizes), "segment").select(
         "company_name", "monetary", "r_score", "f_score", "m_score", "segment", "segment_size", "position"
     )

@@ -58,7 +58,7 @@ def run_reports(
     slowest_first = delays.orderBy(F.col("avg_days_to_ship").desc_nulls_last(), F.col("ship_country").asc_nulls_first())
     write_csv(slowest_first, f"{out}/shipping_delays_by_country.csv", SHIPPING_HEADERS)
 
-    roster = rfm.segment_roster(segments)
+    roster = rfm.segment_roster(segments, row_bound=rfm.company_bound(t))
     write_lines(roster_report(roster), f"{out}/customer_roster_report.md", ["section", "position"])
 
     c_shares = risk.customer_revenue_share(segments)

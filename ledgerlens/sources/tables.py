@@ -41,6 +41,22 @@ LOAD_REPORT_SCHEMA = StructType(
 )
 
 
+def delivery_counts(lines: DataFrame, kinds: tuple[str, ...]) -> dict[str, tuple[int, int]]:
+    """Kept and skipped data lines per file kind, in one pass over all delivered lines."""
+    known = [LAYOUTS[k] for k in kinds if k in LAYOUTS]
+    if not known:
+        return {}
+    kind = F.lit(None).cast("string")
+    for layout in reversed(known):
+        kind = F.when(F.col("file_name").startswith(layout.file_prefix), F.lit(layout.kind)).otherwise(kind)
+    classified = classify_lines(lines.withColumn("_kind", kind).where(F.col("_kind").isNotNull()))
+    rows = classified.groupBy("_kind").agg(
+        F.count_if(F.col("status") == "kept").alias("kept"),
+        F.count_if(F.col("status") == "skipped").alias("skipped"),
+    ).collect()  # one row per file kind
+    return {r["_kind"]: (int(r["kept"]), int(r["skipped"])) for r in rows}
+
+
 def load_tables(
     spark: SparkSession,
     lines: DataFrame,
@@ -51,21 +67,23 @@ def load_tables(
 
     Each kind is parsed leniently and written with ``replace_table``. A failure
     in one kind is recorded as ``failed`` and the others still load. The
-    report counts kept data lines and skipped over-long lines; blank lines
-    count in neither.
+    report counts kept data lines and skipped over-long lines (blank lines
+    count in neither); the counts for all kinds come from one aggregate.
     """
+    try:
+        counts = delivery_counts(lines, kinds)
+    except Exception:  # counting again per kind below keeps kinds independent
+        counts = {}
     report = []
     for kind in kinds:
         try:
             layout = LAYOUTS[kind]
             classified = classify_lines(files_of_kind(lines, layout))
-            target = f"{target_root.rstrip('/')}/{kind}"
-            replace_table(parse_kept(classified, layout, keep_source=False), target)
-            counts = classified.agg(
-                F.count_if(F.col("status") == "kept").alias("kept"),
-                F.count_if(F.col("status") == "skipped").alias("skipped"),
-            ).first()
-            report.append((kind, "loaded", int(counts["kept"]), int(counts["skipped"])))
+            replace_table(parse_kept(classified, layout, keep_source=False), f"{target_root.rstrip('/')}/{kind}")
+            if kind not in counts:
+                counts.update(delivery_counts(files_of_kind(lines, layout), (kind,)) or {kind: (0, 0)})
+            kept, skipped = counts[kind]
+            report.append((kind, "loaded", kept, skipped))
         except Exception:  # one failing kind must not stop the others
             report.append((kind, "failed", None, None))
     return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)

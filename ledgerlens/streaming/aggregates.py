@@ -186,4 +186,5 @@ def maintain_rfm(
 
 def rfm_segments_from_orders(orders_table: DataFrame, accounts: DataFrame) -> DataFrame:
     """Segments from the per-order state table, equal to the batch segmentation."""
-    return rfm.rfm_segments(rfm.rfm_scores(rfm_base_from_orders(orders_table, accounts)))
+    base = rfm_base_from_orders(orders_table, accounts)
+    return rfm.rfm_segments(rfm.rfm_scores(base, row_bound=accounts.count()))
