@@ -131,3 +131,16 @@ def test_lenient_csv_from_files(spark):
     rows = {r.id: (r.name, r.d) for r in landing.read_csv_lenient(spark, folder, LAYOUT).collect()}
     assert set(rows) == {"1", "3", "4", "5", "7", "8"}
     assert rows["8"] == ("crlf", None)
+
+
+def test_command_line_load(spark, capsys):
+    from ledgerlens.__main__ import main
+
+    folder = tempfile.mkdtemp(prefix="cli-")
+    landing_dir = os.path.join(folder, "landing")
+    os.makedirs(landing_dir)
+    with open(os.path.join(landing_dir, "order_details-000.csv"), "w", encoding="utf-8") as fh:
+        fh.write("orderID,productID,unitPrice,quantity,discount\n1,2,3.00,4,0\n1,2,3,4,5,6\n")
+    main(["load", landing_dir, os.path.join(folder, "out")])
+    assert "order_details" in capsys.readouterr().out
+    assert spark.read.parquet(os.path.join(folder, "out", "order_details")).count() == 1
