@@ -80,6 +80,17 @@ def segment_revenue_share(segments: DataFrame) -> DataFrame:
     return revenue_share(per_segment, "segment_spend")
 
 
+def concentration(shares: DataFrame, threshold: float, share_col: str = "revenue_share") -> Column:
+    """Scalar struct of ``hhi`` and ``whales`` (shares at or over ``threshold``), from one aggregate."""
+    s = F.col(share_col)
+    return shares.agg(
+        F.struct(
+            F.coalesce(F.sum(s * s), F.lit(0.0)).cast("double").alias("hhi"),
+            F.count_if(s >= F.lit(threshold)).cast("bigint").alias("whales"),
+        )
+    ).scalar()
+
+
 def risk_indicators(
     spark: SparkSession,
     customer_shares: DataFrame,
@@ -88,20 +99,18 @@ def risk_indicators(
     whale_threshold: float = 10.0,
     hotspot_threshold: float = 15.0,
 ) -> DataFrame:
-    """The headline risk figures in one row, each an aggregate over its own input."""
-    c_hhi = hhi_value(customer_shares)
-    p_hhi = hhi_value(product_shares)
-    n_cw = whales(customer_shares, whale_threshold).agg(F.count(F.lit(1))).scalar()
-    n_pw = whales(product_shares, whale_threshold).agg(F.count(F.lit(1))).scalar()
-    n_hot = shipping.late_hotspots(rates, hotspot_threshold).agg(F.count(F.lit(1))).scalar()
+    """The headline risk figures in one row: one aggregate per input, each a scalar subquery."""
+    c = concentration(customer_shares, whale_threshold)
+    p = concentration(product_shares, whale_threshold)
+    n_hot = rates.agg(F.count_if(F.col("late_rate") >= F.lit(hotspot_threshold)).cast("bigint")).scalar()
     return spark.range(1).select(
-        c_hhi.alias("customer_hhi"),
-        band_of(c_hhi).alias("customer_band"),
-        p_hhi.alias("product_hhi"),
-        band_of(p_hhi).alias("product_band"),
-        n_cw.cast("bigint").alias("customer_whales"),
-        n_pw.cast("bigint").alias("product_whales"),
-        n_hot.cast("bigint").alias("hotspots"),
+        c.getField("hhi").alias("customer_hhi"),
+        band_of(c.getField("hhi")).alias("customer_band"),
+        p.getField("hhi").alias("product_hhi"),
+        band_of(p.getField("hhi")).alias("product_band"),
+        c.getField("whales").alias("customer_whales"),
+        p.getField("whales").alias("product_whales"),
+        n_hot.alias("hotspots"),
     )
 
 
