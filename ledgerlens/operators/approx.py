@@ -10,7 +10,10 @@ and when the sample covers every company the cut points, and so the scores,
 are exact.
 
 ``company_frequency_approx`` counts distinct orders per company with
-HyperLogLog++ (``approx_count_distinct``), mergeable per task.
+HyperLogLog++ (``approx_count_distinct``), mergeable per task. The default
+relative standard error of 2% (4,096 registers, about 3 KB per company in
+the aggregation buffer) keeps 99% of estimates within 5% of the exact count
+while costing a quarter of the memory of 1%.
 """
 
 from __future__ import annotations
@@ -127,9 +130,10 @@ def rfm_scores_approx(t: SalesTables, tiles: int = 5, sample_rows: int = SAMPLE_
     return rfm.rfm_segments(approx_scores(rfm.rfm_base(t), tiles, sample_rows))
 
 
-def company_frequency_approx(t: SalesTables, rsd: float = 0.01) -> DataFrame:
+def company_frequency_approx(t: SalesTables, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct orders per company name (HyperLogLog++, relative error ``rsd``)."""
-    with_lines = t.lines.select("order_id")
+    # Distinct order ids, deduplicated map-side, so the join shuffles orders, not lines.
+    with_lines = t.lines.select("order_id").distinct()
     headers = t.orders.select("order_id", "customer_id").join(with_lines, "order_id", "left_semi")
     named = headers.join(account_names(t.accounts), "customer_id")
     return named.groupBy("company_name").agg(
