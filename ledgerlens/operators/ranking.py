@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.tiles import tile_of_position
-from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.session import bounded_broadcast, ensure_checkpoint_dir
 
 # Up to this many rows the single-task window is used under strategy 'auto'.
 SINGLE_TASK_ROWS = 2_000_000
@@ -125,9 +125,10 @@ def rank_within_groups(
     positioned = global_positions(df, [group, *order], "_global")
     sizes = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per group value, so this window is small by construction.
+    # One row per group value: a handful for segments, and broadcast only after a size check.
     starts = sizes.select(
         F.col(group_col).alias("_group"), F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start")
     )
-    joined = positioned.join(F.broadcast(starts), positioned[group_col].eqNullSafe(starts["_group"]))
+    starts = bounded_broadcast(starts)
+    joined = positioned.join(starts, positioned[group_col].eqNullSafe(starts["_group"]))
     return joined.withColumn(name, (F.col("_global") - F.col("_start")).cast("int")).drop("_global", "_n", "_group", "_start")

@@ -63,25 +63,29 @@ def _brute_parse(lines, prefix, kinds):
     return out
 
 
-@pytest.fixture(scope="module")
-def landing_rows(sf001):
-    return pq.read_table(os.path.join(sf001, "landing_lines.parquet")).to_pylist()
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables_dir(request, data_root):
+    return os.path.join(data_root, request.param)
 
 
-def test_csv_ingest_matches_python_csv(spark, sf001, landing_rows):
-    want = _brute_parse(landing_rows, "order_details-", ["int", "int", "dec2", "int", "dec2"])
-    got = {(r.file_name, r.line_no): tuple(r)[2:] for r in jobs.csv_ingest(spark, sf001).collect()}
+def _landing(folder):
+    return pq.read_table(os.path.join(folder, "landing_lines.parquet")).to_pylist()
+
+
+def test_csv_ingest_matches_python_csv(spark, tables_dir):
+    want = _brute_parse(_landing(tables_dir), "order_details-", ["int", "int", "dec2", "int", "dec2"])
+    got = {(r.file_name, r.line_no): tuple(r)[2:] for r in jobs.csv_ingest(spark, tables_dir).collect()}
     assert got == want
 
 
-def test_accounts_merge_matches_python(spark, sf001, landing_rows):
-    delivered = _brute_parse(landing_rows, "customers-", ["str"] * 6)
-    accounts = {r["customer_id"]: tuple(r.values()) for r in pq.read_table(os.path.join(sf001, "accounts.parquet")).to_pylist()}
+def test_accounts_merge_matches_python(spark, tables_dir):
+    delivered = _brute_parse(_landing(tables_dir), "customers-", ["str"] * 6)
+    accounts = {r["customer_id"]: tuple(r.values()) for r in pq.read_table(os.path.join(tables_dir, "accounts.parquet")).to_pylist()}
     for key in sorted(delivered):
         row = delivered[key]
         if row[0] is not None:
             accounts[row[0]] = row
-    got = {r.customer_id: tuple(r) for r in jobs.accounts_merge(spark, sf001).collect()}
+    got = {r.customer_id: tuple(r) for r in jobs.accounts_merge(spark, tables_dir).collect()}
     assert got == accounts
 
 
