@@ -116,11 +116,15 @@ def segment_counts(segments: DataFrame) -> DataFrame:
 
 
 def segment_profile(segments: DataFrame) -> DataFrame:
-    """Mean recency, frequency and rounded spend per segment, each company weighing once."""
+    """Mean recency, frequency and rounded spend per segment, each company weighing once.
+
+    Spend is summed exactly and divided once in double, so the mean is not
+    first rounded to a decimal scale.
+    """
     return segments.groupBy("segment").agg(
         F.avg("recency").cast("double").alias("avg_recency"),
         F.avg("frequency").cast("double").alias("avg_frequency"),
-        F.avg("monetary").cast("double").alias("avg_monetary"),
+        F.try_divide(F.sum("monetary").cast("double"), F.count("monetary")).alias("avg_monetary"),
     )
 
 

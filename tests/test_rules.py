@@ -189,3 +189,12 @@ def test_rank_within_groups_strategies_agree(spark):
     a = {r.name: r.position for r in rank_within_groups(df, "g", order, strategy="window").collect()}
     b = {r.name: r.position for r in rank_within_groups(df, "g", order, strategy="range").collect()}
     assert a == b and len(a) == 3001
+
+
+def test_segment_profile_with_all_spend_null(spark):
+    segments = spark.createDataFrame(
+        [("a", 3, 1, None, "Hibernating"), ("b", None, 2, None, "Hibernating")],
+        "company_name string, recency int, frequency long, monetary decimal(38,2), segment string",
+    )
+    row = rfm.segment_profile(segments).first()
+    assert (row.avg_recency, row.avg_frequency, row.avg_monetary) == (3.0, 1.5, None)
