@@ -18,7 +18,7 @@ from ledgerlens.model import SalesTables
 from ledgerlens.session import bounded_broadcast
 
 
-def _checks_array(checks: list[tuple[str, Column]]) -> Column:
+def _failed_checks(checks: list[tuple[str, Column]]) -> Column:
     """Sorted names of the checks whose condition is true."""
     flagged = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
     return F.array_sort(F.array_compact(flagged))
@@ -91,7 +91,7 @@ def check_order_lines(t: SalesTables) -> DataFrame:
     flagged = distinct_lines.join(orders, distinct_lines["order_id"] == orders["_oid"], "left").join(
         products, F.col("product_id") == products["_pid"], "left"
     )
-    reasons = _checks_array(
+    reasons = _failed_checks(
         [
             ("bad_discount", (F.col("discount") < 0) | (F.col("discount") >= 1)),
             ("bad_quantity", F.col("quantity").isNull() | (F.col("quantity") <= 0)),
@@ -114,7 +114,7 @@ def split_order_lines(t: SalesTables) -> tuple[DataFrame, DataFrame]:
 
 def order_date_anomalies(orders: DataFrame) -> DataFrame:
     """Header rows whose dates are missing or contradictory, with the problems found."""
-    problems = _checks_array(
+    problems = _failed_checks(
         [
             ("no_order_date", F.col("order_date").isNull()),
             ("no_required_date", F.col("required_date").isNull()),

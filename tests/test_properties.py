@@ -17,7 +17,7 @@ from tests.conftest import rows_of
 
 
 def _ntile(n: int, k: int) -> list[int]:
-    """Reference NTILE: the first n mod k tiles get one extra row."""
+    """Plain NTILE: the first n mod k tiles get one extra row."""
     q, r = divmod(n, k)
     out = []
     for t in range(1, k + 1):
