@@ -58,3 +58,51 @@ def test_ingest_and_aggregate_resume_after_stop(spark, data_root):
     assert rows_of(spark.read.parquet(f"{work}/out").collect()) == rows_of(orders.distinct().collect())
     got = aggregates.shipping_delays_view(aggregates.read_result(spark, f"{work}/ship"))
     assert rows_of(got.collect()) == rows_of(shipping.shipping_delays(orders).collect())
+
+
+def test_line_ingest_quarantines_and_resumes(spark, data_root):
+    lines = read_table(spark, os.path.join(data_root, "odd"), "order_lines")
+    work = tempfile.mkdtemp(prefix="lines-")
+    arrivals = _split_into_arrivals(spark, lines, os.path.join(work, "staged"), 3)
+    table_dir = os.path.join(work, "tables", "order_lines.parquet")
+
+    def run_once():
+        stream = stream_table(spark, os.path.join(work, "tables"), "order_lines", lines.schema)
+        for q in ingest.ingest_order_lines(stream, f"{work}/clean", f"{work}/bad", f"{work}/ckpt"):
+            q.awaitTermination()
+
+    for upto in (1, 2, 2, 3):
+        _arrive(arrivals, table_dir, upto)
+        run_once()
+    valid = ingest.valid_line()
+    assert rows_of(spark.read.parquet(f"{work}/clean").collect()) == rows_of(lines.where(valid).distinct().collect())
+    assert rows_of(spark.read.parquet(f"{work}/bad").collect()) == rows_of(lines.where(~valid).distinct().collect())
+
+
+def test_rfm_stream_joins_lines_that_arrive_before_their_orders(spark, data_root):
+    from ledgerlens import SalesTables
+    from ledgerlens.operators import rfm
+
+    folder = os.path.join(data_root, "odd")
+    t = SalesTables.load(spark, folder)
+    work = tempfile.mkdtemp(prefix="rfm-")
+    tables = os.path.join(work, "tables")
+    line_arrivals = _split_into_arrivals(spark, t.lines, os.path.join(work, "staged-lines"), 2)
+    header_arrivals = _split_into_arrivals(spark, t.orders, os.path.join(work, "staged-headers"), 2)
+
+    def run_once():
+        aggregates.maintain_rfm(
+            stream_table(spark, tables, "order_headers", t.orders.schema),
+            stream_table(spark, tables, "order_lines", t.lines.schema),
+            t.accounts, f"{work}/orders", f"{work}/result", f"{work}/ckpt", aggregates.rfm_base_from_orders,
+        ).awaitTermination()
+
+    os.makedirs(os.path.join(tables, "order_headers.parquet"))
+    _arrive(line_arrivals, os.path.join(tables, "order_lines.parquet"), 2)  # every line before any header
+    run_once()
+    _arrive(header_arrivals, os.path.join(tables, "order_headers.parquet"), 1)
+    run_once()
+    _arrive(header_arrivals, os.path.join(tables, "order_headers.parquet"), 2)
+    run_once()
+    got = aggregates.read_result(spark, f"{work}/result")
+    assert rows_of(got.collect()) == rows_of(rfm.rfm_base(t).collect())
