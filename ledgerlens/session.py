@@ -53,13 +53,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     shared_folder(spark)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Broadcast hint for ``df`` only when it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Past the bound the side
-    stays a normal shuffle-join input, where adaptive execution can still
-    split skewed partitions.
+    ``max_rows`` defaults to ``BROADCAST_ROW_LIMIT``. The check reads at most
+    ``max_rows + 1`` rows. Past the bound the side stays a normal shuffle-join
+    input, where adaptive execution can still split skewed partitions.
     """
+    if max_rows is None:
+        max_rows = BROADCAST_ROW_LIMIT
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
