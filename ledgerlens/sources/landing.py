@@ -12,6 +12,7 @@ counts, so parsing scales with the number of lines and files.
 
 from __future__ import annotations
 
+import csv
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -177,9 +179,50 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
-def read_csv_lenient(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
-    """Read CSV files at ``path`` leniently into the typed columns of ``layout``."""
-    return parse_kept(classify_lines(read_csv_lines(spark, path)), layout, keep_source=False)
+def infer_layout(lines: DataFrame, kind: str = "inferred", file_prefix: str = "") -> CsvLayout:
+    """A layout for delivered lines whose types are not declared.
+
+    Column names come from the first file's header line (one line read on
+    the driver). Each column gets the first of BIGINT, DOUBLE and STRING
+    that every non-NULL field converts to, decided for all columns in one
+    aggregate over the kept lines.
+    """
+    header = lines.where(F.col("line_no") == 1).orderBy("file_name").select("line").first()
+    if header is None:
+        raise ValueError("no header line to infer columns from")
+    names = next(csv.reader([header["line"]]))
+    text_layout = CsvLayout(kind, file_prefix, tuple((n, f"_c{i}", _S) for i, n in enumerate(names)))
+    parsed = parse_kept(classify_lines(lines), text_layout, keep_source=False)
+    checks = []
+    for i in range(len(names)):
+        c = F.col(f"_c{i}")
+        checks += [
+            F.count(c).alias(f"n{i}"),
+            F.count(c.try_cast(LongType())).alias(f"l{i}"),
+            F.count(c.try_cast(DoubleType())).alias(f"d{i}"),
+        ]
+    counts = parsed.agg(*checks).first()
+    columns = []
+    for i, name in enumerate(names):
+        n = counts[f"n{i}"]
+        dtype = _S
+        if n and counts[f"l{i}"] == n:
+            dtype = _L
+        elif n and counts[f"d{i}"] == n:
+            dtype = DoubleType()
+        columns.append((name, name, dtype))
+    return CsvLayout(kind, file_prefix, tuple(columns))
+
+
+def read_csv_lenient(spark: SparkSession, path: str, layout: CsvLayout | None = None) -> DataFrame:
+    """Read CSV files at ``path`` leniently into the typed columns of ``layout``.
+
+    Without a layout, column names and types are inferred (``infer_layout``).
+    """
+    lines = read_csv_lines(spark, path)
+    if layout is None:
+        layout = infer_layout(lines)
+    return parse_kept(classify_lines(lines), layout, keep_source=False)
 
 
 # DuckDB statements stating what the delivered-file queries return.

@@ -144,3 +144,17 @@ def test_command_line_load(spark, capsys):
     main(["load", landing_dir, os.path.join(folder, "out")])
     assert "order_details" in capsys.readouterr().out
     assert spark.read.parquet(os.path.join(folder, "out", "order_details")).count() == 1
+
+
+def test_lenient_csv_infers_types(spark):
+    folder = tempfile.mkdtemp(prefix="infer-")
+    with open(os.path.join(folder, "sample-000.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(MALFORMED + ["8,x,NA", "9,y,"]) + "\n")
+    with open(os.path.join(folder, "sample-001.csv"), "w", encoding="utf-8") as fh:
+        fh.write("id,name,d\n10,z,2.5\n")
+    df = landing.read_csv_lenient(spark, folder)
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [("id", "bigint"), ("name", "string"), ("d", "string")]
+    assert sorted(r.id for r in df.collect()) == [1, 3, 4, 5, 7, 8, 9, 10]
+    only_numbers = _lines(spark, "n-000.csv", ["a,b", "1,1.5", "2,NULL", "3,-4e2"])
+    layout = landing.infer_layout(only_numbers)
+    assert [f[2].simpleString() for f in layout.columns] == ["bigint", "double"]
