@@ -18,14 +18,16 @@ COLUMNS_SCHEMA = StructType(
 )
 
 
-def table_columns(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+def table_columns(spark: SparkSession, tables: dict[str, DataFrame], names: list[str] | None = None) -> DataFrame:
     """Every column of each table in position order with its short lower-case type name.
 
-    Built from the schemas alone; no data is read.
+    ``names`` keeps only those tables. Built from the schemas alone; no data
+    is read.
     """
     rows = [
         (name, i + 1, field.name, field.dataType.simpleString())
         for name, df in tables.items()
+        if names is None or name in names
         for i, field in enumerate(df.schema.fields)
     ]
     return spark.createDataFrame(rows, COLUMNS_SCHEMA)

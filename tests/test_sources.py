@@ -158,3 +158,13 @@ def test_lenient_csv_infers_types(spark):
     only_numbers = _lines(spark, "n-000.csv", ["a,b", "1,1.5", "2,NULL", "3,-4e2"])
     layout = landing.infer_layout(only_numbers)
     assert [f[2].simpleString() for f in layout.columns] == ["bigint", "double"]
+
+
+def test_table_columns_keeps_named_tables(spark):
+    from ledgerlens.operators.profiling import table_columns
+
+    a = spark.createDataFrame([(1, "x")], "Id long, Name string")
+    b = spark.createDataFrame([(Decimal("1.00"),)], "price decimal(12,2)")
+    rows = [tuple(r) for r in table_columns(spark, {"a": a, "b": b}, ["b"]).collect()]
+    assert rows == [("b", 1, "price", "decimal(12,2)")]
+    assert [r.column_name for r in table_columns(spark, {"a": a}).collect()] == ["Id", "Name"]
