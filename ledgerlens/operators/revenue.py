@@ -43,6 +43,16 @@ def product_names(products: DataFrame) -> DataFrame:
     return bounded_broadcast(products.select("product_id", "product_name"))
 
 
+def header_copies(orders: DataFrame, cols: tuple[str, ...] = ("order_id", "customer_id", "order_date")) -> DataFrame:
+    """Distinct header projections with ``copies``, the stored rows each stands for.
+
+    Repeated header rows are collapsed map-side, so even a group of copies
+    holding a large share of all rows becomes one row before any join;
+    weighting by ``copies`` keeps every stored row counting.
+    """
+    return orders.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def company_order_rows(headers: DataFrame, accounts: DataFrame, per_order: DataFrame) -> DataFrame:
     """Header rows joined to their account and to their order's line totals.
 
@@ -81,8 +91,7 @@ def company_totals_from(headers: DataFrame, accounts: DataFrame, per_order: Data
 
 def company_totals(t: SalesTables) -> DataFrame:
     """``company_totals_from`` over the stored tables."""
-    headers = t.orders.select("order_id", "customer_id", "order_date")
-    return company_totals_from(headers, t.accounts, order_revenue(t.lines).select("order_id", "revenue"))
+    return company_totals_from(header_copies(t.orders), t.accounts, order_revenue(t.lines).select("order_id", "revenue"))
 
 
 def product_revenue(t: SalesTables) -> DataFrame:
@@ -117,19 +126,28 @@ def top_customers(t: SalesTables, n: int = 10) -> DataFrame:
     return top_by(totals, "total_spent", "company_name", n)
 
 
-def _company_product_lines(t: SalesTables, accounts: DataFrame) -> DataFrame:
-    headers = t.orders.select("order_id", "customer_id").join(
-        accounts.select("customer_id", "company_name"), "customer_id"
-    )
+def company_product_lines(t: SalesTables, accounts: DataFrame) -> DataFrame:
+    """Order lines with their company (and any other ``accounts`` columns) and product name.
+
+    ``quantity`` and ``revenue`` are weighted by the copies of the header
+    row they join, as if every stored header row had joined every line.
+    """
+    headers = header_copies(t.orders, ("order_id", "customer_id")).join(accounts, "customer_id")
     lines = t.lines.select("order_id", "product_id", "quantity", net_revenue().alias("revenue"))
-    joined = lines.join(headers, "order_id")
-    return joined.join(product_names(t.products), "product_id")
+    joined = lines.join(headers, "order_id").join(product_names(t.products), "product_id")
+    carried = [c for c in accounts.columns if c != "customer_id"]
+    return joined.select(
+        *carried,
+        "product_name",
+        (F.col("quantity") * F.col("copies")).alias("quantity"),
+        (F.col("revenue") * F.col("copies")).alias("revenue"),
+    )
 
 
 def customer_top_products(t: SalesTables, company: str, n: int = 5) -> DataFrame:
     """For one company name (all its account ids), its ``n`` products with the most spend."""
-    accounts = t.accounts.where(F.col("company_name") == F.lit(company))
-    grouped = _company_product_lines(t, accounts).groupBy("product_name").agg(
+    accounts = t.accounts.where(F.col("company_name") == F.lit(company)).select("customer_id", "company_name")
+    grouped = company_product_lines(t, accounts).groupBy("product_name").agg(
         F.sum("quantity").cast("bigint").alias("total_quantity_bought"),
         F.sum("revenue").cast(REVENUE_TYPE).alias("total_spent_on_product"),
     )
@@ -138,7 +156,7 @@ def customer_top_products(t: SalesTables, company: str, n: int = 5) -> DataFrame
 
 def company_product_spend(t: SalesTables) -> DataFrame:
     """Per (company name, product name): units bought and exact spend."""
-    return _company_product_lines(t, account_names(t.accounts)).groupBy("company_name", "product_name").agg(
+    return company_product_lines(t, account_names(t.accounts)).groupBy("company_name", "product_name").agg(
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.sum("revenue").cast(REVENUE_TYPE).alias("total_spent"),
     )

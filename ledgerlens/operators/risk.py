@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.money import REVENUE_TYPE, SPEND_TYPE, net_revenue
+from ledgerlens.functions.money import REVENUE_TYPE, SPEND_TYPE
 from ledgerlens.model import SalesTables
 from ledgerlens.operators import shipping
-from ledgerlens.operators.revenue import account_names, product_names
+from ledgerlens.operators.revenue import account_names, company_product_lines
 
 HIGH_BAND = "HIGH CONCENTRATION"
 MODERATE_BAND = "MODERATE CONCENTRATION"
@@ -124,13 +124,10 @@ def whale_top_products(t: SalesTables, customer_shares: DataFrame, threshold: fl
         whales(customer_shares, threshold).select(F.col("company_name").alias("_whale"), "revenue_share")
     )
     accounts = account_names(t.accounts)
-    whale_accounts = accounts.join(whale_rows, accounts["company_name"].eqNullSafe(whale_rows["_whale"]))
-    headers = t.orders.select("order_id", "customer_id").join(
-        whale_accounts.select("customer_id", "company_name", "revenue_share"), "customer_id"
+    whale_accounts = accounts.join(whale_rows, accounts["company_name"].eqNullSafe(whale_rows["_whale"])).select(
+        "customer_id", "company_name", "revenue_share"
     )
-    lines = t.lines.select("order_id", "product_id", "quantity", net_revenue().alias("revenue"))
-    joined = lines.join(headers, "order_id").join(product_names(t.products), "product_id")
-    grouped = joined.groupBy("company_name", "revenue_share", "product_name").agg(
+    grouped = company_product_lines(t, whale_accounts).groupBy("company_name", "revenue_share", "product_name").agg(
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.sum("revenue").cast(REVENUE_TYPE).alias("total_spent"),
     )

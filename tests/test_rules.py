@@ -198,3 +198,17 @@ def test_segment_profile_with_all_spend_null(spark):
     )
     row = rfm.segment_profile(segments).first()
     assert (row.avg_recency, row.avg_frequency, row.avg_monetary) == (3.0, 1.5, None)
+
+
+def test_repeated_header_rows_each_count(spark):
+    t = tables(
+        spark,
+        accounts=[account("A", "Alpha")],
+        products=[product(1, "P"), product(2, "Q")],
+        orders=[order(1, "A", day(0))] * 50 + [order(2, "A", day(3))],
+        lines=[line(1, 1, price="2.00", qty=3), line(1, 2, price="1.00"), line(2, 1, price="5.00")],
+    )
+    base = rfm.rfm_base(t).first()
+    assert (base.frequency, base.monetary) == (2, Decimal("355.0000"))
+    top = {r.product_name: (r.total_quantity, r.total_spent) for r in revenue.top_products_per_company(t).collect()}
+    assert top == {"P": (151, Decimal("305.0000")), "Q": (50, Decimal("50.0000"))}
