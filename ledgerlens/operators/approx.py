@@ -134,7 +134,7 @@ def company_frequency_approx(t: SalesTables, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct orders per company name (HyperLogLog++, relative error ``rsd``)."""
     # Distinct order ids, deduplicated map-side, so the join shuffles orders, not lines.
     with_lines = t.lines.select("order_id").distinct()
-    headers = t.orders.select("order_id", "customer_id").join(with_lines, "order_id", "left_semi")
+    headers = t.orders.select("order_id", "customer_id").distinct().join(with_lines, "order_id", "left_semi")
     named = headers.join(account_names(t.accounts), "customer_id")
     return named.groupBy("company_name").agg(
         F.approx_count_distinct("order_id", rsd).cast("bigint").alias("approx_orders")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import REVENUE_TYPE, net_revenue
 from ledgerlens.model import SalesTables
+from ledgerlens.operators.revenue import header_copies
 from ledgerlens.session import bounded_broadcast
 
 
@@ -149,12 +150,12 @@ def revenue_reconciliation(t: SalesTables) -> DataFrame:
 
     accounts = t.accounts.select("customer_id").withColumn("_acct", F.lit(1))
     header_stats = (
-        t.orders.select("order_id", "customer_id")
+        header_copies(t.orders, ("order_id", "customer_id"))
         .join(accounts, "customer_id", "left")
         .groupBy("order_id")
         .agg(
-            F.count(F.lit(1)).alias("_headers"),
-            F.count("_acct").alias("_with_account"),
+            F.sum("copies").alias("_headers"),
+            F.coalesce(F.sum(F.when(F.col("_acct").isNotNull(), F.col("copies"))), F.lit(0)).alias("_with_account"),
         )
     )
     by_order = per_order.join(header_stats, "order_id", "left")
