@@ -353,7 +353,7 @@ def orders_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     merge.upsert_in_batches(table, orders, "order_id", "loaded_at", batch)
     last = orders.agg(F.max(batch)).first()[0]
     if last is not None:
-        table.upsert_latest(orders.where(batch == F.lit(last)), "order_id", "loaded_at")
+        table.upsert_latest(orders.where(batch == F.lit(last)), "order_id", "loaded_at", f"batch={last}")
     return table.current()
 
 

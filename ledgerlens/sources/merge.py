@@ -12,10 +12,12 @@ and a rerun simply writes the next snapshot.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.session import list_dirs, path_exists, write_marker
+from ledgerlens.session import list_dirs, path_exists, read_marker, write_marker
 
 _MARKER = "_COMMITTED"
 
@@ -72,18 +74,25 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self._path(versions[-1]))
 
-    def commit(self, df: DataFrame) -> int:
-        """Write ``df`` as the next snapshot and mark it committed."""
+    def commit(self, df: DataFrame, note: str = "") -> int:
+        """Write ``df`` as the next snapshot and mark it committed, with ``note`` in the marker."""
         taken = [int(n[2:]) for n in list_dirs(self.spark, self.root) if n.startswith("v=")]
         version = max(taken, default=0) + 1
         path = self._path(version)
         df.write.mode("errorifexists").parquet(path)
-        write_marker(self.spark, f"{path}/{_MARKER}")
+        write_marker(self.spark, f"{path}/{_MARKER}", note)
         return version
 
-    def upsert_latest(self, updates: DataFrame, key: str | list[str], order_col: str) -> int:
+    def last_note(self) -> str | None:
+        """The note of the newest committed snapshot (None when there is none)."""
+        versions = self.versions()
+        if not versions:
+            return None
+        return read_marker(self.spark, f"{self._path(versions[-1])}/{_MARKER}")
+
+    def upsert_latest(self, updates: DataFrame, key: str | list[str], order_col: str, note: str = "") -> int:
         """Merge ``updates`` (latest ``order_col`` wins) and commit a new snapshot."""
-        return self.commit(merge_latest(self.current(), updates, key, order_col))
+        return self.commit(merge_latest(self.current(), updates, key, order_col), note)
 
 
 def upsert_in_batches(
@@ -95,16 +104,45 @@ def upsert_in_batches(
 ) -> int:
     """Merge ``rows`` batch by batch in ascending ``batch_col`` order.
 
-    Each batch is one merge and one committed snapshot; batches already
-    merged can be merged again without effect.
+    Each batch is one merge and one committed snapshot whose marker records
+    the batch. After a stop, a rerun resumes after the last committed batch;
+    a batch merged again would change nothing anyway. Batch values are few
+    (one per arrival period), so listing them on the driver is cheap.
     """
     batch_ids = [r[0] for r in rows.select(batch_col.alias("b")).distinct().orderBy("b").collect()]
-    version = 0
+    note = table.last_note() or ""
+    versions = table.versions()
+    version = versions[-1] if versions else 0
     for b in batch_ids:
-        version = table.upsert_latest(rows.where(batch_col == F.lit(b)), key, order_col)
+        if _already_merged(b, note):
+            continue
+        version = table.upsert_latest(rows.where(batch_col.eqNullSafe(F.lit(b))), key, order_col, f"batch={b}")
     return version
 
 
+def _already_merged(batch, note: str) -> bool:
+    """True when ``batch`` sorts at or before the batch recorded in ``note``."""
+    if batch is None or not note.startswith("batch="):
+        return False
+    try:
+        return batch <= _like(batch, note[len("batch="):])
+    except (TypeError, ValueError):
+        return False
+
+
+def _like(value, text: str):
+    """``text`` read back as the type of ``value`` (batches are numbers, dates or text)."""
+    if isinstance(value, int):
+        return int(text)
+    if isinstance(value, float):
+        return float(text)
+    if isinstance(value, dt.datetime):
+        return dt.datetime.fromisoformat(text)
+    if isinstance(value, dt.date):
+        return dt.date.fromisoformat(text)
+    return text
+
+
 def merge_by_priority(current: DataFrame, delivered: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Rows of ``current`` overridden per ``key`` by the greatest ``order`` row of ``delivered``."""
     cols = current.columns

@@ -105,11 +105,26 @@ def test_upsert_latest_wins_and_is_idempotent(spark):
     table = merge.VersionedTable(spark, tempfile.mkdtemp(prefix="ups-"))
     merge.upsert_in_batches(table, rows, "order_id", "loaded_at", F.to_date("loaded_at"))
     first = sorted(tuple(r) for r in table.current().collect())
+    versions = table.versions()
+    merge.upsert_in_batches(table, rows, "order_id", "loaded_at", F.to_date("loaded_at"))  # resumed run
+    assert table.versions() == versions
     table.upsert_latest(rows.where(F.to_date("loaded_at") == dt.date(2024, 1, 1)), "order_id", "loaded_at")
     assert sorted(tuple(r) for r in table.current().collect()) == first
     assert [(k, v) for k, v, _ in first] == [(1, "b"), (2, "c"), (3, "d")]
 
 
+def test_upsert_resumes_after_last_committed_batch(spark):
+    rows = spark.createDataFrame(
+        [(i, f"v{i}", dt.datetime(2020 + i % 4, 1, 1)) for i in range(12)], "order_id long, v string, loaded_at timestamp"
+    )
+    table = merge.VersionedTable(spark, tempfile.mkdtemp(prefix="resume-"))
+    merge.upsert_in_batches(table, rows.where(F.year("loaded_at") <= 2021), "order_id", "loaded_at", F.year("loaded_at"))
+    assert len(table.versions()) == 2 and table.last_note() == "batch=2021"
+    merge.upsert_in_batches(table, rows, "order_id", "loaded_at", F.year("loaded_at"))
+    assert len(table.versions()) == 4 and table.last_note() == "batch=2023"
+    assert sorted(tuple(r) for r in table.current().collect()) == sorted(tuple(r) for r in rows.collect())
+
+
 def test_merge_by_priority_takes_latest_delivery(spark):
     current = spark.createDataFrame([("A", "old"), ("B", "keep")], "customer_id string, name string")
     delivered = spark.createDataFrame(
