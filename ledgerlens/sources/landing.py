@@ -249,3 +249,57 @@ GROUP BY k.table_name
 """
 
 TEXT_EXPORT_SQL = "SELECT line_no AS position, line FROM landing_lines WHERE file_name = 'products.csv'"
+
+
+def _typed_field_sql(field: str, dtype: DataType) -> str:
+    if isinstance(dtype, StringType):
+        return field
+    if isinstance(dtype, (LongType, IntegerType)):
+        target = "BIGINT" if isinstance(dtype, LongType) else "INTEGER"
+        return f"CASE WHEN regexp_full_match({field}, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim({field}) AS {target}) END"
+    if isinstance(dtype, DecimalType):
+        narrow = f"TRY_CAST({field} AS DECIMAL({dtype.precision},{dtype.scale}))"
+        return f"CASE WHEN {narrow} = TRY_CAST({field} AS DECIMAL(38,18)) THEN {narrow} END"
+    if isinstance(dtype, DateType):
+        return (f"CASE WHEN regexp_full_match({field}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( 00:00:00(\\.0+)?)?') "
+                f"THEN TRY_CAST(substr({field}, 1, 10) AS DATE) END")
+    raise ValueError(f"no statement for {dtype}")
+
+
+def delivered_rows_sql(layout: CsvLayout) -> str:
+    """DuckDB statement for ``parse_delivered(landing_lines, layout)``."""
+    unquote = ("CASE WHEN len(x) >= 2 AND starts_with(x, '\"') AND ends_with(x, '\"') "
+               "THEN replace(substr(x, 2, len(x) - 2), '\"\"', '\"') ELSE x END")
+    typed = ",\n       ".join(
+        f"{_typed_field_sql(f'f[{i + 1}]', dtype)} AS {col}" for i, (_, col, dtype) in enumerate(layout.columns)
+    )
+    return f"""
+WITH l AS (
+  SELECT file_name, line_no, line,
+         regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS raw
+  FROM landing_lines WHERE starts_with(file_name, '{layout.file_prefix}')),
+h AS (SELECT file_name, len(raw) AS expected FROM l WHERE line_no = 1),
+k AS (
+  SELECT l.file_name, l.line_no,
+         list_transform(l.raw, lambda x: CASE WHEN ({unquote}) IN ('', 'NULL', 'NA', 'NaN', 'None') THEN NULL ELSE ({unquote}) END) AS f
+  FROM l JOIN h USING (file_name)
+  WHERE l.line_no > 1 AND l.line <> '' AND len(l.raw) <= h.expected)
+SELECT file_name, line_no,
+       {typed}
+FROM k
+"""
+
+
+CSV_INGEST_SQL = delivered_rows_sql(ORDER_DETAILS)
+
+ACCOUNTS_MERGE_SQL = f"""
+WITH d AS ({delivered_rows_sql(CUSTOMERS)}),
+latest AS (
+  SELECT * EXCLUDE (file_name, line_no, rn) FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY file_name DESC, line_no DESC) AS rn
+    FROM d WHERE customer_id IS NOT NULL) r
+  WHERE rn = 1)
+SELECT * FROM latest
+UNION ALL
+SELECT a.* FROM accounts a WHERE NOT EXISTS (SELECT 1 FROM latest WHERE latest.customer_id = a.customer_id)
+"""

@@ -22,6 +22,8 @@ SCHEMAS = {
 
 CASES = [
     (jobs.csv_rejects, landing.CSV_REJECTS_SQL),
+    (jobs.csv_ingest, landing.CSV_INGEST_SQL),
+    (jobs.accounts_merge, landing.ACCOUNTS_MERGE_SQL),
     (jobs.carrier_delays, shipping.CARRIER_DELAYS_SQL),
     (jobs.monthly_revenue, revenue.MONTHLY_REVENUE_SQL),
     (jobs.load_tables, landing.LOAD_TABLES_SQL),
@@ -94,6 +96,7 @@ ODD_CASES = [c for c in CASES if c[0] in (
     jobs.revenue_reconciliation, jobs.order_lines_quarantine, jobs.customer_top_products_all,
     jobs.referential_integrity_report, jobs.late_rates, jobs.customer_hhi, jobs.csv_rejects, jobs.load_tables,
     jobs.duplicate_rows_report, jobs.column_null_counts, jobs.roster_report, jobs.orders_upsert,
+    jobs.csv_ingest, jobs.accounts_merge,
 )]
 
 
