@@ -388,15 +388,17 @@ def roster_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Markdown risk briefing as ordered lines."""
+    """Markdown risk briefing, written as text and returned as ordered lines."""
     t = _tables(spark, tables_dir)
     c_shares, p_shares = _customer_shares(t), _product_shares(t)
     hotspots = shipping.late_hotspots(shipping.late_rates(t.orders), HOTSPOT_THRESHOLD)
-    return reports.risk_report(
+    lines = reports.risk_report(
         c_shares, p_shares, hotspots,
         risk.whales(c_shares, WHALE_THRESHOLD), risk.whales(p_shares, WHALE_THRESHOLD),
         WHALE_THRESHOLD, HOTSPOT_THRESHOLD,
     )
+    export.write_lines(lines, new_work_path(spark, "risk-md"), ["section", "position"])
+    return lines
 
 
 def report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
