@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.model import SalesTables, read_table
 from ledgerlens.operators import approx, profiling, quality, revenue, rfm, risk, shipping
 from ledgerlens.plans import pipeline, reports
-from ledgerlens.session import new_work_path
+from ledgerlens.session import ensure_checkpoint_dir, new_work_path
 from ledgerlens.sources import export, landing, merge
 from ledgerlens.sources.tables import load_tables as load_delivered_tables
 from ledgerlens.streaming import aggregates, ingest
@@ -372,6 +372,14 @@ def accounts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- Reports -------------------------------------------------------------
 
 
+def _write_report(spark: SparkSession, lines: DataFrame, name: str) -> DataFrame:
+    """Materialize report lines once, write them as ordered text, and return them."""
+    ensure_checkpoint_dir(spark)
+    stored = lines.checkpoint(eager=True)
+    export.write_lines(stored, new_work_path(spark, name), ["section", "position"])
+    return stored
+
+
 def rfm_segment_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write customer segments as the segments CSV and read it back as text."""
     path = new_work_path(spark, "segments-csv")
@@ -383,22 +391,23 @@ def roster_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Markdown customer roster, written as text and returned as ordered lines."""
     t = _tables(spark, tables_dir)
     lines = reports.roster_report(rfm.segment_roster(rfm.customer_segments(t), row_bound=rfm.company_bound(t)))
-    export.write_lines(lines, new_work_path(spark, "roster-md"), ["section", "position"])
-    return lines
+    return _write_report(spark, lines, "roster-md")
 
 
 def risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Markdown risk briefing, written as text and returned as ordered lines."""
     t = _tables(spark, tables_dir)
-    c_shares, p_shares = _customer_shares(t), _product_shares(t)
+    ensure_checkpoint_dir(spark)
+    segments = rfm.customer_segments(t).checkpoint(eager=True)
+    c_shares = risk.customer_revenue_share(segments)
+    p_shares = risk.product_revenue_share(revenue.product_revenue(t).checkpoint(eager=True))
     hotspots = shipping.late_hotspots(shipping.late_rates(t.orders), HOTSPOT_THRESHOLD)
     lines = reports.risk_report(
         c_shares, p_shares, hotspots,
         risk.whales(c_shares, WHALE_THRESHOLD), risk.whales(p_shares, WHALE_THRESHOLD),
         WHALE_THRESHOLD, HOTSPOT_THRESHOLD,
     )
-    export.write_lines(lines, new_work_path(spark, "risk-md"), ["section", "position"])
-    return lines
+    return _write_report(spark, lines, "risk-md")
 
 
 def report_run(spark: SparkSession, tables_dir: str) -> DataFrame:

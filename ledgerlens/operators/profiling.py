@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from ledgerlens.functions.literals import literal_rows
+
 COLUMNS_SCHEMA = StructType(
     [
         StructField("table_name", StringType()),
@@ -30,7 +32,7 @@ def table_columns(spark: SparkSession, tables: dict[str, DataFrame], names: list
         if names is None or name in names
         for i, field in enumerate(df.schema.fields)
     ]
-    return spark.createDataFrame(rows, COLUMNS_SCHEMA)
+    return literal_rows(spark, COLUMNS_SCHEMA, rows)
 
 
 def preview(df: DataFrame, columns: list[str] | None = None, n: int = 5, order_by: list[str | Column] | None = None) -> DataFrame:

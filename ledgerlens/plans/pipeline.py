@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ledgerlens.functions.literals import literal_rows
 from ledgerlens.model import SalesTables
 from ledgerlens.operators import revenue, rfm, risk, shipping
 from ledgerlens.plans.reports import risk_report, roster_report
@@ -77,7 +78,7 @@ def run_reports(
         ("customer_roster_report.md", n_segments),
         ("executive_risk_summary.md", c_whales.count() + p_whales.count() + hotspots.count()),
     ]
-    return spark.createDataFrame(counts, ARTIFACT_SCHEMA)
+    return literal_rows(spark, ARTIFACT_SCHEMA, counts)
 
 
 def segment_export_sql(segments_sql: str) -> str:

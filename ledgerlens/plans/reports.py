@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from ledgerlens.functions.literals import literal_rows
 from ledgerlens.functions.money import money_text, percent_text
 from ledgerlens.operators.risk import band_of, hhi_value
+from ledgerlens.session import ensure_checkpoint_dir
 
 LINE_SCHEMA = StructType(
     [
@@ -30,7 +32,7 @@ RISK_TITLE = "Revenue Concentration and Delivery Risk Briefing"
 
 
 def _fixed(spark: SparkSession, rows: list[tuple[int, int, str]]) -> DataFrame:
-    return spark.createDataFrame(rows, LINE_SCHEMA)
+    return literal_rows(spark, LINE_SCHEMA, rows)
 
 
 def _lines(df: DataFrame, section: Column, position: Column, line: Column) -> DataFrame:
@@ -76,31 +78,45 @@ def roster_report(roster: DataFrame, title: str = ROSTER_TITLE) -> DataFrame:
     return reduce(DataFrame.unionByName, [top, head, body])
 
 
-def _table_section(
-    section: int,
-    heading: str,
-    header: str,
-    rows: DataFrame,
-    order: list[Column],
-    row_line: Column,
-    empty_sentence: str,
-) -> DataFrame:
-    """Heading, then a Markdown table of ``rows`` or one sentence when it is empty, then a blank line."""
-    spark = rows.sparkSession
-    # Whale and hotspot tables are bounded (shares over a threshold, one row per country).
-    numbered = rows.withColumn("_i", F.row_number().over(Window.orderBy(*order)))
-    n = rows.agg(F.count(F.lit(1)).alias("n"))
-    table_rows = _lines(numbered, F.lit(section), F.col("_i") + 3, row_line)
-    has_rows = n.where(F.col("n") > 0)
-    table_head = has_rows.select(
-        F.explode(F.array(F.struct(F.lit(2).alias("p"), F.lit(header).alias("l")),
-                          F.struct(F.lit(3).alias("p"), F.lit("| " + " | ".join([":---"] * (header.count("|") - 1)) + " |").alias("l")))).alias("e")
+TABLE_META_SCHEMA = StructType(
+    [
+        StructField("section", IntegerType()),
+        StructField("heading", StringType()),
+        StructField("header", StringType()),
+        StructField("separator", StringType()),
+        StructField("empty", StringType()),
+    ]
+)
+
+
+def _table_sections(spark: SparkSession, items: DataFrame, tables: list[tuple[int, str, str, str]]) -> DataFrame:
+    """Markdown table sections for small ``items`` (``section, _key, _name, line``).
+
+    Each section in ``tables`` (section, heading, header, empty sentence)
+    gets its heading, then its rows by ``_key`` descending (ties by name),
+    or the sentence when it has none, then a blank line. One window numbers
+    every table's rows and one grouped count decides header or sentence.
+    """
+    w = Window.partitionBy("section").orderBy(F.col("_key").desc(), F.col("_name").asc_nulls_first())
+    rows = _lines(items, F.col("section"), F.row_number().over(w) + 3, F.col("line"))
+    meta = literal_rows(
+        spark,
+        TABLE_META_SCHEMA,
+        [(sec, heading, header, "| " + " | ".join([":---"] * (header.count("|") - 1)) + " |", empty)
+         for sec, heading, header, empty in tables],
     )
-    table_head = _lines(table_head, F.lit(section), F.col("e.p"), F.col("e.l"))
-    fallback = _lines(n.where(F.col("n") == 0), F.lit(section), F.lit(2), F.lit(empty_sentence))
-    closing = _lines(n, F.lit(section), F.greatest(F.col("n") + 4, F.lit(3)), F.lit(""))
-    heading_line = _fixed(spark, [(section, 1, heading)])
-    return reduce(DataFrame.unionByName, [heading_line, table_head, table_rows, fallback, closing])
+    counts = items.groupBy("section").agg(F.count(F.lit(1)).alias("n"))
+    n = F.coalesce(F.col("n"), F.lit(0))
+    has = n > 0
+    entries = F.array(
+        F.struct(F.lit(1).alias("p"), F.col("heading").alias("l")),
+        F.struct(F.lit(2).alias("p"), F.when(has, F.col("header")).otherwise(F.col("empty")).alias("l")),
+        F.struct(F.when(has, F.lit(3)).alias("p"), F.col("separator").alias("l")),
+        F.struct(F.when(has, n + 4).otherwise(F.lit(3)).cast("int").alias("p"), F.lit("").alias("l")),
+    )
+    fixed = meta.join(counts, "section", "left").select("section", F.explode(entries).alias("e"))
+    fixed = fixed.where(F.col("e.p").isNotNull())
+    return rows.unionByName(_lines(fixed, F.col("section"), F.col("e.p"), F.col("e.l")))
 
 
 def risk_report(
@@ -119,8 +135,14 @@ def risk_report(
     threshold.
     """
     spark = customer_shares.sparkSession
-    c_hhi, p_hhi = hhi_value(customer_shares), hhi_value(product_shares)
-    index_lines = spark.range(1).select(
+    ensure_checkpoint_dir(spark)
+    # The tables and figures are small (whales are at most 100 / threshold rows, hotspots one row
+    # per destination); they are materialized once so no line branch recomputes them.
+    figures = spark.range(1, numPartitions=1).select(
+        hhi_value(customer_shares).alias("c_hhi"), hhi_value(product_shares).alias("p_hhi")
+    ).checkpoint(eager=True)
+    c_hhi, p_hhi = F.col("c_hhi"), F.col("p_hhi")
+    index_lines = figures.select(
         F.explode(
             F.array(
                 F.struct(F.lit(4).alias("p"), F.concat(F.lit("- Customer concentration (HHI): "),
@@ -150,27 +172,36 @@ def risk_report(
     )
     whale_line = F.concat(F.lit("| "), _text("company_name"), F.lit(" | "), money_text("monetary"),
                           F.lit(" | "), percent_text("revenue_share"), F.lit(" |"))
-    customers = _table_section(
-        3, "### Accounts", "| Account | Lifetime Spend | Share of Spend |", customer_whales,
-        [F.col("revenue_share").desc(), F.col("company_name").asc_nulls_first()], whale_line,
-        f"No account reaches {whale_threshold:g}% of company spend.",
-    )
     product_line = F.concat(F.lit("| "), _text("product_name"), F.lit(" | "), money_text("total_revenue"),
                             F.lit(" | "), percent_text("revenue_share"), F.lit(" |"))
-    products = _table_section(
-        4, "### Product lines", "| Product | Revenue | Share of Revenue |", product_whales,
-        [F.col("revenue_share").desc(), F.col("product_name").asc_nulls_first()], product_line,
-        f"No product line reaches {whale_threshold:g}% of product revenue.",
-    )
     hot_line = F.concat(F.lit("| "), _text("ship_country"), F.lit(" | "), _text("total_orders"), F.lit(" | "),
                         _text("late_orders"), F.lit(" | "), percent_text("late_rate"), F.lit(" |"))
-    hot = _table_section(
-        5, f"## 3. Late-shipment hotspots (late rate {hotspot_threshold:g}% or more)",
-        "| Destination | Shipped Orders | Late Orders | Late Rate |", hotspots,
-        [F.col("late_rate").desc(), F.col("ship_country").asc_nulls_first()], hot_line,
-        f"No destination has a late rate of {hotspot_threshold:g}% or more.",
-    )
-    return reduce(DataFrame.unionByName, [intro, customers, products, hot])
+
+    def item(df: DataFrame, section: int, key: str, name: str, line: Column) -> DataFrame:
+        return df.select(
+            F.lit(section).alias("section"), F.col(key).cast("double").alias("_key"),
+            F.col(name).alias("_name"), line.alias("line"),
+        )
+
+    items = reduce(
+        DataFrame.unionByName,
+        [
+            item(customer_whales, 3, "revenue_share", "company_name", whale_line),
+            item(product_whales, 4, "revenue_share", "product_name", product_line),
+            item(hotspots, 5, "late_rate", "ship_country", hot_line),
+        ],
+    ).checkpoint(eager=True)
+    tables = _table_sections(spark, items, [
+        (3, "### Accounts", "| Account | Lifetime Spend | Share of Spend |",
+         f"No account reaches {whale_threshold:g}% of company spend."),
+        (4, "### Product lines", "| Product | Revenue | Share of Revenue |",
+         f"No product line reaches {whale_threshold:g}% of product revenue."),
+        (5, f"## 3. Late-shipment hotspots (late rate {hotspot_threshold:g}% or more)",
+         "| Destination | Shipped Orders | Late Orders | Late Rate |",
+         f"No destination has a late rate of {hotspot_threshold:g}% or more."),
+    ])
+    # Every part is bounded (fixed lines, whales, one row per destination): one partition holds it.
+    return intro.unionByName(tables).coalesce(1)
 
 
 def roster_report_sql(roster_sql: str, title: str = ROSTER_TITLE) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ledgerlens.functions.literals import literal_rows
 from ledgerlens.sources.landing import LAYOUTS, classify_lines, files_of_kind, parse_kept
 
 
@@ -86,4 +87,4 @@ def load_tables(
             report.append((kind, "loaded", kept, skipped))
         except Exception:  # one failing kind must not stop the others
             report.append((kind, "failed", None, None))
-    return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
+    return literal_rows(spark, LOAD_REPORT_SCHEMA, report)
