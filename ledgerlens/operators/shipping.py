@@ -66,6 +66,16 @@ def late_rates(orders: DataFrame) -> DataFrame:
     )
 
 
+def late_rates_from_delays(delays: DataFrame) -> DataFrame:
+    """``late_rates`` derived from ``shipping_delays`` rows, which already hold both counts."""
+    return delays.select(
+        "ship_country",
+        "total_orders",
+        F.col("late_shipments").alias("late_orders"),
+        (F.lit(100.0) * F.col("late_shipments").cast("double") / F.col("total_orders")).alias("late_rate"),
+    )
+
+
 def late_hotspots(rates: DataFrame, threshold: float = 15.0) -> DataFrame:
     """Destinations whose late rate reaches ``threshold`` percent (inclusive), worst first."""
     return rates.where(F.col("late_rate") >= F.lit(threshold)).orderBy(

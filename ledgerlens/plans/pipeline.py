@@ -51,7 +51,7 @@ def run_reports(
     segments = rfm.customer_segments(t).checkpoint(eager=True)
     product_rev = revenue.product_revenue(t).checkpoint(eager=True)
     delays = shipping.shipping_delays(t.orders).checkpoint(eager=True)
-    rates = shipping.late_rates(t.orders).checkpoint(eager=True)
+    rates = shipping.late_rates_from_delays(delays)
 
     export_segments(segments, f"{out}/rfm_customer_segments.csv")
     top = revenue.top_by(product_rev, "total_revenue", "product_name", top_n)

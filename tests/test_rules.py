@@ -212,3 +212,12 @@ def test_repeated_header_rows_each_count(spark):
     assert (base.frequency, base.monetary) == (2, Decimal("355.0000"))
     top = {r.product_name: (r.total_quantity, r.total_spent) for r in revenue.top_products_per_company(t).collect()}
     assert top == {"P": (151, Decimal("305.0000")), "Q": (50, Decimal("50.0000"))}
+
+
+def test_late_rates_from_delays_equal_late_rates(spark, sf001):
+    from ledgerlens.model import read_table
+    from tests.conftest import rows_of
+
+    orders = read_table(spark, sf001, "order_headers")
+    derived = shipping.late_rates_from_delays(shipping.shipping_delays(orders))
+    assert rows_of(derived.collect()) == rows_of(shipping.late_rates(orders).collect())
