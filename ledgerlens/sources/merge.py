@@ -13,6 +13,7 @@ and a rerun simply writes the next snapshot.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,19 +105,26 @@ def upsert_in_batches(
 ) -> int:
     """Merge ``rows`` batch by batch in ascending ``batch_col`` order.
 
-    Each batch is one merge and one committed snapshot whose marker records
-    the batch. After a stop, a rerun resumes after the last committed batch;
-    a batch merged again would change nothing anyway. Batch values are few
-    (one per arrival period), so listing them on the driver is cheap.
+    The arrivals are first staged once below the table, partitioned by
+    batch, so each merge reads only its own partition instead of scanning
+    all arrivals again. Each batch is one merge and one committed snapshot
+    whose marker records the batch. After a stop, a rerun resumes after the
+    last committed batch; a batch merged again would change nothing anyway.
+    Batch values are few (one per arrival period), so listing them on the
+    driver is cheap.
     """
-    batch_ids = [r[0] for r in rows.select(batch_col.alias("b")).distinct().orderBy("b").collect()]
+    staged_path = f"{table.root}/_arrivals-{uuid.uuid4().hex[:12]}"
+    rows.withColumn("_batch", batch_col).write.partitionBy("_batch").parquet(staged_path)
+    staged = table.spark.read.parquet(staged_path)
+    batch_ids = [r[0] for r in staged.select("_batch").distinct().orderBy("_batch").collect()]
     note = table.last_note() or ""
     versions = table.versions()
     version = versions[-1] if versions else 0
     for b in batch_ids:
         if _already_merged(b, note):
             continue
-        version = table.upsert_latest(rows.where(batch_col.eqNullSafe(F.lit(b))), key, order_col, f"batch={b}")
+        batch = staged.where(F.col("_batch").eqNullSafe(F.lit(b))).drop("_batch").select(*rows.columns)
+        version = table.upsert_latest(batch, key, order_col, f"batch={b}")
     return version
 
 
