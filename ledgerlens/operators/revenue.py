@@ -16,8 +16,8 @@ from ledgerlens.functions.money import REVENUE_TYPE, net_revenue
 from ledgerlens.model import SalesTables
 from ledgerlens.session import bounded_broadcast
 
-# Accounts (id and name only) up to this many rows are broadcast into joins.
-ACCOUNT_BROADCAST_ROWS = 2_000_000
+# Accounts (id and name only, well under 100 bytes a row) up to this many rows are broadcast.
+ACCOUNT_BROADCAST_ROWS = 1_000_000
 
 
 def line_revenue(lines: DataFrame) -> DataFrame:

@@ -138,6 +138,7 @@ def segment_roster(segments: DataFrame, strategy: str = "auto", row_bound: int |
     sizes = segments.groupBy("segment").agg(F.count(F.lit(1)).alias("segment_size"))
     order = [F.col("monetary").desc_nulls_last(), F.col("company_name").asc_nulls_first()]
     ranked = rank_within_groups(segments, "segment", order, "position", strategy, row_bound=row_bound)
+    # One row per segment label, and there are five labels.
     return ranked.join(F.broadcast(sizes), "segment").select(
         "company_name", "monetary", "r_score", "f_score", "m_score", "segment", "segment_size", "position"
     )

@@ -14,6 +14,7 @@ from ledgerlens.functions.money import REVENUE_TYPE, SPEND_TYPE
 from ledgerlens.model import SalesTables
 from ledgerlens.operators import shipping
 from ledgerlens.operators.revenue import account_names, company_product_lines
+from ledgerlens.session import bounded_broadcast
 
 HIGH_BAND = "HIGH CONCENTRATION"
 MODERATE_BAND = "MODERATE CONCENTRATION"
@@ -120,9 +121,9 @@ def whale_top_products(t: SalesTables, customer_shares: DataFrame, threshold: fl
     Whales number at most ``100 / threshold``, so their names are broadcast
     and only their accounts' orders and lines enter the join.
     """
-    whale_rows = F.broadcast(
-        whales(customer_shares, threshold).select(F.col("company_name").alias("_whale"), "revenue_share")
-    )
+    whale_rows = whales(customer_shares, threshold).select(F.col("company_name").alias("_whale"), "revenue_share")
+    # Shares sum to 100, so a positive threshold admits at most 100 / threshold whales.
+    whale_rows = F.broadcast(whale_rows) if threshold > 0 else bounded_broadcast(whale_rows)
     accounts = account_names(t.accounts)
     whale_accounts = accounts.join(whale_rows, accounts["company_name"].eqNullSafe(whale_rows["_whale"])).select(
         "customer_id", "company_name", "revenue_share"
