@@ -43,11 +43,6 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/ledgerlens-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Filesystem path of a ``file:`` URI or plain path (for local helpers only)."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a reliable directory."""
     shared_folder(spark)
@@ -117,7 +112,6 @@ __all__ = [
     "bounded_broadcast",
     "ensure_checkpoint_dir",
     "list_dirs",
-    "local_path",
     "new_work_path",
     "path_exists",
     "read_marker",
