@@ -93,12 +93,12 @@ def _orders(sf001):
     return pq.read_table(os.path.join(sf001, "order_headers.parquet")).to_pylist()
 
 
-def test_delay_quantiles_within_bound(spark, sf001):
+def test_delay_quantiles_within_bound(spark, tables_dir):
     groups = defaultdict(list)
-    for r in _orders(sf001):
+    for r in _orders(tables_dir):
         if r["shipped_date"] is not None and r["order_date"] is not None:
             groups[r["ship_country"]].append((r["shipped_date"] - r["order_date"]).days)
-    got = {r.ship_country: r for r in jobs.delay_quantiles_approx(spark, sf001).collect()}
+    got = {r.ship_country: r for r in jobs.delay_quantiles_approx(spark, tables_dir).collect()}
     assert set(got) == set(groups)
     for country, ds in groups.items():
         ds.sort()
@@ -111,9 +111,9 @@ def test_delay_quantiles_within_bound(spark, sf001):
             assert value in allowed, (country, q)
 
 
-def test_company_frequency_within_bound(spark, sf001):
-    exact = {r.company_name: r.frequency for r in jobs.rfm_base(spark, sf001).collect()}
-    approx_counts = {r.company_name: r.approx_orders for r in jobs.company_frequency_approx(spark, sf001).collect()}
+def test_company_frequency_within_bound(spark, tables_dir):
+    exact = {r.company_name: r.frequency for r in jobs.rfm_base(spark, tables_dir).collect()}
+    approx_counts = {r.company_name: r.approx_orders for r in jobs.company_frequency_approx(spark, tables_dir).collect()}
     assert set(approx_counts) == set(exact)
     close = sum(abs(approx_counts[k] - f) <= max(1, 0.05 * f) for k, f in exact.items())
     assert close >= 0.99 * len(exact)
@@ -148,9 +148,9 @@ def rfm_sort_key(row, keys):
     return parts
 
 
-def test_rfm_scores_approx_exact_when_sample_covers_all(spark, sf001):
-    exact = sorted((tuple(r) for r in jobs.rfm_segments(spark, sf001).collect()), key=repr)
-    assert sorted((tuple(r) for r in jobs.rfm_scores_approx(spark, sf001).collect()), key=repr) == exact
+def test_rfm_scores_approx_exact_when_sample_covers_all(spark, tables_dir):
+    exact = sorted((tuple(r) for r in jobs.rfm_segments(spark, tables_dir).collect()), key=repr)
+    assert sorted((tuple(r) for r in jobs.rfm_scores_approx(spark, tables_dir).collect()), key=repr) == exact
 
 
 def test_rfm_scores_approx_within_bound_when_sampled(spark):
