@@ -32,6 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("out_dir")
     rep.add_argument("--whale-threshold", type=float, default=10.0)
     rep.add_argument("--hotspot-threshold", type=float, default=15.0)
+    rep.add_argument("--order-buckets", type=int, default=None, help="store orders bucketed by order id first")
     load = sub.add_parser("load", help="load delivered CSV files into tables")
     load.add_argument("landing_dir")
     load.add_argument("target_dir")
@@ -45,6 +46,7 @@ def main(argv: list[str] | None = None) -> None:
         result = run_reports(
             spark, t, args.out_dir,
             whale_threshold=args.whale_threshold, hotspot_threshold=args.hotspot_threshold,
+            order_buckets=args.order_buckets,
         )
     elif args.command == "load":
         result = load_tables(spark, read_csv_lines(spark, args.landing_dir), args.target_dir)

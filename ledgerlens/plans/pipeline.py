@@ -11,6 +11,7 @@ from ledgerlens.model import SalesTables
 from ledgerlens.operators import revenue, rfm, risk, shipping
 from ledgerlens.plans.reports import risk_report, roster_report
 from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.sources.bucketing import store_bucketed
 from ledgerlens.sources.export import write_csv, write_lines
 
 # Display headers of the CSV deliverables.
@@ -38,16 +39,21 @@ def run_reports(
     top_n: int = 10,
     whale_threshold: float = 10.0,
     hotspot_threshold: float = 15.0,
+    order_buckets: int | None = None,
 ) -> DataFrame:
     """Compute every analysis, write all deliverables into ``out_dir``, report what was written.
 
     The shared aggregates (segments, product revenue, shipping figures) are
-    checkpointed once and read by every deliverable. Each deliverable is
+    checkpointed once and read by every deliverable. With ``order_buckets``,
+    headers and lines are first stored bucketed by order id below
+    ``out_dir`` so the order joins need no shuffle. Each deliverable is
     replaced whole, so a rerun after a stop leaves a complete set. Any
     failure raises.
     """
     ensure_checkpoint_dir(spark)
     out = out_dir.rstrip("/")
+    if order_buckets:
+        t = store_bucketed(spark, t, f"{out}/_bucketed", buckets=order_buckets)
     segments = rfm.customer_segments(t).checkpoint(eager=True)
     product_rev = revenue.product_revenue(t).checkpoint(eager=True)
     delays = shipping.shipping_delays(t.orders).checkpoint(eager=True)

@@ -42,3 +42,14 @@ def test_failure_raises(spark):
     broken = t.__class__(accounts=t.accounts.drop("company_name"), products=t.products, orders=t.orders, lines=t.lines)
     with pytest.raises(Exception):
         run_reports(spark, broken, os.path.join(tempfile.mkdtemp(prefix="reports-"), "out"))
+
+
+def test_bucketed_orders_give_the_same_deliverables(spark):
+    t = _small(spark)
+    base = tempfile.mkdtemp(prefix="reports-")
+    plain = {r.artifact: r.row_count for r in run_reports(spark, t, f"{base}/plain").collect()}
+    bucketed = {r.artifact: r.row_count for r in run_reports(spark, t, f"{base}/bucketed", order_buckets=4).collect()}
+    assert plain == bucketed
+    a = sorted(tuple(r) for r in read_csv_text(spark, f"{base}/plain/rfm_customer_segments.csv").collect())
+    b = sorted(tuple(r) for r in read_csv_text(spark, f"{base}/bucketed/rfm_customer_segments.csv").collect())
+    assert a == b

@@ -37,3 +37,26 @@ def test_shuffle_joins_past_the_broadcast_bound(spark, sf001, monkeypatch, job):
     assert got == expected
     if job in (jobs.top_customers, jobs.product_revenue, jobs.customer_top_products_all):
         assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+
+
+def test_bucketed_orders_remove_shuffles_and_keep_results(spark, sf001):
+    import tempfile
+
+    from ledgerlens import SalesTables
+    from ledgerlens.operators import rfm
+    from ledgerlens.sources.bucketing import store_bucketed
+
+    t = SalesTables.load(spark, sf001)
+    b = store_bucketed(spark, t, tempfile.mkdtemp(prefix="bucketed-"), database="bucket_test", buckets=8)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = {}
+        for label, tables in (("plain", t), ("bucketed", b)):
+            df = revenue.company_totals(tables)
+            df.collect()
+            plans[label] = df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+        assert rows_of(rfm.rfm_base(b).collect()) == rows_of(rfm.rfm_base(t).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert plans["bucketed"] < plans["plain"]
