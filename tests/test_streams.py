@@ -106,3 +106,19 @@ def test_rfm_stream_joins_lines_that_arrive_before_their_orders(spark, data_root
     run_once()
     got = aggregates.read_result(spark, f"{work}/result")
     assert rows_of(got.collect()) == rows_of(rfm.rfm_base(t).collect())
+
+
+def test_product_revenue_stream_resumes_after_stop(spark, data_root):
+    from ledgerlens import SalesTables
+    from ledgerlens.operators import revenue
+
+    t = SalesTables.load(spark, os.path.join(data_root, "odd"))
+    work = tempfile.mkdtemp(prefix="products-")
+    arrivals = _split_into_arrivals(spark, t.lines, os.path.join(work, "staged"), 3)
+    table_dir = os.path.join(work, "tables", "order_lines.parquet")
+    for upto in (1, 2, 2, 3):
+        _arrive(arrivals, table_dir, upto)
+        stream = stream_table(spark, os.path.join(work, "tables"), "order_lines", t.lines.schema)
+        aggregates.maintain_product_revenue(stream, t.products, f"{work}/result", f"{work}/ckpt").awaitTermination()
+    got = aggregates.read_result(spark, f"{work}/result")
+    assert rows_of(got.collect()) == rows_of(revenue.product_revenue(t).collect())
