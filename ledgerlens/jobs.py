@@ -280,12 +280,9 @@ def duplicate_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split order lines into clean and quarantined tables; return the quarantine."""
-    clean, quarantine = quality.split_order_lines(_tables(spark, tables_dir))
-    root = new_work_path(spark, "order-lines")
-    clean.write.parquet(f"{root}/clean")
-    quarantine.write.parquet(f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine")
+    """Split order lines into clean and quarantined tables in one pass; return the quarantine."""
+    _, quarantine = quality.write_split_order_lines(_tables(spark, tables_dir), new_work_path(spark, "order-lines"))
+    return spark.read.parquet(quarantine)
 
 
 def order_date_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:

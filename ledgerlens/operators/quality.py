@@ -113,6 +113,21 @@ def split_order_lines(t: SalesTables) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
+def write_split_order_lines(t: SalesTables, root: str) -> tuple[str, str]:
+    """Write clean and quarantined lines in one pass; return their two table paths.
+
+    The checks run once and the output is partitioned by ``split``, so the
+    clean table is ``<root>/split=clean`` and the quarantine
+    ``<root>/split=quarantine``; each reads as a table on its own. Clean
+    lines carry an empty ``reasons`` list.
+    """
+    checked = check_order_lines(t)
+    split = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
+    root = root.rstrip("/")
+    checked.withColumn("split", split).write.partitionBy("split").parquet(root)
+    return f"{root}/split=clean", f"{root}/split=quarantine"
+
+
 def order_date_anomalies(orders: DataFrame) -> DataFrame:
     """Header rows whose dates are missing or contradictory, with the problems found."""
     problems = _failed_checks(

@@ -221,3 +221,19 @@ def test_late_rates_from_delays_equal_late_rates(spark, sf001):
     orders = read_table(spark, sf001, "order_headers")
     derived = shipping.late_rates_from_delays(shipping.shipping_delays(orders))
     assert rows_of(derived.collect()) == rows_of(shipping.late_rates(orders).collect())
+
+
+def test_split_lines_written_in_one_pass(spark):
+    import tempfile
+
+    t = tables(
+        spark,
+        products=[product(1, "P")],
+        orders=[order(1, "A", day(0))],
+        lines=[line(1, 1), line(1, 1), line(1, 1, price=None)],
+    )
+    clean_path, bad_path = quality.write_split_order_lines(t, tempfile.mkdtemp(prefix="split-") + "/lines")
+    clean = spark.read.parquet(clean_path).collect()
+    bad = spark.read.parquet(bad_path).collect()
+    assert [(r.copies, list(r.reasons)) for r in clean] == [(2, [])]
+    assert [list(r.reasons) for r in bad] == [["null_price"]]
