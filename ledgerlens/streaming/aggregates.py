@@ -45,8 +45,13 @@ def upsert_stream(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Merge every micro-batch of an update-mode aggregation into a result table by ``key``."""
+    """Merge every micro-batch of an update-mode aggregation into a result table by ``key``.
+
+    The table starts as an empty snapshot, so it can be read before the
+    first micro-batch.
+    """
     spark = updates.sparkSession
+    _start_empty(VersionedTable(spark, table_root), updates.withColumn(_BATCH, F.lit(0).cast("bigint")))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         table = VersionedTable(spark, table_root)
@@ -56,10 +61,15 @@ def upsert_stream(
     return _start(updates, on_batch, checkpoint, available_now)
 
 
-def read_result(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The current result table, without bookkeeping columns (None before the first batch)."""
-    current = VersionedTable(spark, table_root).current()
-    return None if current is None else current.drop(_BATCH)
+def _start_empty(table: VersionedTable, like: DataFrame) -> None:
+    """Commit an empty first snapshot with ``like``'s columns when the table has none."""
+    if not table.versions():
+        table.commit(table.spark.createDataFrame([], like.schema))
+
+
+def read_result(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current result table, without bookkeeping columns."""
+    return VersionedTable(spark, table_root).current().drop(_BATCH)
 
 
 def shipping_counts(orders: DataFrame) -> DataFrame:
@@ -174,6 +184,9 @@ def maintain_rfm(
     """
     spark = headers_stream.sparkSession
     updates = order_state(order_events(headers_stream, lines_stream))
+    empty_orders = spark.createDataFrame([], updates.schema)
+    _start_empty(VersionedTable(spark, orders_root), empty_orders.withColumn(_BATCH, F.lit(0).cast("bigint")))
+    _start_empty(VersionedTable(spark, result_root), refresh(empty_orders, accounts))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         orders = VersionedTable(spark, orders_root)

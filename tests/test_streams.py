@@ -122,3 +122,24 @@ def test_product_revenue_stream_resumes_after_stop(spark, data_root):
         aggregates.maintain_product_revenue(stream, t.products, f"{work}/result", f"{work}/ckpt").awaitTermination()
     got = aggregates.read_result(spark, f"{work}/result")
     assert rows_of(got.collect()) == rows_of(revenue.product_revenue(t).collect())
+
+
+def test_results_readable_before_any_arrival(spark, data_root):
+    from ledgerlens import SalesTables
+
+    t = SalesTables.load(spark, os.path.join(data_root, "odd"))
+    work = tempfile.mkdtemp(prefix="empty-")
+    tables = os.path.join(work, "tables")
+    os.makedirs(os.path.join(tables, "order_headers.parquet"))
+    os.makedirs(os.path.join(tables, "order_lines.parquet"))
+    headers = stream_table(spark, tables, "order_headers", t.orders.schema)
+    aggregates.maintain_shipping_counts(headers, f"{work}/ship", f"{work}/ckpt-ship").awaitTermination()
+    delays = aggregates.shipping_delays_view(aggregates.read_result(spark, f"{work}/ship"))
+    assert delays.count() == 0 and delays.columns == ["ship_country", "total_orders", "avg_days_to_ship", "late_shipments"]
+    aggregates.maintain_rfm(
+        stream_table(spark, tables, "order_headers", t.orders.schema),
+        stream_table(spark, tables, "order_lines", t.lines.schema),
+        t.accounts, f"{work}/orders", f"{work}/rfm", f"{work}/ckpt-rfm", aggregates.rfm_segments_from_orders,
+    ).awaitTermination()
+    segments = aggregates.read_result(spark, f"{work}/rfm")
+    assert segments.count() == 0 and "segment" in segments.columns
