@@ -180,3 +180,18 @@ def test_risk_report_fallback_sentences_when_empty(spark):
     assert any(t.startswith("- Customer concentration (HHI): 5000.00 — HIGH CONCENTRATION") for t in text)
     keys = [(r.section, r.position) for r in lines]
     assert len(keys) == len(set(keys))
+
+
+def test_risk_report_lists_the_whales_and_hotspots(spark, tables_dir):
+    lines = jobs.risk_report(spark, tables_dir).orderBy("section", "position").collect()
+    by_section = defaultdict(list)
+    for r in lines:
+        by_section[r.section].append(r.line)
+    table_rows = {s: [ln for ln in v[3:] if ln.startswith("| ")] for s, v in by_section.items()}
+    assert len(table_rows[3]) == jobs.customer_whales(spark, tables_dir).count()
+    assert len(table_rows[4]) == jobs.product_whales(spark, tables_dir).count()
+    hot = jobs.late_hotspots(spark, tables_dir).collect()
+    assert len(table_rows[5]) == len(hot)
+    assert all(f"| {h.ship_country or ''} | {h.total_orders} | {h.late_orders} |" in " ".join(table_rows[5]) for h in hot)
+    keys = [(r.section, r.position) for r in lines]
+    assert len(keys) == len(set(keys)) and lines[0].line.startswith("# ")
