@@ -53,3 +53,17 @@ def test_bucketed_orders_give_the_same_deliverables(spark):
     a = sorted(tuple(r) for r in read_csv_text(spark, f"{base}/plain/rfm_customer_segments.csv").collect())
     b = sorted(tuple(r) for r in read_csv_text(spark, f"{base}/bucketed/rfm_customer_segments.csv").collect())
     assert a == b
+
+
+def test_command_line_report_and_profile(spark, data_root, capsys):
+    from ledgerlens.__main__ import main
+
+    tables_dir = os.path.join(data_root, "sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-report-"), "out")
+    main(["report", tables_dir, out, "--order-buckets", "4"])
+    printed = capsys.readouterr().out
+    assert "rfm_customer_segments.csv" in printed and "executive_risk_summary.md" in printed
+    assert read_csv_text(spark, f"{out}/rfm_customer_segments.csv").count() > 0
+    main(["profile", tables_dir])
+    printed = capsys.readouterr().out
+    assert "order_lines" in printed and "distinct_count" in printed
