@@ -7,10 +7,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import mixing
+from ledgerlens.llm import html, mixing, topk
 from ledgerlens.model import read_table
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document taken into a mix of all sources by weight."""
     return mixing.mix_plan(read_table(spark, tables_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every stored web page."""
+    return html.extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors with the largest inner product for every hundredth vector."""
+    vectors = topk.quantized(read_table(spark, tables_dir, "embeddings"))
+    return topk.search(vectors, vectors.where("vec_id % 100 = 0"), k=10)
