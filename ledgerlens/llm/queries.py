@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import html, mixing, topk
+from ledgerlens.llm import decontamination, html, mixing, topk
 from ledgerlens.model import read_table
 
 
@@ -25,3 +25,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten vectors with the largest inner product for every hundredth vector."""
     vectors = topk.quantized(read_table(spark, tables_dir, "embeddings"))
     return topk.search(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark text."""
+    return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

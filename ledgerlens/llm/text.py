@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,3 +21,14 @@ def words(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words of a text as a long; 0 for null."""
     return F.size(words(text)).cast("long")
+
+
+def content_key(text: Column) -> list[Column]:
+    """Two independent 64-bit hashes that stand for a text (null counts as empty)."""
+    text = F.coalesce(text, F.lit(""))
+    return [F.xxhash64(text).alias("key_a"), F.xxhash64(F.lit("b"), text).alias("key_b")]
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
