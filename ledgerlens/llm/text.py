@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,3 +32,17 @@ def content_key(text: Column) -> list[Column]:
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
+
+
+def text_batches(texts: Iterable[str | None], chars: int = 2_000_000) -> Iterator[list[str | None]]:
+    """Consecutive texts in lists of about ``chars`` characters, to bound the memory of a task."""
+    batch: list[str | None] = []
+    held = 0
+    for text in texts:
+        batch.append(text)
+        held += len(text or "")
+        if held >= chars:
+            yield batch
+            batch, held = [], 0
+    if batch:
+        yield batch
