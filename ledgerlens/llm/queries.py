@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import decontamination, html, mixing, topk
+from ledgerlens.llm import decontamination, html, mixing, quality, topk, toxicity
 from ledgerlens.model import read_table
 
 
@@ -30,3 +30,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark text."""
     return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document."""
+    return quality.score_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def text_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return toxicity.score_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
