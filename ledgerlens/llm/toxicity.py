@@ -27,8 +27,6 @@ GRAM = 6
 TRAINING_DOCUMENTS = 6000
 TRAINING_WORDS = 4096
 EPOCHS, BATCH, LEARNING_RATE = 8, 64, 0.01
-# Toxic documents are few; each counts as this many in training.
-TOXIC_WEIGHT = 3
 # Frequency differences of fewer standard errors than this are treated as chance.
 CHANCE = 4.0
 _AT_ONCE = 4096
@@ -60,9 +58,11 @@ class Vocabulary:
         inside = position <= np.repeat(lengths, lengths) - GRAM
         self.gram_starts = np.cumsum(lengths - GRAM + 1) - (lengths - GRAM + 1)
         self.gram_counts = lengths - GRAM + 1
-        self.grams = (hashes[inside] >> np.uint64(64 - 15)).astype(np.int64)
-        mixed = np.add.reduceat(hashes[inside] ^ (hashes[inside] >> np.uint64(29)), self.gram_starts) if self.size else hashes[:0]
-        self.words = ((mixed * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - 15)).astype(np.int64)
+        self.gram_keys = hashes[inside]
+        self.grams = (self.gram_keys >> np.uint64(64 - 15)).astype(np.int64)
+        mixed = self.gram_keys ^ (self.gram_keys >> np.uint64(29))
+        self.word_keys = (np.add.reduceat(mixed, self.gram_starts) if self.size else mixed) * np.uint64(0xD6E8FEB86659FD93)
+        self.words = (self.word_keys >> np.uint64(64 - 15)).astype(np.int64)
 
     def gram_means(self, table: np.ndarray) -> np.ndarray:
         return np.add.reduceat(table[self.grams], self.gram_starts) / self.gram_counts[:, None].astype(table.dtype)
@@ -92,10 +92,31 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+class Excess:
+    """How much more often toxic documents hold a word or character sequence, from 0 to 1; 0 within chance."""
+
+    def __init__(self, keys: np.ndarray, documents: list[np.ndarray], labels: np.ndarray) -> None:
+        """``documents`` has the positions in ``keys`` that each document holds."""
+        keys, number = np.unique(keys, return_inverse=True)
+        held = np.zeros((2, len(keys)))
+        for positions, label in zip(documents, labels, strict=True):
+            held[label, np.unique(number[positions])] += 1
+        clean, toxic = max(1, (labels == 0).sum()), max(1, (labels == 1).sum())
+        common = (held.sum(axis=0) + 1) / (clean + toxic + 2)
+        errors = (held[1] / toxic - held[0] / clean) / np.sqrt(common * (1 - common) * (1 / clean + 1 / toxic))
+        value = np.clip((errors - CHANCE) / CHANCE, 0, 1).astype(np.float32)
+        self.keys = np.append(keys[value > 0], np.uint64(2**64 - 1))
+        self.values = np.append(value[value > 0], np.float32(0))
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.values[at], np.float32(0))
+
+
 class Network:
     """The classifier's weights; ``forward`` keeps what ``backward`` needs."""
 
-    def __init__(self, excess_words: np.ndarray, excess_grams: np.ndarray, seed: int = 7) -> None:
+    def __init__(self, excess_words: Excess, excess_grams: Excess, seed: int = 7) -> None:
         rng = np.random.default_rng(seed)
         inputs = 2 * EMBEDDED + 2
         draw = lambda *shape: (rng.standard_normal(shape) * 0.3).astype(np.float32)
@@ -112,8 +133,8 @@ class Network:
         if v.size:
             x[:-1, :EMBEDDED] = self.p["word"][v.words]
             x[:-1, EMBEDDED : 2 * EMBEDDED] = v.gram_means(self.p["gram"])
-            x[:-1, -2] = self.excess_words[v.words]
-            x[:-1, -1] = np.maximum.reduceat(self.excess_grams[v.grams], v.gram_starts)
+            x[:-1, -2] = self.excess_words(v.word_keys)
+            x[:-1, -1] = np.maximum.reduceat(self.excess_grams(v.gram_keys), v.gram_starts)
         return x
 
     def forward(self, rows: np.ndarray, gates: np.ndarray, padding: int, keep: bool = False) -> tuple[np.ndarray, tuple]:
@@ -182,25 +203,14 @@ class Network:
         return scores
 
 
-def _excess(documents: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Per bucket how much more often toxic documents hold it, from 0 to 1; 0 within chance."""
-    held = np.zeros((2, BUCKETS))
-    for buckets, label in zip(documents, labels, strict=True):
-        held[label, np.unique(buckets)] += 1
-    clean, toxic = max(1, (labels == 0).sum()), max(1, (labels == 1).sum())
-    common = (held.sum(axis=0) + 1) / (clean + toxic + 2)
-    errors = (held[1] / toxic - held[0] / clean) / np.sqrt(common * (1 - common) * (1 / clean + 1 / toxic))
-    return np.clip((errors - CHANCE) / CHANCE, 0, 1).astype(np.float32)
-
-
 def train(texts: list[str | None], labels: np.ndarray, seed: int = 7) -> Network:
     """Fit the network to documents labelled 1 (toxic) or 0."""
     v = Vocabulary([tokens(t) for t in texts])
     grams_of = [
-        np.concatenate([v.grams[v.gram_starts[w] : v.gram_starts[w] + v.gram_counts[w]] for w in np.unique(d)]) if len(d) else d
+        np.concatenate([np.arange(v.gram_starts[w], v.gram_starts[w] + v.gram_counts[w]) for w in np.unique(d)]) if len(d) else d
         for d in v.documents
     ]
-    net = Network(_excess([v.words[d] for d in v.documents], labels), _excess(grams_of, labels), seed)
+    net = Network(Excess(v.word_keys, v.documents, labels), Excess(v.gram_keys, grams_of, labels), seed)
     rows, counts = _window_words(v.documents, v.size)
     starts = np.cumsum(counts) - counts
     usable = np.flatnonzero(counts)
@@ -219,8 +229,7 @@ def train(texts: list[str | None], labels: np.ndarray, seed: int = 7) -> Network
             worst = np.array([everything[a + logits[a:b].argmax()] for a, b in zip(ends - counts[docs], ends, strict=True)])
             picked = rows[worst]
             logits, kept = net.forward(picked, gates, v.size, keep=True)
-            weight = 1 + (TOXIC_WEIGHT - 1) * labels[docs]
-            error = (weight * (_sigmoid(logits) - labels[docs]) / len(docs)).astype(np.float32)
+            error = ((_sigmoid(logits) - labels[docs]) / len(docs)).astype(np.float32)
             grads, d_gates = net.backward(picked, kept, error)
             fed = x[picked]
             grads["in"] = np.einsum("ntd,kntg->kdg", fed, d_gates)

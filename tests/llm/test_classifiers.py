@@ -71,7 +71,7 @@ def test_remove_toxic_keeps_columns(spark, corpus):
 
 def test_gradients_match_differences():
     """The network's gradients agree with finite differences of its output."""
-    net = toxicity.Network(np.zeros(toxicity.BUCKETS, np.float32), np.zeros(toxicity.BUCKETS, np.float32), seed=1)
+    net = toxicity.Network(None, None, seed=1)
     net.p = {k: v.astype(np.float64) for k, v in net.p.items()}
     rng = np.random.default_rng(2)
     x = np.vstack([rng.standard_normal((9, 2 * toxicity.EMBEDDED + 2)), np.zeros((1, 2 * toxicity.EMBEDDED + 2))])
