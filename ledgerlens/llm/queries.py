@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import decontamination, html, mixing, quality, topk, toxicity
+from ledgerlens.llm import decontamination, html, linededup, mixing, quality, topk, toxicity
 from ledgerlens.model import read_table
 
 
@@ -40,3 +40,8 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document."""
     return toxicity.score_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier one holds."""
+    return linededup.dedup_lines(read_table(spark, tables_dir, "documents"))
