@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import decontamination, html, linededup, mixing, quality, topk, toxicity
+from ledgerlens.llm import decontamination, html, jaccard, linededup, mixing, quality, topk, toxicity
 from ledgerlens.model import read_table
 
 
@@ -45,3 +45,8 @@ def text_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the runs of lines that an earlier one holds."""
     return linededup.dedup_lines(read_table(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Component of similar documents that each document belongs to."""
+    return jaccard.link_similar(read_table(spark, tables_dir, "documents"))
