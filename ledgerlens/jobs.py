@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.money import round_cents
 from ledgerlens.model import SalesTables, read_table
 from ledgerlens.operators import approx, profiling, quality, revenue, rfm, risk, shipping
 from ledgerlens.plans import pipeline, reports
@@ -183,7 +184,8 @@ def delay_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _customer_shares(t: SalesTables) -> DataFrame:
-    return risk.customer_revenue_share(rfm.customer_segments(t))
+    spend = rfm.rfm_base(t).select("company_name", round_cents("monetary").alias("monetary"))
+    return risk.customer_revenue_share(spend)
 
 
 def _product_shares(t: SalesTables) -> DataFrame:
@@ -281,8 +283,9 @@ def duplicate_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split order lines into clean and quarantined tables in one pass; return the quarantine."""
-    _, quarantine = quality.write_split_order_lines(_tables(spark, tables_dir), new_work_path(spark, "order-lines"))
-    return spark.read.parquet(quarantine)
+    root = new_work_path(spark, "order-lines")
+    quality.write_split_order_lines(_tables(spark, tables_dir), root)
+    return quality.read_split_order_lines(spark, root, "quarantine")
 
 
 def order_date_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,17 +343,12 @@ def text_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orders_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge order headers into a current-orders table, latest arrival winning.
 
-    Arrivals are merged in batches of one calendar year of ``loaded_at``
-    each, in order; the last batch is then merged a second time, which
-    leaves the table unchanged.
+    Arrivals are appended by date of ``loaded_at``; the latest row per order is
+    picked when the table is read, so a merge never rewrites what is there.
     """
     orders = _orders(spark, tables_dir)
-    table = merge.VersionedTable(spark, new_work_path(spark, "current-orders"))
-    batch = F.year("loaded_at")
-    merge.upsert_in_batches(table, orders, "order_id", "loaded_at", batch)
-    last = orders.agg(F.max(batch)).first()[0]
-    if last is not None:
-        table.upsert_latest(orders.where(batch == F.lit(last)), "order_id", "loaded_at", f"batch={last}")
+    table = merge.LatestTable(spark, new_work_path(spark, "current-orders"), orders.schema, "order_id", "loaded_at")
+    table.merge(orders)
     return table.current()
 
 

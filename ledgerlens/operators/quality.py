@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import REVENUE_TYPE, net_revenue
@@ -105,6 +105,12 @@ def check_order_lines(t: SalesTables) -> DataFrame:
     return flagged.select(*LINE_COLUMNS, F.col("copies").cast("bigint").alias("copies"), reasons.alias("reasons"))
 
 
+SPLIT_SCHEMA = (
+    "order_id bigint, product_id bigint, unit_price decimal(12,2), quantity int, discount decimal(3,2), "
+    "loaded_at timestamp, copies bigint, reasons array<string>"
+)
+
+
 def split_order_lines(t: SalesTables) -> tuple[DataFrame, DataFrame]:
     """``(clean, quarantine)``: distinct lines passing every check, and those failing any."""
     checked = check_order_lines(t)
@@ -128,6 +134,12 @@ def write_split_order_lines(t: SalesTables, root: str) -> tuple[str, str]:
     return f"{root}/split=clean", f"{root}/split=quarantine"
 
 
+def read_split_order_lines(spark: SparkSession, root: str, split: str) -> DataFrame:
+    """The ``clean`` or ``quarantine`` lines written below ``root``; empty when no line fell there."""
+    rows = spark.read.schema(f"{SPLIT_SCHEMA}, split string").parquet(root)
+    return rows.where(F.col("split") == split).drop("split")
+
+
 def order_date_anomalies(orders: DataFrame) -> DataFrame:
     """Header rows whose dates are missing or contradictory, with the problems found."""
     problems = _failed_checks(

@@ -132,7 +132,9 @@ def company_product_lines(t: SalesTables, accounts: DataFrame) -> DataFrame:
     ``quantity`` and ``revenue`` are weighted by the copies of the header
     row they join, as if every stored header row had joined every line.
     """
-    headers = header_copies(t.orders, ("order_id", "customer_id")).join(accounts, "customer_id")
+    # Only the chosen accounts' headers are grouped and shuffled.
+    chosen = t.orders.select("order_id", "customer_id").join(bounded_broadcast(accounts, ACCOUNT_BROADCAST_ROWS), "customer_id")
+    headers = header_copies(chosen, ("order_id", *accounts.columns))
     lines = t.lines.select("order_id", "product_id", "quantity", net_revenue().alias("revenue"))
     joined = lines.join(headers, "order_id").join(product_names(t.products), "product_id")
     carried = [c for c in accounts.columns if c != "customer_id"]

@@ -21,15 +21,21 @@ MODERATE_BAND = "MODERATE CONCENTRATION"
 HEALTHY_BAND = "HEALTHY DIVERSIFICATION"
 
 
-def share_of_total(value: Column, total: Column) -> Column:
-    """``100 * value / total`` as DOUBLE; NULL for a NULL value or a zero or NULL total."""
-    return F.try_divide(F.lit(100.0) * value.cast("double"), F.nullif(total.cast("double"), F.lit(0.0)))
+def share_of_total(value: Column, total: Column, scale: int = 0) -> Column:
+    """``100 * value / total`` as DOUBLE; NULL for a NULL value or a zero or NULL total.
+
+    Both are turned into whole units of a decimal with ``scale`` places first.
+    Whole numbers are exact in double, so a share of exactly 10% comes out as 10.0.
+    """
+    units = lambda amount: F.round(amount.cast("double") * float(10**scale))
+    return F.try_divide(F.lit(100.0) * units(value), F.nullif(units(total), F.lit(0.0)))
 
 
 def revenue_share(df: DataFrame, value_col: str) -> DataFrame:
     """``df`` with ``revenue_share``: each row's percentage of the column total."""
     total = df.agg(F.sum(value_col)).scalar()
-    return df.withColumn("revenue_share", share_of_total(F.col(value_col), total))
+    scale = getattr(df.schema[value_col].dataType, "scale", 0)
+    return df.withColumn("revenue_share", share_of_total(F.col(value_col), total, scale))
 
 
 def band_of(hhi: Column, moderate: float = 1500.0, high: float = 2500.0) -> Column:
@@ -55,15 +61,12 @@ def hhi(shares: DataFrame, share_col: str = "revenue_share", moderate: float = 1
 
 
 def whales(shares: DataFrame, threshold: float = 10.0, share_col: str = "revenue_share") -> DataFrame:
-    """Rows whose share reaches ``threshold`` percent (inclusive), largest first.
-
-    At most ``100 / threshold`` rows can qualify.
-    """
+    """Rows whose share reaches ``threshold`` percent (inclusive), largest first."""
     return shares.where(F.col(share_col) >= F.lit(threshold)).orderBy(F.col(share_col).desc())
 
 
 def customer_revenue_share(segments: DataFrame) -> DataFrame:
-    """Each segmented company's share of all company spend (rounded spend)."""
+    """Each company's share of all company spend (rounded spend)."""
     return revenue_share(segments.select("company_name", "monetary"), "monetary")
 
 
@@ -118,12 +121,12 @@ def risk_indicators(
 def whale_top_products(t: SalesTables, customer_shares: DataFrame, threshold: float = 10.0, n: int = 5) -> DataFrame:
     """For each company holding at least ``threshold`` percent of spend, its top ``n`` products.
 
-    Whales number at most ``100 / threshold``, so their names are broadcast
-    and only their accounts' orders and lines enter the join.
+    Whales are few unless much of the spend is negative, so their names are
+    broadcast after a size check, and only their accounts' orders and lines
+    enter the join.
     """
     whale_rows = whales(customer_shares, threshold).select(F.col("company_name").alias("_whale"), "revenue_share")
-    # Shares sum to 100, so a positive threshold admits at most 100 / threshold whales.
-    whale_rows = F.broadcast(whale_rows) if threshold > 0 else bounded_broadcast(whale_rows)
+    whale_rows = bounded_broadcast(whale_rows)
     accounts = account_names(t.accounts)
     whale_accounts = accounts.join(whale_rows, accounts["company_name"].eqNullSafe(whale_rows["_whale"])).select(
         "customer_id", "company_name", "revenue_share"

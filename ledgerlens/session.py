@@ -90,22 +90,6 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
-def read_marker(spark: SparkSession, path: str) -> str:
-    """Text of a small marker file written by ``write_marker``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        parts, line = [], reader.readLine()
-        while line is not None:
-            parts.append(line)
-            line = reader.readLine()
-        return "\n".join(parts)
-    finally:
-        stream.close()
-
 
 __all__ = [
     "BROADCAST_ROW_LIMIT",
@@ -114,7 +98,6 @@ __all__ = [
     "list_dirs",
     "new_work_path",
     "path_exists",
-    "read_marker",
     "shared_folder",
     "write_marker",
 ]

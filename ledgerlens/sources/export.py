@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Options that make Spark's CSV writer and reader keep every value as is:
@@ -17,14 +17,29 @@ _CSV_OPTIONS = {
 }
 
 
+def _csv_field(value: Column) -> Column:
+    """A value as a CSV field: quoted when it holds a comma, quote, line break or outer space, or is empty text."""
+    text = value.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), F.lit("")).when(text.rlike(r'[,"\r\n]|^\s|\s$|^$'), quoted).otherwise(text)
+
+
 def write_csv(df: DataFrame, path: str, headers: dict[str, str] | None = None) -> None:
-    """Write ``df`` as a CSV folder with a header row, replacing ``path``.
+    """Write ``df`` as a CSV folder, every file with a header row, replacing ``path``.
 
-    ``headers`` renames columns for display. Fields holding a comma, quote or
-    line break are quoted with quotes doubled; nothing is trimmed.
+    ``headers`` renames columns for display. Fields holding a comma, quote, line
+    break or outer space are quoted with quotes doubled; nothing is trimmed. A
+    NULL is an empty field without quotes. An empty ``df`` gives a header alone.
     """
-    out = df.withColumnsRenamed(headers) if headers else df
-    out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    names = [(headers or {}).get(c, c) for c in df.columns]
+    header = F.concat_ws(",", *[_csv_field(F.lit(n)) for n in names])
+    line = F.concat_ws(",", *[_csv_field(F.col(f"`{c}`")) for c in df.columns])
+    # The low 33 bits of this id number the rows of a task, and each task writes one file.
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    lines = df.select(F.when(first, F.concat(header, F.lit("\n"), line)).otherwise(line).alias("value"))
+    lines.write.mode("overwrite").text(path)
+    if df.sparkSession.read.text(path).isEmpty():
+        df.sparkSession.range(1).select(header.alias("value")).coalesce(1).write.mode("overwrite").text(path)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:

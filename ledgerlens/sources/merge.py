@@ -2,7 +2,8 @@
 
 A merge keeps, per key, the row with the greatest ordering value. That is
 associative, so merging many arrival batches at once equals merging them
-one by one, and re-merging a batch changes nothing.
+one by one, and re-merging a batch changes nothing. Large keyed tables append
+their arrivals (``LatestTable``); small result tables are rewritten.
 
 A versioned table is a folder of full snapshots ``v=000001``, ``v=000002``,
 ... each finished by a ``_COMMITTED`` marker. Readers take the newest
@@ -12,13 +13,11 @@ and a rerun simply writes the next snapshot.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
-from ledgerlens.session import list_dirs, path_exists, read_marker, write_marker
+from ledgerlens.session import list_dirs, path_exists, write_marker
 
 _MARKER = "_COMMITTED"
 
@@ -75,80 +74,50 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self._path(versions[-1]))
 
-    def commit(self, df: DataFrame, note: str = "") -> int:
-        """Write ``df`` as the next snapshot and mark it committed, with ``note`` in the marker."""
+    def commit(self, df: DataFrame) -> int:
+        """Write ``df`` as the next snapshot and mark it committed."""
         taken = [int(n[2:]) for n in list_dirs(self.spark, self.root) if n.startswith("v=")]
         version = max(taken, default=0) + 1
         path = self._path(version)
         df.write.mode("errorifexists").parquet(path)
-        write_marker(self.spark, f"{path}/{_MARKER}", note)
+        write_marker(self.spark, f"{path}/{_MARKER}")
         return version
 
-    def last_note(self) -> str | None:
-        """The note of the newest committed snapshot (None when there is none)."""
-        versions = self.versions()
-        if not versions:
-            return None
-        return read_marker(self.spark, f"{self._path(versions[-1])}/{_MARKER}")
-
-    def upsert_latest(self, updates: DataFrame, key: str | list[str], order_col: str, note: str = "") -> int:
-        """Merge ``updates`` (latest ``order_col`` wins) and commit a new snapshot."""
-        return self.commit(merge_latest(self.current(), updates, key, order_col), note)
 
+class LatestTable:
+    """A keyed table to which arrivals are only ever appended; the latest row per key is its content.
 
-def upsert_in_batches(
-    table: VersionedTable,
-    rows: DataFrame,
-    key: str | list[str],
-    order_col: str,
-    batch_col: Column,
-) -> int:
-    """Merge ``rows`` batch by batch in ascending ``batch_col`` order.
-
-    The arrivals are first staged once below the table, partitioned by
-    batch, so each merge reads only its own partition instead of scanning
-    all arrivals again. Each batch is one merge and one committed snapshot
-    whose marker records the batch. After a stop, a rerun resumes after the
-    last committed batch; a batch merged again would change nothing anyway.
-    Batch values are few (one per arrival period), so listing them on the
-    driver is cheap.
+    A merge writes the new rows and nothing else, sorted by the day they arrived,
+    so its cost follows the batch and not the table. Reading takes the row with
+    the greatest ``order_col`` per key. Merging rows again changes nothing, and a
+    run that stopped is simply repeated. ``compact`` drops outdated rows by
+    writing the current ones to a new folder.
     """
-    staged_path = f"{table.root}/_arrivals-{uuid.uuid4().hex[:12]}"
-    rows.withColumn("_batch", batch_col).write.partitionBy("_batch").parquet(staged_path)
-    staged = table.spark.read.parquet(staged_path)
-    batch_ids = [r[0] for r in staged.select("_batch").distinct().orderBy("_batch").collect()]
-    note = table.last_note() or ""
-    versions = table.versions()
-    version = versions[-1] if versions else 0
-    for b in batch_ids:
-        if _already_merged(b, note):
-            continue
-        batch = staged.where(F.col("_batch").eqNullSafe(F.lit(b))).drop("_batch").select(*rows.columns)
-        version = table.upsert_latest(batch, key, order_col, f"batch={b}")
-    return version
-
-
-def _already_merged(batch, note: str) -> bool:
-    """True when ``batch`` sorts at or before the batch recorded in ``note``."""
-    if batch is None or not note.startswith("batch="):
-        return False
-    try:
-        return batch <= _like(batch, note[len("batch="):])
-    except (TypeError, ValueError):
-        return False
-
-
-def _like(value, text: str):
-    """``text`` read back as the type of ``value`` (batches are numbers, dates or text)."""
-    if isinstance(value, int):
-        return int(text)
-    if isinstance(value, float):
-        return float(text)
-    if isinstance(value, dt.datetime):
-        return dt.datetime.fromisoformat(text)
-    if isinstance(value, dt.date):
-        return dt.date.fromisoformat(text)
-    return text
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str | list[str], order_col: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.order_col = order_col
+        if not path_exists(spark, self.root):
+            spark.createDataFrame([], schema).write.parquet(self.root)
+
+    def merge(self, rows: DataFrame) -> None:
+        """Insert new keys and replace rows that arrived earlier."""
+        arrived = F.to_date(self.order_col) if isinstance(self.schema[self.order_col].dataType, TimestampType) else F.col(self.order_col)
+        ordered = rows.select(*self.schema.fieldNames()).repartitionByRange(arrived).sortWithinPartitions(arrived)
+        ordered.write.mode("append").parquet(self.root)
+
+    def current(self) -> DataFrame:
+        """One row per key: the latest."""
+        return latest_by_key(self.spark.read.schema(self.schema).parquet(self.root), self.key, [F.col(self.order_col)])
+
+    def compact(self, root: str) -> LatestTable:
+        """A new table below ``root`` with the current rows only."""
+        compacted = LatestTable(self.spark, root, self.schema, self.key, self.order_col)
+        compacted.merge(self.current())
+        return compacted
 
 
 def merge_by_priority(current: DataFrame, delivered: DataFrame, key: str, order: list[str]) -> DataFrame:

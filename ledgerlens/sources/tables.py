@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -9,6 +11,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ledgerlens.functions.literals import literal_rows
 from ledgerlens.sources.landing import LAYOUTS, classify_lines, files_of_kind, parse_kept
 
+logger = logging.getLogger(__name__)
+
 
 def _is_path(target: str) -> bool:
     return "/" in target or ":" in target
@@ -86,5 +90,6 @@ def load_tables(
             kept, skipped = counts[kind]
             report.append((kind, "loaded", kept, skipped))
         except Exception:  # one failing kind must not stop the others
+            logger.exception("loading %s failed", kind)
             report.append((kind, "failed", None, None))
     return literal_rows(spark, LOAD_REPORT_SCHEMA, report)

@@ -19,7 +19,7 @@ from ledgerlens.functions.money import REVENUE_TYPE, net_revenue, rounded_mean
 from ledgerlens.operators import rfm
 from ledgerlens.operators.revenue import company_totals_from, product_names
 from ledgerlens.operators.shipping import days_to_ship, is_late
-from ledgerlens.sources.merge import VersionedTable, merge_latest
+from ledgerlens.sources.merge import LatestTable, VersionedTable, merge_latest
 from ledgerlens.streaming.sources import use_rocksdb_state
 
 _BATCH = "_batch_id"
@@ -177,7 +177,7 @@ def maintain_rfm(
 ) -> StreamingQuery:
     """Keep an RFM result table current as headers and lines arrive.
 
-    Each micro-batch merges the changed orders into the per-order table and
+    Each micro-batch appends the changed orders to the per-order table and
     then refreshes the result with ``refresh(orders_table, accounts)``; RFM
     scores are relative to all companies, so the result is recomputed
     rather than patched.
@@ -185,13 +185,12 @@ def maintain_rfm(
     spark = headers_stream.sparkSession
     updates = order_state(order_events(headers_stream, lines_stream))
     empty_orders = spark.createDataFrame([], updates.schema)
-    _start_empty(VersionedTable(spark, orders_root), empty_orders.withColumn(_BATCH, F.lit(0).cast("bigint")))
+    state_schema = empty_orders.withColumn(_BATCH, F.lit(0).cast("bigint")).schema
+    orders = LatestTable(spark, orders_root, state_schema, ORDER_STATE_KEY, _BATCH)
     _start_empty(VersionedTable(spark, result_root), refresh(empty_orders, accounts))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        orders = VersionedTable(spark, orders_root)
-        rows = batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
-        orders.commit(merge_latest(orders.current(), rows, ORDER_STATE_KEY, _BATCH))
+        orders.merge(batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint")))
         VersionedTable(spark, result_root).commit(refresh(orders.current().drop(_BATCH), accounts))
 
     return _start(updates, on_batch, checkpoint, available_now)

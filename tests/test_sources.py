@@ -97,32 +97,45 @@ def test_replace_table_replaces_rows_and_schema(spark):
     assert back.columns == ["x", "y"] and [tuple(r) for r in back.collect()] == [("a", " b ")]
 
 
+def _orders_table(spark, schema):
+    return merge.LatestTable(spark, tempfile.mkdtemp(prefix="ups-") + "/orders", schema, "order_id", "loaded_at")
+
+
 def test_upsert_latest_wins_and_is_idempotent(spark):
     t1, t2, t3 = (dt.datetime(2024, 1, d) for d in (1, 2, 3))
     rows = spark.createDataFrame(
         [(1, "a", t1), (1, "b", t2), (2, "c", t1), (1, "z", t1), (3, "d", t3)], "order_id long, v string, loaded_at timestamp"
     )
-    table = merge.VersionedTable(spark, tempfile.mkdtemp(prefix="ups-"))
-    merge.upsert_in_batches(table, rows, "order_id", "loaded_at", F.to_date("loaded_at"))
-    first = sorted(tuple(r) for r in table.current().collect())
-    versions = table.versions()
-    merge.upsert_in_batches(table, rows, "order_id", "loaded_at", F.to_date("loaded_at"))  # resumed run
-    assert table.versions() == versions
-    table.upsert_latest(rows.where(F.to_date("loaded_at") == dt.date(2024, 1, 1)), "order_id", "loaded_at")
-    assert sorted(tuple(r) for r in table.current().collect()) == first
-    assert [(k, v) for k, v, _ in first] == [(1, "b"), (2, "c"), (3, "d")]
-
-
-def test_upsert_resumes_after_last_committed_batch(spark):
-    rows = spark.createDataFrame(
-        [(i, f"v{i}", dt.datetime(2020 + i % 4, 1, 1)) for i in range(12)], "order_id long, v string, loaded_at timestamp"
-    )
-    table = merge.VersionedTable(spark, tempfile.mkdtemp(prefix="resume-"))
-    merge.upsert_in_batches(table, rows.where(F.year("loaded_at") <= 2021), "order_id", "loaded_at", F.year("loaded_at"))
-    assert len(table.versions()) == 2 and table.last_note() == "batch=2021"
-    merge.upsert_in_batches(table, rows, "order_id", "loaded_at", F.year("loaded_at"))
-    assert len(table.versions()) == 4 and table.last_note() == "batch=2023"
-    assert sorted(tuple(r) for r in table.current().collect()) == sorted(tuple(r) for r in rows.collect())
+    table = _orders_table(spark, rows.schema)
+    assert table.current().collect() == []
+    for part in (rows, rows, rows.where("loaded_at < '2024-01-02'")):
+        table.merge(part)
+        assert sorted((r.order_id, r.v) for r in table.current().collect()) == [(1, "b"), (2, "c"), (3, "d")]
+    compacted = table.compact(tempfile.mkdtemp(prefix="ups-") + "/compacted")
+    assert sorted(map(tuple, compacted.current().collect())) == sorted(map(tuple, table.current().collect()))
+    assert spark.read.parquet(compacted.root).count() == 3
+
+
+def test_later_rows_of_a_merged_period_arrive(spark):
+    schema = "order_id long, v string, loaded_at timestamp"
+    first = spark.createDataFrame([(1, "old", dt.datetime(2024, 1, 1, 9))], schema)
+    later = spark.createDataFrame([(1, "new", dt.datetime(2024, 1, 1, 10)), (2, "other", dt.datetime(2024, 1, 1, 8))], schema)
+    table = _orders_table(spark, first.schema)
+    table.merge(first)
+    files = set(os.listdir(table.root))
+    table.merge(later)
+    assert sorted((r.order_id, r.v) for r in table.current().collect()) == [(1, "new"), (2, "other")]
+    assert files <= set(os.listdir(table.root)) | {"._SUCCESS.crc", "_SUCCESS"}
+
+
+def test_csv_quotes_outer_spaces_and_keeps_an_empty_table(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
+    export.write_csv(spark.createDataFrame([(" a", None, "b,c", 'd"e', "", "f")], "p string, q string, r string, s string, t string, u string").coalesce(1), path, {"p": "The p"})
+    raw = "".join(open(os.path.join(path, f)).read() for f in os.listdir(path) if f.startswith("part"))
+    assert raw == 'The p,q,r,s,t,u\n" a",,"b,c","d""e","",f\n'
+    export.write_csv(spark.createDataFrame([], "p string, q int"), path)
+    empty = export.read_csv_text(spark, path)
+    assert empty.columns == ["p", "q"] and empty.count() == 0
 
 
 def test_merge_by_priority_takes_latest_delivery(spark):
