@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import decontamination, html, jaccard, linededup, mixing, quality, topk, toxicity
+from ledgerlens.llm import decontamination, html, jaccard, linededup, mixing, passages, quality, substrings, topk, toxicity
 from ledgerlens.model import read_table
 
 
@@ -50,3 +50,13 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component of similar documents that each document belongs to."""
     return jaccard.link_similar(read_table(spark, tables_dir, "documents"))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that documents have in common up to small changes."""
+    return passages.shared_passages(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document when each repeated 200-byte string is cut out."""
+    return substrings.remove_repeats(read_table(spark, tables_dir, "documents"))
