@@ -11,8 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, IntegralType, StringType
 
-# A double-quoted field body: no quote, or a doubled quote, repeated.
-_QUOTED = '"[^"]*(?:""[^"]*)*"'
+# A field after its comma: a quoted body (doubled quotes inside) with anything up to the next comma, or plain text.
+_FIELD = r',("[^"]*(?:""[^"]*)*"[^,]*|[^,]*)'
+_QUOTED_BODY = r'^"([^"]*(?:""[^"]*)*)"([^,]*)$'
 
 # Field texts that a lenient load reads as NULL (besides the empty field).
 NULL_TOKENS = ["NULL", "NA", "NaN", "None"]
@@ -20,25 +21,16 @@ NULL_TOKENS = ["NULL", "NA", "NaN", "None"]
 # Accepted date text: a calendar date, optionally with a midnight time of day.
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00(\.0+)?)?$"
 
-_PARSE_OPTIONS = {
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-}
 
+def raw_fields(line: Column) -> Column:
+    """The fields of a CSV line as written, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
 
-def field_count(line: Column) -> Column:
-    """Number of fields in a CSV line: commas outside quotes, plus one."""
-    unquoted = F.regexp_replace(line, _QUOTED, "")
-    return F.size(F.split(unquoted, ",", -1)).cast("int")
 
-
-def split_fields(line: Column, names: list[str]) -> Column:
-    """Struct of the line's first ``len(names)`` fields as text; missing ones NULL."""
-    ddl = ", ".join(f"`{n}` STRING" for n in names)
-    return F.from_csv(line, ddl, _PARSE_OPTIONS)
+def field_text(raw: Column) -> Column:
+    """The text of a field: a quoted one without its quotes and with doubled quotes as one."""
+    body = F.replace(F.regexp_replace(raw, _QUOTED_BODY, "$1"), F.lit('""'), F.lit('"'))
+    return F.when(raw.rlike(_QUOTED_BODY), F.concat(body, F.regexp_extract(raw, _QUOTED_BODY, 2))).otherwise(raw)
 
 
 def null_tokens(text: Column) -> Column:

@@ -47,9 +47,8 @@ def rounded_mean(total: str | Column, count: str | Column, scale_type: str = "de
     """
     s = _col(total).cast("bigint")
     n = _col(count).cast("bigint")
-    hundredths = F.signum(s).cast("bigint") * F.floor(
-        (F.lit(200) * F.abs(s) + n) / (F.lit(2) * n)
-    ).cast("bigint")
+    rounded = F.call_function("div", F.lit(200) * F.abs(s) + n, F.nullif(F.lit(2) * n, F.lit(0)))
+    hundredths = F.signum(s).cast("bigint") * rounded
     value = hundredths.cast("decimal(20,0)") / F.lit(100)
     return F.when(n > 0, value.cast(scale_type))
 

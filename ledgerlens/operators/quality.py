@@ -55,23 +55,13 @@ def duplicate_profile(table_name: str, df: DataFrame) -> DataFrame:
     """Stored rows, distinct rows, extra copies and first-column keys held by several distinct rows."""
     cols = [F.col(f"`{c}`") for c in df.columns]
     distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    first = df.columns[0]
-    repeated = (
-        distinct_rows.groupBy(F.col(f"`{first}`")).agg(F.count(F.lit(1)).alias("_k"))
-        .agg(F.count_if(F.col("_k") > 1).cast("bigint"))
-        .scalar()
-    )
-    totals = distinct_rows.agg(
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("row_count"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
-    )
-    return totals.select(
-        F.lit(table_name).alias("table_name"),
-        "row_count",
-        "distinct_rows",
-        (F.col("row_count") - F.col("distinct_rows")).alias("extra_copies"),
-        repeated.alias("repeated_keys"),
-    )
+    per_key = distinct_rows.groupBy(F.col(f"`{df.columns[0]}`")).agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_k"))
+    return per_key.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce(F.sum("_k"), F.lit(0)).cast("bigint").alias("distinct_rows"),
+        F.coalesce(F.sum(F.col("_rows") - F.col("_k")), F.lit(0)).cast("bigint").alias("extra_copies"),
+        F.count_if(F.col("_k") > 1).cast("bigint").alias("repeated_keys"),
+    ).select(F.lit(table_name).alias("table_name"), "*")
 
 
 def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:

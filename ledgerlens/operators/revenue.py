@@ -246,14 +246,11 @@ WHERE rank <= 5
 def monthly_revenue(t: SalesTables) -> DataFrame:
     """Per calendar month of the order date: distinct orders and exact net revenue of their lines.
 
-    Lines are summed per order first; each stored header row then carries
-    its order's total into its month, so repeated header rows count again,
-    as in the company spend join. Orders without an order date form the
-    NULL month.
+    An order counts once in a month, however often its header row is stored.
+    Orders without an order date form the NULL month.
     """
-    headers = t.orders.select("order_id", F.trunc("order_date", "month").alias("month"))
-    joined = headers.join(order_revenue(t.lines).select("order_id", "revenue"), "order_id")
-    per_order = joined.groupBy("month", "order_id").agg(F.sum("revenue").alias("revenue"))
+    headers = t.orders.select("order_id", F.trunc("order_date", "month").alias("month")).distinct()
+    per_order = headers.join(order_revenue(t.lines).select("order_id", "revenue"), "order_id")
     return per_order.groupBy("month").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("revenue").cast(REVENUE_TYPE).alias("revenue"),
@@ -263,6 +260,7 @@ def monthly_revenue(t: SalesTables) -> DataFrame:
 MONTHLY_REVENUE_SQL = """
 SELECT CAST(date_trunc('month', h.order_date) AS DATE) AS month, CAST(COUNT(DISTINCT h.order_id) AS BIGINT) AS orders,
        CAST(SUM(l.unit_price * l.quantity * (1 - l.discount)) AS DECIMAL(38,4)) AS revenue
-FROM order_headers h JOIN order_lines l ON l.order_id = h.order_id
+FROM (SELECT DISTINCT order_id, date_trunc('month', order_date) AS order_date FROM order_headers) h
+JOIN order_lines l ON l.order_id = h.order_id
 GROUP BY 1
 """

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import rounded_mean
 from ledgerlens.model import SalesTables
-from ledgerlens.session import bounded_broadcast
+from ledgerlens.session import bounded_broadcast, ensure_checkpoint_dir
 
 # Countries (as typed) up to this many are broadcast as a hotspot list.
 HOTSPOT_BROADCAST_ROWS = 100_000
@@ -32,22 +32,27 @@ def shipped_orders(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("shipped_date").isNotNull())
 
 
-def shipping_delays(orders: DataFrame) -> DataFrame:
-    """Per destination: shipped orders, mean days to ship (2 places) and late shipments."""
-    agg = shipped_orders(orders).groupBy("ship_country").agg(
+def delays_by(orders: DataFrame, column: str) -> DataFrame:
+    """Per value of ``column``: shipped orders, mean days to ship (2 places) and late shipments."""
+    agg = shipped_orders(orders).groupBy(column).agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum(days_to_ship()).alias("_days"),
         F.count(days_to_ship()).alias("_dated"),
         F.count_if(is_late()).alias("late_shipments"),
     )
     return agg.select(
-        "ship_country",
+        column,
         "total_orders",
         rounded_mean(F.col("_days"), F.col("_dated")).alias("avg_days_to_ship"),
         "late_shipments",
     )
 
 
+def shipping_delays(orders: DataFrame) -> DataFrame:
+    """Shipping delays per destination."""
+    return delays_by(orders, "ship_country")
+
+
 def slowest_countries(delays: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` destinations with the highest rounded mean days to ship."""
     return delays.orderBy(
@@ -85,7 +90,9 @@ def late_hotspots(rates: DataFrame, threshold: float = 15.0) -> DataFrame:
 
 def hotspot_late_orders(orders: DataFrame, threshold: float = 15.0) -> DataFrame:
     """Late shipped header rows bound for hotspot countries, with days late."""
-    hot = late_hotspots(late_rates(orders), threshold).select(F.col("ship_country").alias("_hot"))
+    # The short list is stored, so the size check and the join don't each compute the rates.
+    ensure_checkpoint_dir(orders.sparkSession)
+    hot = late_hotspots(late_rates(orders), threshold).select(F.col("ship_country").alias("_hot")).checkpoint()
     hot = bounded_broadcast(hot, HOTSPOT_BROADCAST_ROWS)
     late = shipped_orders(orders).where(is_late())
     joined = late.join(hot, late["ship_country"].eqNullSafe(hot["_hot"]))
@@ -190,17 +197,8 @@ GROUP BY g.segment
 
 def carrier_delays(orders: DataFrame) -> DataFrame:
     """Per carrier (``ship_via``): shipped orders, mean days to ship, late shipments and late rate."""
-    agg = shipped_orders(orders).groupBy("ship_via").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.sum(days_to_ship()).alias("_days"),
-        F.count(days_to_ship()).alias("_dated"),
-        F.count_if(is_late()).alias("late_shipments"),
-    )
-    return agg.select(
-        "ship_via",
-        "total_orders",
-        rounded_mean(F.col("_days"), F.col("_dated")).alias("avg_days_to_ship"),
-        "late_shipments",
+    return delays_by(orders, "ship_via").select(
+        "*",
         (F.lit(100.0) * F.col("late_shipments").cast("double") / F.col("total_orders")).alias("late_rate"),
     )
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import bounded_broadcast
+
 # Options that make Spark's CSV writer and reader keep every value as is:
 # doubled quotes inside quoted fields, no trimming, NULL as an empty field.
 _CSV_OPTIONS = {
@@ -59,23 +61,29 @@ def write_lines(df: DataFrame, path: str, order_by: list[str], line_col: str = "
     df.orderBy(*order_by).select(F.col(line_col).alias("value")).write.mode("overwrite").text(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text written by ``write_lines`` as ``position, line`` (1-based, in order)."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("part"),
-        F.split(F.regexp_replace("value", "\n\\z", ""), "\n", -1).alias("lines"),
-        (F.col("value") == "").alias("empty"),
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files as ``file_name, line_no, position, line``.
+
+    ``line_no`` counts within the file and ``position`` over all files in name
+    order, both from 1. Files may be split between tasks: lines are counted per
+    split, and only these counts are put in order.
+    """
+    rows = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"),
     )
-    files = files.where(~F.col("empty")).withColumn("n", F.size("lines"))
-    # One row per part file: the file count is bounded by the writer's partitions.
-    offsets = files.withColumn(
-        "offset",
-        F.coalesce(
-            F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
+    splits = rows.groupBy("file_name", "start").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    earlier = lambda *keys: Window.partitionBy(*keys).orderBy("file_name", "start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file_name", "start", "first", F.coalesce(F.sum("n").over(earlier("file_name")), F.lit(0)).alias("in_file"),
+        F.coalesce(F.sum("n").over(earlier()), F.lit(0)).alias("in_all"),
     )
-    exploded = offsets.select("offset", F.posexplode("lines").alias("pos", "line"))
-    return exploded.select(
-        (F.col("offset") + F.col("pos") + 1).cast("bigint").alias("position"), "line"
+    index = F.col("id") - F.col("first") + 1
+    return rows.join(bounded_broadcast(offsets), ["file_name", "start"]).select(
+        "file_name", (F.col("in_file") + index).alias("line_no"), (F.col("in_all") + index).alias("position"), "line"
     )
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text written by ``write_lines`` as ``position, line`` (1-based, in order)."""
+    return numbered_lines(spark, path).select("position", "line")

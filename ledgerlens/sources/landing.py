@@ -28,7 +28,9 @@ from pyspark.sql.types import (
     StringType,
 )
 
-from ledgerlens.functions.csvtext import exact_value, field_count, null_tokens, split_fields
+from ledgerlens.functions.csvtext import exact_value, field_text, null_tokens, raw_fields
+from ledgerlens.session import bounded_broadcast
+from ledgerlens.sources.export import numbered_lines
 
 
 @dataclass(frozen=True)
@@ -116,18 +118,22 @@ def files_of_kind(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with ``field_count``, its file's ``expected_count`` and ``status``.
+    """Every data line with its ``fields``, ``field_count``, its file's header and ``status``.
 
     ``status`` is ``kept``, ``skipped`` (more fields than the header) or
-    ``blank``. Lines of files without a header line are dropped.
+    ``blank`` (nothing but white space). Lines of files without a header line are
+    dropped. There is one header per file, broadcast after a size check, so the
+    lines themselves are not shuffled.
     """
     headers = lines.where(F.col("line_no") == 1).select(
-        "file_name", field_count(F.col("line")).alias("expected_count")
+        "file_name", F.transform(raw_fields(F.col("line")), field_text).alias("header")
+    )
+    body = lines.where(F.col("line_no") > 1).withColumn("fields", raw_fields(F.col("line")))
+    joined = body.join(bounded_broadcast(headers), "file_name").withColumns(
+        {"field_count": F.size("fields"), "expected_count": F.size("header")}
     )
-    body = lines.where(F.col("line_no") > 1).withColumn("field_count", field_count(F.col("line")))
-    joined = body.join(headers, "file_name")
     status = (
-        F.when(F.col("line") == "", F.lit("blank"))
+        F.when(F.trim("line") == "", F.lit("blank"))
         .when(F.col("field_count") > F.col("expected_count"), F.lit("skipped"))
         .otherwise(F.lit("kept"))
     )
@@ -144,16 +150,18 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_kept(classified: DataFrame, layout: CsvLayout, keep_source: bool = True) -> DataFrame:
-    """Typed rows of the kept lines of ``classified`` (see ``classify_lines``)."""
-    names = layout.header_names
+    """Typed rows of the kept lines of ``classified`` (see ``classify_lines``).
+
+    Columns are found by their name in the file's header, whatever their order;
+    one that a file lacks is NULL.
+    """
     kept = classified.where(F.col("status") == "kept")
-    parsed = kept.select("file_name", "line_no", split_fields(F.col("line"), names).alias("_f"))
-    typed = [
-        exact_value(null_tokens(F.col("_f").getField(h)), dtype).alias(col)
-        for h, col, dtype in layout.columns
-    ]
+    named = kept.select("file_name", "line_no", *[
+        field_text(F.get("fields", F.array_position("header", h).cast("int") - 1)).alias(f"_{col}") for h, col, _ in layout.columns
+    ])
+    typed = [exact_value(null_tokens(F.col(f"_{col}")), dtype).alias(col) for _, col, dtype in layout.columns]
     source = [F.col("file_name"), F.col("line_no")] if keep_source else []
-    return parsed.select(*source, *typed)
+    return named.select(*source, *typed)
 
 
 def parse_delivered(lines: DataFrame, layout: CsvLayout, keep_source: bool = True) -> DataFrame:
@@ -164,19 +172,9 @@ def parse_delivered(lines: DataFrame, layout: CsvLayout, keep_source: bool = Tru
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of CSV files as ``file_name, line_no, line``.
 
-    Each file is read whole by one task (``wholetext``) so line numbers are
-    exact; delivered files are bounded in size, and many files spread over
-    many tasks.
+    Large files are read in splits by several tasks.
     """
-    whole = spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
-        F.col("value"),
-    )
-    lines = whole.select(
-        "file_name",
-        F.posexplode(F.split(F.regexp_replace("value", "\r?\n\\z", ""), "\r?\n", -1)).alias("pos", "line"),
-    )
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    return numbered_lines(spark, path).select("file_name", "line_no", "line")
 
 
 def infer_layout(lines: DataFrame, kind: str = "inferred", file_prefix: str = "") -> CsvLayout:
