@@ -16,15 +16,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     of rounds grows with the logarithm of the longest path. No step gathers the
     links of a node, so a node may have any number of them.
     """
-    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    seen = None
     while True:
+        links = stored(links, "links")
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen or not state[0]:
+            # Every node now hangs directly on the root of its component.
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(links.select("b", "b").distinct())
+        seen = state
         both = links.union(links.select("b", "a"))
         smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
         larger = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        large = stored(larger.where("a <> b").distinct(), "links")
-        least = large.groupBy("a").agg(F.min("b").alias("root"))
-        smaller = large.join(least, "a").select(F.when(F.col("b") == F.col("root"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("root").alias("b"))
-        small = stored(smaller.where("a <> b").distinct(), "links")
-        if small.exceptAll(links).isEmpty() and links.exceptAll(small).isEmpty():
-            return small.select(F.col("a").alias("node"), F.col("b").alias("root")).union(small.select("b", "b").distinct())
-        links = small
+        larger = larger.where("a <> b").distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("root"))
+        smaller = larger.join(least, "a").select(
+            F.when(F.col("b") == F.col("root"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("root").alias("b")
+        )
+        links = smaller.where("a <> b").distinct()

@@ -31,13 +31,15 @@ from ledgerlens.llm.text import text_batches
 
 THRESHOLD_PERCENT = 75
 # Shingles are counted in this many cells; the counts only order shingles, so sharing a cell does no harm.
-COUNT_CELLS = 1 << 16
+COUNT_CELLS = 1 << 20
+# The counts of a task travel in pieces, so that they can be added up in parallel.
+COUNT_PIECES = 64
 # Shingles that a group, or a block of documents that meet it, holds at most before it is split.
 GROUP_SHINGLES = 400_000
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(48)).astype(np.int64)
+    return (shingles >> np.uint64(44)).astype(np.int64)
 
 
 def _text_key(text: Column) -> Column:
@@ -45,41 +47,45 @@ def _text_key(text: Column) -> Column:
 
 
 def _measured(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key, node and n_shingles per document; one more row per task has its shingle counts."""
+    """doc_id, text_key, node and n_shingles per document; further rows have each task's shingle counts in pieces."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    columns = ["doc_id", "text_key", "node", "n_shingles", "piece", "counts"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNT_CELLS, dtype=np.int64)
-        ids = None
+        id_kind = None
         for batch in batches:
             nodes, sizes = [], []
-            ids = batch.column(0)
+            id_kind = batch.column(0).type
             for texts in text_batches(batch.column(2).to_pylist()):
                 sets = shingle_sets(texts)
                 nodes += [set_key(s) for s in sets]
                 sizes += map(len, sets)
                 counts += np.bincount(_cells(np.concatenate(sets)), minlength=COUNT_CELLS)
-            none = pa.nulls(len(nodes), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [ids, batch.column(1), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), none],
-                ["doc_id", "text_key", "node", "n_shingles", "counts"],
-            )
-        if ids is not None:
-            empty = [pa.nulls(1, ids.type)] + [pa.nulls(1, pa.int64())] * 3
-            yield pa.RecordBatch.from_arrays([*empty, pa.array([counts], pa.list_(pa.int64()))], ["doc_id", "text_key", "node", "n_shingles", "counts"])
+            arrays = [*batch.columns[:2], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64())]
+            yield pa.RecordBatch.from_arrays([*arrays, pa.nulls(len(nodes), pa.int32()), pa.nulls(len(nodes), pa.binary())], columns)
+        if id_kind is not None:
+            pieces = [p.tobytes() for p in np.split(counts, COUNT_PIECES)]
+            empty = [pa.nulls(COUNT_PIECES, kind) for kind in (id_kind, pa.int64(), pa.int64(), pa.int64())]
+            yield pa.RecordBatch.from_arrays([*empty, pa.array(range(COUNT_PIECES), pa.int32()), pa.array(pieces, pa.binary())], columns)
 
     return docs.select("doc_id", _text_key(F.col("text")).alias("text_key"), "text").mapInArrow(
-        measure, f"doc_id {id_type}, text_key long, node long, n_shingles long, counts array<long>"
+        measure, f"doc_id {id_type}, text_key long, node long, n_shingles long, piece int, counts binary"
     )
 
 
 def _shingle_counts(measured: DataFrame) -> np.ndarray:
-    """Counts over the whole corpus; at most COUNT_CELLS rows come to the driver."""
-    cells = measured.where("counts is not null").select(F.posexplode("counts").alias("cell", "n"))
-    counts = np.zeros(COUNT_CELLS, dtype=np.int64)
-    for cell, n in cells.groupBy("cell").agg(F.sum("n").alias("n")).collect():
-        counts[cell] = n
-    return counts
+    """Counts over the whole corpus; COUNT_CELLS numbers come to the driver, whatever its size."""
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c, dtype=np.int64) for c in table.column("counts").to_pylist())
+        return pa.table({"piece": table.column("piece")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    counts = np.zeros((COUNT_PIECES, COUNT_CELLS // COUNT_PIECES), dtype=np.int64)
+    pieces = measured.where("piece is not null").select("piece", "counts")
+    for piece, total in pieces.groupBy("piece").applyInArrow(add, "piece int, counts binary").collect():
+        counts[piece] = np.frombuffer(total, dtype=np.int64)
+    return counts.ravel()
 
 
 def _prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
@@ -93,7 +99,8 @@ def _prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 for s in shingle_sets(texts):
                     if len(s):
                         length = len(s) - -(-len(s) * THRESHOLD_PERCENT // 100) + 1
-                        tokens.append(s[np.lexsort((s, shared.value[_cells(s)]))[:length]])
+                        # The sets are sorted, so a stable sort by count leaves equal counts in the order of shingles.
+                        tokens.append(s[np.argsort(shared.value[_cells(s)], kind="stable")[:length]])
                         nodes.append(np.full(length, set_key(s)))
                 if tokens:
                     yield pa.RecordBatch.from_arrays(
@@ -103,23 +110,23 @@ def _prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     return docs.select("text").mapInArrow(first_shingles, "token long, node long")
 
 
-def _sets(texts: DataFrame, counts: np.ndarray) -> DataFrame:
-    """node, the shingle that places it in a group, and its shingles, for one text of each node."""
+def _placed(texts: DataFrame, counts: np.ndarray) -> DataFrame:
+    """node, the shingle that places it in a group, its number of shingles and its text."""
     shared = texts.sparkSession.sparkContext.broadcast(counts)
 
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_batches(batch.column(0).to_pylist()):
                 sets = shingle_sets(part)
                 # Copies of one text have their most frequent shingle in common even when much of them was changed.
-                commonest = [int(s[np.lexsort((s, -shared.value[_cells(s)]))[0]].astype(np.int64)) for s in sets]
+                commonest = [int(s[shared.value[_cells(s)].argmax()].astype(np.int64)) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([set_key(s) for s in sets], pa.int64()), pa.array(commonest, pa.int64()),
-                     pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                    ["node", "place", "size", "shingles"],
+                     pa.array([len(s) for s in sets], pa.int64()), pa.array(part, pa.string())],
+                    ["node", "place", "size", "text"],
                 )
 
-    return texts.select("text").mapInArrow(whole_sets, "node long, place long, size long, shingles binary")
+    return texts.select("text").mapInArrow(place, "node long, place long, size long, text string")
 
 
 def _in_blocks(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -169,7 +176,7 @@ def _open_groups(meetings: DataFrame) -> DataFrame:
     def opened(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_numpy()
         asks = table.column("asks").to_numpy(zero_copy_only=False)
-        sets = [np.frombuffer(s, dtype=np.uint64) for s in table.column("shingles").to_pylist()]
+        sets = [s for texts in text_batches(table.column("text").to_pylist()) for s in shingle_sets(texts)]
         inside, outside = np.flatnonzero(~asks), np.flatnonzero(asks)
         if not len(inside) or not len(outside):
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
@@ -185,7 +192,7 @@ def similar_components(docs: DataFrame) -> DataFrame:
     """doc_id, text_key, node, n_shingles and root (the same for all documents that links connect) per document."""
     measured = stored(_measured(docs), "shingle-sizes")
     counts = _shingle_counts(measured)
-    documents = measured.where("counts is null").drop("counts")
+    documents = measured.where("piece is null").drop("piece", "counts")
 
     # Only shingles that two different sets have in their prefixes matter from here on.
     same_token = W.partitionBy("token")
@@ -196,26 +203,25 @@ def similar_components(docs: DataFrame) -> DataFrame:
     )
     wanted = meeting.select("node").distinct().join(documents, "node").groupBy("node").agg(F.min("text_key").alias("text_key"))
     texts = docs.select("text", _text_key(F.col("text")).alias("text_key")).join(wanted, "text_key", "left_semi")
-    members = stored(
-        _in_blocks(_sets(texts, counts).dropDuplicates(["node"]), ["place"], "part").drop("parts"), "shingle-groups"
-    )
+    texts = stored(_placed(texts.dropDuplicates(["text_key"]), counts), "meeting-texts")
+    members = stored(_in_blocks(texts.select("node", "place", "size"), ["place"], "part").drop("parts"), "shingle-groups")
 
     # A document asks the groups with which it shares a prefix shingle. Of two groups, the later asks the earlier.
-    placed = meeting.join(members.select("node", "place", "part"), "node")
+    placed = meeting.join(members, "node")
     groups = placed.select("token", "place", "part").distinct()
+    several = members.groupBy("place", "part").agg((F.count("*") > 1).alias("several"))
     own = F.struct(F.col("asker.place"), F.col("asker.part"))
     other = F.struct(F.col("held.place"), F.col("held.part"))
     asking = (
-        placed.alias("asker").join(groups.alias("held"), F.col("asker.token") == F.col("held.token"))
-        .where(own >= other).select(F.col("asker.node").alias("node"), F.col("held.place").alias("place"), F.col("held.part").alias("part"))
-        .distinct()
-    )
-    asking = stored(_in_blocks(asking.join(members.select("node", "size"), "node"), ["place", "part"], "block"), "shingle-meetings")
-    blocks = asking.select("place", "part", "block").distinct()
-    meetings = (
-        members.join(blocks, ["place", "part"]).select("place", "part", "block", "node", "shingles", F.lit(False).alias("asks"))
-        .union(asking.join(members.select("node", "shingles"), "node").select("place", "part", "block", "node", "shingles", F.lit(True)))
+        placed.alias("asker").join(groups.join(several, ["place", "part"]).alias("held"), F.col("asker.token") == F.col("held.token"))
+        .where((own > other) | (own == other) & F.col("several"))
+        .select("asker.node", "asker.size", "held.place", "held.part").distinct()
     )
+    asking = stored(_in_blocks(asking, ["place", "part"], "block").select("place", "part", "block", "node"), "shingle-meetings")
+    roles = members.join(asking.select("place", "part", "block").distinct(), ["place", "part"]).select(
+        "place", "part", "block", "node", F.lit(False).alias("asks")
+    ).union(asking.withColumn("asks", F.lit(True)))
+    meetings = roles.join(texts.select("node", "text"), "node")
     roots = connected_components(_open_groups(meetings))
     return documents.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 

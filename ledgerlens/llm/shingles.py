@@ -53,7 +53,8 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     sets = []
     for start, end in zip(first[:-1], first[1:], strict=True):
         if end - start >= SHINGLE_WORDS:
-            sets.append(np.unique(combined[start : end - SHINGLE_WORDS + 1]))
+            ordered = np.sort(combined[start : end - SHINGLE_WORDS + 1])
+            sets.append(ordered[np.append(True, ordered[1:] != ordered[:-1])])
         else:
             whole = np.zeros(min(1, end - start), dtype=np.uint64)
             for word in words[start:end]:

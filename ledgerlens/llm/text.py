@@ -34,7 +34,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def text_batches(texts: Iterable[str | None], chars: int = 2_000_000) -> Iterator[list[str | None]]:
+def text_batches(texts: Iterable[str | None], chars: int = 500_000) -> Iterator[list[str | None]]:
     """Consecutive texts in lists of about ``chars`` characters, to bound the memory of a task."""
     batch: list[str | None] = []
     held = 0

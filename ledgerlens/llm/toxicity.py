@@ -272,7 +272,7 @@ def with_score(docs: DataFrame, network: Network, column: str) -> DataFrame:
     @F.pandas_udf("double")
     def scored(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield pd.Series(np.concatenate([shared.value.score(part) for part in text_batches(batch)] or [np.zeros(0)]))
+            yield pd.Series(np.concatenate([shared.value.score(part) for part in text_batches(batch, 2_000_000)] or [np.zeros(0)]))
 
     return docs.withColumn(column, scored("text"))
 
