@@ -8,12 +8,14 @@ to a fresh folder below the session's shared folder
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import round_cents
 from ledgerlens.model import SalesTables, read_table
-from ledgerlens.operators import approx, profiling, quality, revenue, rfm, risk, shipping
+from ledgerlens.operators import approx, facts, profiling, quality, revenue, rfm, risk, shipping
 from ledgerlens.plans import pipeline, reports
 from ledgerlens.session import ensure_checkpoint_dir, new_work_path
 from ledgerlens.sources import export, landing, merge
@@ -132,6 +134,28 @@ def customer_top_products_all(spark: SparkSession, tables_dir: str) -> DataFrame
     return revenue.top_products_per_company(_tables(spark, tables_dir))
 
 
+def sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean base table of sales lines and return it."""
+    path = new_work_path(spark, "sales-fact")
+    facts.sales_fact(_tables(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def stockout_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each product's stock lasts, and the revenue at risk."""
+    return facts.stockout_risk(_tables(spark, tables_dir))
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies still ordering, and their spend, per quarter since their first order."""
+    return facts.cohort_retention(_tables(spark, tables_dir))
+
+
+def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies whose segment changed over the year 2025."""
+    return facts.segment_migration(_tables(spark, tables_dir), date(2024, 12, 31), date(2025, 12, 31))
+
+
 # --- Shipping ------------------------------------------------------------
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from ledgerlens import jobs
 from ledgerlens.model import ACCOUNTS_SCHEMA, LANDING_SCHEMA, ORDER_LINES_SCHEMA, ORDERS_SCHEMA, PRODUCTS_SCHEMA
-from ledgerlens.operators import profiling, quality, revenue, rfm, risk, shipping
+from ledgerlens.operators import facts, profiling, quality, revenue, rfm, risk, shipping
 from ledgerlens.plans import pipeline, reports
 from ledgerlens.sources import landing, merge
 from ledgerlens.streaming import ingest
@@ -26,6 +26,9 @@ CASES = [
     (jobs.accounts_merge, landing.ACCOUNTS_MERGE_SQL),
     (jobs.carrier_delays, shipping.CARRIER_DELAYS_SQL),
     (jobs.monthly_revenue, revenue.MONTHLY_REVENUE_SQL),
+    (jobs.sales_fact, facts.SALES_FACT_SQL),
+    (jobs.stockout_risk, facts.STOCKOUT_RISK_SQL),
+    (jobs.cohort_retention, facts.COHORT_RETENTION_SQL),
     (jobs.load_tables, landing.LOAD_TABLES_SQL),
     (jobs.text_export, landing.TEXT_EXPORT_SQL),
     (jobs.orders_upsert, merge.ORDERS_UPSERT_SQL),
