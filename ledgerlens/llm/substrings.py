@@ -18,13 +18,14 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.shingles import mix
+from ledgerlens.llm.shingles import mix, powers
 from ledgerlens.llm.storage import stored
 from ledgerlens.llm.text import text_batches
 
@@ -41,33 +42,45 @@ _BASE = 0x100000001B3
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    powers = np.full(n, base, dtype=np.uint64)
-    powers[:1] = 1
-    return np.multiply.accumulate(powers)
+class Anchors(NamedTuple):
+    """Anchors of some texts: which text, where in it, the piece's hash, and the first and last string start served."""
 
+    owner: np.ndarray
+    position: np.ndarray
+    piece: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors of a text: position, hash of the piece, and the first and last string start that it serves."""
-    strings = len(data) - LENGTH + 1
-    if strings <= 0:
+
+def anchors(texts: list[bytes]) -> Anchors:
+    """The anchors of the strings of each text, found for all texts at once."""
+    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+    lengths = np.array([len(t) for t in texts], dtype=np.int64)
+    ends = np.cumsum(lengths)
+    if len(data) < LENGTH:
         none = np.zeros(0, dtype=np.int64)
-        return none, none.astype(np.uint64), none, none
+        return Anchors(none, none, none.astype(np.uint64), none, none)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), out=sums[1:])
-    pieces = mix((sums[PIECE:] - sums[:-PIECE]) * _powers(_INVERSE, len(data))[: len(data) - PIECE + 1])
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)), out=sums[1:])
+    pieces = mix((sums[PIECE:] - sums[:-PIECE]) * powers(_INVERSE, len(data))[: len(data) - PIECE + 1])
     # The smallest hash in each stretch of REACH + 1 pieces; of equal ones the first.
-    width = REACH + 1
-    ranked = (pieces & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(pieces), dtype=np.uint64)
-    padded = np.full(-(-len(ranked) // width) * width, np.uint64(2**64 - 1))
-    padded[: len(ranked)] = ranked
+    width, strings = REACH + 1, len(data) - LENGTH + 1
+    padded = np.full(-(-len(pieces) // width) * width, np.uint64(2**64 - 1))
+    padded[: len(pieces)] = (pieces & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(pieces), dtype=np.uint64)
     blocks = padded.reshape(-1, width)
     ahead = np.minimum.accumulate(blocks, axis=1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     chosen = (np.minimum(behind[:strings], ahead[REACH : REACH + strings]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    first = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
-    position = chosen[first]
-    return position, pieces[position], first, np.r_[first[1:], strings] - 1
+    # Strings that run into the next text don't count.
+    start = np.flatnonzero(np.repeat(ends, lengths)[:strings] - np.arange(strings) >= LENGTH)
+    chosen = chosen[start]
+    change = np.ones(len(start), dtype=bool)
+    change[1:] = (chosen[1:] != chosen[:-1]) | (start[1:] != start[:-1] + 1)
+    first = np.flatnonzero(change)
+    last = np.append(first[1:], len(start)) - 1
+    owner = np.searchsorted(ends, chosen[first], side="right")
+    begin = (ends - lengths)[owner]
+    return Anchors(owner, chosen[first] - begin, pieces[chosen[first]], start[first] - begin, start[last[: len(first)]] - begin)
 
 
 def shared_length(a: bytes, b: bytes, known: int) -> int:
@@ -159,7 +172,7 @@ def repeated_starts(
     for i, b in enumerate(before):
         ahead[i, : len(b)] = np.frombuffer(b, dtype=np.uint8)
     hashes = np.zeros((n, REACH + 1), dtype=np.uint64)
-    np.cumsum((ahead.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, REACH), axis=1, out=hashes[:, 1:])
+    np.cumsum((ahead.astype(np.uint64) + np.uint64(1)) * powers(_BASE, REACH), axis=1, out=hashes[:, 1:])
     repeated = np.zeros((n, REACH + 1), dtype=bool)
     for offset in range(REACH + 1):
         serving = np.flatnonzero((fewest <= offset) & (offset <= most))
@@ -178,15 +191,14 @@ def _pieces(docs: DataFrame) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = iter(batch.column(0).to_numpy())
+            keys, at = batch.column(0).to_numpy(), 0
             for texts in text_batches(batch.column(1).to_pylist()):
-                found = []
-                for text in texts:
-                    key = next(keys)
-                    position, piece, _, _ = anchors(np.frombuffer((text or "").encode("utf-8"), dtype=np.uint8))
-                    place = mix(np.full(len(position), key).astype(np.uint64) + mix(position.astype(np.uint64)))
-                    found.append((piece.astype(np.int64), np.full(len(position), key), place.astype(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["piece", "text_key", "place"])
+                found = anchors([(text or "").encode("utf-8") for text in texts])
+                key = keys[at : at + len(texts)][found.owner]
+                place = mix(key.astype(np.uint64) + mix(found.position.astype(np.uint64)))
+                columns = [found.piece.astype(np.int64), key, place.astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["piece", "text_key", "place"])
+                at += len(texts)
 
     return docs.select(_text_key(F.col("text")), "text").mapInArrow(find, "piece long, text_key long, place long")
 
@@ -207,19 +219,23 @@ def _runs(texts: DataFrame, tasks: int) -> DataFrame:
         suffixes: dict[int, list[tuple]] = {}
         held = 0
         for batch in batches:
-            for row in range(batch.num_rows):
-                key, copies, text, pieces = (column[row].as_py() for column in batch.columns)
-                raw = text.encode("utf-8")
-                wanted = np.sort(np.array(pieces, dtype=np.int64).astype(np.uint64))
-                position, piece, first, last = anchors(np.frombuffer(raw, dtype=np.uint8))
-                at = np.minimum(np.searchsorted(wanted, piece), len(wanted) - 1)
-                for i in np.flatnonzero(wanted[at] == piece):
-                    p, start = int(position[i]), int(first[i])
-                    task = (int(piece[i]) >> 32) * tasks >> 32
-                    suffixes.setdefault(task, []).append(
-                        (raw[p : p + LENGTH], raw[start:p][::-1], p - int(last[i]), p - start, copies, key, p)
+            at = 0
+            for texts in text_batches(batch.column(2).to_pylist()):
+                raw = [text.encode("utf-8") for text in texts]
+                keys, copies = (batch.column(i).slice(at, len(texts)).to_pylist() for i in (0, 1))
+                wanted = np.unique(batch.column(3).slice(at, len(texts)).flatten().to_numpy().astype(np.uint64))
+                at += len(texts)
+                found = anchors(raw)
+                place = np.minimum(np.searchsorted(wanted, found.piece), len(wanted) - 1)
+                # Anchors have small hashes, so these are mixed again to spread over the tasks.
+                task = ((mix(found.piece) >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)).astype(np.int64)
+                for i in np.flatnonzero(wanted[place] == found.piece):
+                    text, p = found.owner[i], int(found.position[i])
+                    start, last = int(found.first[i]), int(found.last[i])
+                    suffixes.setdefault(int(task[i]), []).append(
+                        (raw[text][p : p + LENGTH], raw[text][start:p][::-1], p - last, p - start, copies[text], keys[text], p)
                     )
-                held += len(wanted)
+                    held += 1
                 if held >= SUFFIXES_PER_RUN:
                     yield from front_coded(suffixes)
                     suffixes, held = {}, 0
