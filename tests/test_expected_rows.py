@@ -6,7 +6,7 @@ import os
 import tempfile
 from decimal import Decimal as D
 
-from ledgerlens.operators import profiling, quality, revenue, risk, shipping
+from ledgerlens.operators import facts, profiling, quality, revenue, risk, shipping
 from ledgerlens.sources import landing
 from tests.builders import T0, account, day, line, order, product, tables
 
@@ -122,3 +122,15 @@ def test_csv_columns_are_found_by_name_and_files_read_in_splits(spark):
     assert len(got) == 3002
     assert {(r[1], r[3], r[2]) for r in got if r[0].endswith("000.csv")} == {(i + 2, i, i + 1000) for i in range(3000)}
     assert [r[2:] for r in got if r[0].endswith("001.csv")] == [(7, 8, D("1.25"), None, None), (9, None, D("3.00"), None, None)]
+
+
+def test_segment_changes_between_two_dates(spark):
+    names = "abcde"
+    # By day 10 company e leads; later orders put a in front and leave e behind.
+    orders = [order(i, n, day(i)) for i, n in enumerate(names)] + [order(10 + i, "e", day(9)) for i in range(3)] + [order(20 + i, "a", day(40 + i)) for i in range(9)]
+    lines = [line(i, 1, f"{i + 1}.00") for i in range(5)] + [line(10 + i, 1, "9.00") for i in range(3)] + [line(20 + i, 1, "90.00") for i in range(9)]
+    t = tables(spark, [account(n, n) for n in names], [product(1, "P")], orders, lines)
+    there = {r.company_name: (r.from_segment, r.to_segment) for r in facts.segment_migration(t, day(10), day(60)).collect()}
+    back = {r.company_name: (r.to_segment, r.from_segment) for r in facts.segment_migration(t, day(60), day(10)).collect()}
+    assert there == back and there["a"] == ("Hibernating", "Champions")
+    assert facts.segment_migration(t, day(10), day(10)).count() == 0
