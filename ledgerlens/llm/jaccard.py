@@ -206,15 +206,20 @@ def similar_components(docs: DataFrame) -> DataFrame:
     texts = stored(_placed(texts.dropDuplicates(["text_key"]), counts), "meeting-texts")
     members = stored(_in_blocks(texts.select("node", "place", "size"), ["place"], "part").drop("parts"), "shingle-groups")
 
-    # A document asks the groups with which it shares a prefix shingle. Of two groups, the later asks the earlier.
+    # A document asks the groups with which it shares a prefix shingle, if a member that holds it is of a similar size:
+    # the smaller of two similar sets has at least 75% of the other's shingles. Of two groups, the later asks the earlier.
     placed = meeting.join(members, "node")
-    groups = placed.select("token", "place", "part").distinct()
-    several = members.groupBy("place", "part").agg((F.count("*") > 1).alias("several"))
+    groups = placed.groupBy("token", "place", "part").agg(
+        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.count("*").alias("holders")
+    )
     own = F.struct(F.col("asker.place"), F.col("asker.part"))
     other = F.struct(F.col("held.place"), F.col("held.part"))
+    similar_size = (F.col("held.largest") * 100 >= F.col("asker.size") * THRESHOLD_PERCENT) & (
+        F.col("held.smallest") * THRESHOLD_PERCENT <= F.col("asker.size") * 100
+    )
     asking = (
-        placed.alias("asker").join(groups.join(several, ["place", "part"]).alias("held"), F.col("asker.token") == F.col("held.token"))
-        .where((own > other) | (own == other) & F.col("several"))
+        placed.alias("asker").join(groups.alias("held"), F.col("asker.token") == F.col("held.token"))
+        .where(similar_size & ((own > other) | (own == other) & (F.col("held.holders") > 1)))
         .select("asker.node", "asker.size", "held.place", "held.part").distinct()
     )
     asking = stored(_in_blocks(asking, ["place", "part"], "block").select("place", "part", "block", "node"), "shingle-meetings")
