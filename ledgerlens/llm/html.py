@@ -86,15 +86,25 @@ class _Open(NamedTuple):
     silent: bool
     furniture: bool
     main: bool
+    article: bool
+    hint: int
 
 
 class BlockParser(HTMLParser):
-    """Cuts a page into blocks; tolerates tags that are never closed."""
+    """Cuts a page into blocks; tolerates tags that are never closed.
+
+    A class like ``has-sidebar`` or ``comments-open`` has a furniture word as one
+    of its parts. That is only a hint: it doesn't count for the page's article
+    nor for the elements around it, which are known once the article opens.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open = [_Open("", False, False, False)]
+        self._open = [_Open("", False, False, False, False, 0)]
+        # For each hint the one around it, and whether it holds; 0 stands for none.
+        self._around, self._holds = [0], [False]
+        self._hints: list[int] = []
         self._text: list[str] = []
         self._link_chars = self._links = self._in_link = 0
         self._heading = False
@@ -104,6 +114,7 @@ class BlockParser(HTMLParser):
         if text:
             top = self._open[-1]
             self.blocks.append(Block(text, self._link_chars, self._links, self._heading, top.main, top.furniture))
+            self._hints.append(top.hint)
         self._text, self._link_chars, self._links = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -127,17 +138,28 @@ class BlockParser(HTMLParser):
         top = self._open[-1]
         named = " ".join(attrs.get(k) or "" for k in ("class", "id", "role"))
         whole = {w.lower() for w in named.split()}
-        parts = whole | {w.lower() for w in _NAME.findall(_CAMEL.sub(" ", named))}
+        parts = {w.lower() for w in _NAME.findall(_CAMEL.sub(" ", named))}
         main = tag in ("article", "main") or bool(whole & MAIN_NAMES)
         hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or bool(_HIDDEN_STYLE.search(attrs.get("style") or ""))
         # A page has one body, whatever its class says; a header inside the article holds its title.
-        furniture = tag not in ("html", "body") and (
-            tag in FURNITURE_TAGS
-            or tag == "header" and not top.main
-            or bool(parts & FURNITURE_NAMES) and not (top.main and tag in ("header", "hgroup", "h1", "h2", "h3"))
-            and not (main and tag == "main")
+        nameable = tag not in ("html", "body", "main") and not (top.main and tag in ("header", "hgroup", "h1", "h2", "h3"))
+        furniture = tag in FURNITURE_TAGS or tag == "header" and not top.main or nameable and bool(whole & FURNITURE_NAMES)
+        hint = top.hint
+        # An article inside an article is a comment on it or the like.
+        if main and not (tag == "article" and top.article):
+            if not (top.furniture or furniture):
+                around = hint
+                while self._holds[around]:
+                    self._holds[around] = False
+                    around = self._around[around]
+        elif nameable and parts & FURNITURE_NAMES:
+            self._around.append(hint)
+            self._holds.append(True)
+            hint = len(self._holds) - 1
+        return _Open(
+            tag, top.silent or hidden or tag in SILENT_TAGS, top.furniture or furniture, top.main or main,
+            top.article or tag == "article", hint,
         )
-        return _Open(tag, top.silent or hidden or tag in SILENT_TAGS, top.furniture or furniture, top.main or main)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -163,6 +185,10 @@ class BlockParser(HTMLParser):
         super().close()
         self._cut()
 
+    def hinted(self) -> list[Block]:
+        """The blocks, with those as furniture that stand in an element whose hint holds."""
+        return [b._replace(furniture=b.furniture or self._holds[h]) for b, h in zip(self.blocks, self._hints, strict=True)]
+
 
 def _first_label(block: Block, page_has_main: bool) -> str:
     """A block's label from its own features, or NEAR or UNSURE."""
@@ -213,12 +239,21 @@ def labels(blocks: list[Block]) -> list[bool]:
     return kept
 
 
+def _kept(blocks: list[Block]) -> str:
+    return "\n".join(b.text for b, good in zip(blocks, labels(blocks), strict=True) if good)
+
+
 def main_text(html: str | None) -> str:
-    """The main text of one page, one line per block; empty for null or a page without any."""
+    """The main text of one page, one line per block; empty for null or a page without any.
+
+    When parts of class names would leave nothing, as with a wrapper around a
+    page that has no article element, they don't count.
+    """
     parser = BlockParser()
     parser.feed(html or "")
     parser.close()
-    return "\n".join(b.text for b, good in zip(parser.blocks, labels(parser.blocks), strict=True) if good)
+    hinted = parser.hinted()
+    return _kept(hinted) or (_kept(parser.blocks) if hinted != parser.blocks else "")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -25,6 +25,19 @@ def test_page_without_article_uses_densities():
     assert html.main_text(page).split("\n") == ["The title", PROSE.strip(), "Yes.", PROSE.strip()]
 
 
+def test_furniture_words_in_class_names_around_the_article():
+    article = f"<h1>The title</h1><p>{PROSE}</p>"
+    expected = f"The title\n{PROSE.strip()}"
+    for name in ("post comments-open", "category-social", "tag-promo hentry"):
+        assert html.main_text(f'<body><article class="{name}">{article}</article></body>') == expected
+    for inner in (f"<article>{article}</article>", f"<main>{article}</main>", article):
+        page = f'<div class="has-sidebar"><nav>Home</nav><div class="noSidebar">{inner}</div><div class="sidebar">{PROSE}</div></div>'
+        assert html.main_text(page) == expected
+    comments = f'<div class="comments-area"><article class="comment-body"><p>{PROSE}</p></article></div>'
+    assert html.main_text(f'<article class="comments-open">{article}{comments}</article><div class="cookie-bar">{PROSE}</div>') == expected
+    assert html.main_text(f'<article>{article}</article><article class="comment">{PROSE}</article>') == expected
+
+
 def test_odd_pages():
     assert html.main_text(None) == html.main_text("") == html.main_text("<p>") == html.main_text("<script>x") == ""
     assert html.main_text("<article><p>never closed <b>bold") == "never closed bold"
