@@ -5,9 +5,14 @@ Each takes (spark, tables_dir) and returns a DataFrame over the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontamination, html, jaccard, linededup, mixing, passages, quality, substrings, topk, toxicity
+from ledgerlens.llm import (
+    bpe, clustering, decontamination, html, jaccard, linededup, mixing, passages, quality, resampling, substrings, topk, toxicity,
+)
 from ledgerlens.model import read_table
 
 
@@ -60,3 +65,28 @@ def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document when each repeated 200-byte string is cut out."""
     return substrings.remove_repeats(read_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every stored vector with 64 finite components, with the spread of its cluster."""
+    return clustering.with_inertia(*clustering.cluster_vectors(clustering.usable_vectors(read_table(spark, tables_dir, "embeddings"))))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight of every document towards the benchmark texts, and the rank of those drawn."""
+    return resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to.
+
+    The ranks come from ``byte_bpe_50k.tiktoken`` in ``tokenizer_dir``, by default
+    the folder that the environment variable TOKENIZER_DIR names.
+    """
+    ranks = bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = bpe.encode_documents(read_table(spark, tables_dir, "documents"), ranks)
+    return bpe.decode_documents(encoded, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
