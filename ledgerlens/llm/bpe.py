@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,11 @@ from ledgerlens.llm.text import text_batches
 
 # Contractions, words, numbers and punctuation with one space before them, and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Pieces remembered per task, and the longest one that is.
-KNOWN_PIECES, KNOWN_CHARS = 200_000, 64
+# A task forgets the pieces that it knows when they are more than this.
+KNOWN_PIECES = 200_000
+# New pieces are looked up this many at a time, and those of few bytes merged side by side.
+PIECES_AT_ONCE, SHORT_BYTES = 200_000, 64
+LONG_TEXT = 2_000_000
 # Above every rank.
 NO_PAIR = 1 << 40
 
@@ -82,35 +85,120 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class PieceIds(dict):
-    """The ids of each piece, worked out when first asked for."""
+class PairRanks:
+    """The token, if any, that two neighbouring tokens merge into, for arrays of ids."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        super().__init__()
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> list[int]:
-        data = piece.encode("utf-8", "replace")
-        whole = self.ranks.get(data)
-        ids = merge_piece(data, self.ranks) if whole is None else [whole]
-        if len(piece) <= KNOWN_CHARS:
-            if len(self) >= KNOWN_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
+        pairs = sorted(
+            (ranks[token[:i]] << 32 | ranks[token[i:]], merged)
+            for token, merged in ranks.items() for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks
+        )
+        self.keys, self.merged = np.array([*pairs, (1 << 62, NO_PAIR)], dtype=np.int64).T.copy()
+        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ids below 0 merge with nothing."""
+        key = left << 32 | right
+        at = np.searchsorted(self.keys, key)
+        return np.where((self.keys[at] == key) & (right >= 0), self.merged[at], NO_PAIR)
+
+
+def merge_pieces(pieces: list[bytes], pair_rank: PairRanks) -> list[list[int]]:
+    """What ``merge_piece`` gives for each of many short pieces, with one tree per piece and a merge in each at once."""
+    lengths = np.array([len(p) for p in pieces])
+    leaves = 1 << max(0, int(lengths.max()) - 1).bit_length()
+    width = leaves + 1
+    places = np.arange(width)
+    data = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), dtype=np.uint8).reshape(-1, width)
+    live = places < lengths[:, None]
+    ids = np.where(live, pair_rank.of_byte[data], -1)
+    tree = np.full((len(pieces), 2 * leaves), NO_PAIR)
+    tree[:, leaves:] = pair_rank(ids[:, :-1], ids[:, 1:])
+    for node in range(leaves - 1, 0, -1):
+        tree[:, node] = np.minimum(tree[:, 2 * node], tree[:, 2 * node + 1])
+    after = np.minimum(np.tile(places + 1, (len(pieces), 1)), leaves)
+    before = np.tile(places - 1, (len(pieces), 1))
+    # Flat views make the many small look-ups cheaper.
+    flat_tree, flat_ids, flat_after, flat_before, flat_live = (x.reshape(-1) for x in (tree, ids, after, before, live))
+    while len(rows := np.flatnonzero(tree[:, 1] != NO_PAIR)):
+        root, row = rows * 2 * leaves, rows * width
+        lowest = flat_tree[root + 1]
+        node = np.ones(len(rows), dtype=np.int64)
+        while node[0] < leaves:
+            node *= 2
+            node += flat_tree[root + node] != lowest
+        i = node - leaves
+        gone = flat_after[row + i]
+        end = flat_after[row + gone]
+        flat_after[row + i], flat_before[row + end], flat_ids[row + i], flat_live[row + gone] = end, i, lowest, False
+        previous = flat_before[row + i]
+        first = previous < 0
+        with_previous = pair_rank(flat_ids[row + previous * ~first], lowest)
+        changes = (
+            (gone, NO_PAIR), (i, pair_rank(lowest, flat_ids[row + end])),
+            (np.where(first, gone, previous), np.where(first, NO_PAIR, with_previous)),
+        )
+        for at, rank in changes:
+            flat_tree[root + leaves + at] = rank
+        for at, _ in changes:
+            node = leaves + at
+            for _ in range(leaves.bit_length() - 1):
+                node >>= 1
+                flat_tree[root + node] = np.minimum(flat_tree[root + 2 * node], flat_tree[root + 2 * node + 1])
+    found, ends = ids[live].tolist(), np.cumsum(live.sum(axis=1)).tolist()
+    return [found[start:end] for start, end in zip([0, *ends], ends, strict=False)]
 
 
 class Encoder:
     """Turns texts into token ids and back."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN) -> None:
-        self.pattern = regex.compile(pattern)
-        self.pieces = PieceIds(ranks)
+        self.ranks, self.pattern = ranks, regex.compile(pattern)
+        self.pair_rank = PairRanks(ranks)
+        self.known: dict[str, list[int]] = {}
         self.tokens = {i: token for token, i in ranks.items()}
 
-    def encode(self, text: str | None) -> np.ndarray:
-        found = (m.group() for m in self.pattern.finditer(text or ""))
-        return np.fromiter(chain.from_iterable(map(self.pieces.__getitem__, found)), dtype=np.int32)
+    def learn(self, pieces: set[str]) -> None:
+        """Work out the ids of pieces not met before."""
+        short: dict[int, dict[str, bytes]] = {}
+        for piece in pieces:
+            data = piece.encode("utf-8", "replace")
+            whole = self.ranks.get(data)
+            if whole is not None:
+                self.known[piece] = [whole]
+            elif len(data) > SHORT_BYTES:
+                self.known[piece] = merge_piece(data, self.ranks)
+            else:
+                short.setdefault((len(data) - 1).bit_length(), {})[piece] = data
+        for some in short.values():
+            self.known.update(zip(some, merge_pieces(list(some.values()), self.pair_rank), strict=True))
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Token ids of each text."""
+        ids: list[list[np.ndarray]] = [[np.zeros(0, dtype=np.int32)] for _ in texts]
+        waiting: list[tuple[int, list[str]]] = []
+
+        def settle() -> None:
+            if len(self.known) > KNOWN_PIECES:
+                self.known.clear()
+            self.learn({piece for _, some in waiting for piece in some} - self.known.keys())
+            for number, some in waiting:
+                ids[number].append(np.fromiter(chain.from_iterable(map(self.known.__getitem__, some)), dtype=np.int32))
+            waiting.clear()
+
+        held = 0
+        for number, text in enumerate(texts):
+            text = text or ""
+            # All pieces of a very long text at once would take too much memory.
+            found = iter(self.pattern.findall(text)) if len(text) < LONG_TEXT else (m.group() for m in self.pattern.finditer(text))
+            while some := list(islice(found, PIECES_AT_ONCE)):
+                waiting.append((number, some))
+                held += len(some)
+                if held >= PIECES_AT_ONCE:
+                    settle()
+                    held = 0
+        settle()
+        return [np.concatenate(parts) for parts in ids]
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
@@ -129,8 +217,8 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PA
         encoder = Encoder(shared.value, pattern)
         for batch in batches:
             at = 0
-            for part in text_batches(batch.column(1).to_pylist()):
-                found = [encoder.encode(text) for text in part]
+            for part in text_batches(batch.column(1).to_pylist(), 2_000_000):
+                found = encoder.encode(part)
                 ends = np.cumsum([0] + [len(ids) for ids in found]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(part)), ids], ["doc_id", "ids"])

@@ -38,10 +38,11 @@ def test_ids_and_round_trip(spark, ranks):
 
 
 def test_every_merge_takes_the_leftmost_lowest_pair():
-    ranks = {bytes([c]): i for i, c in enumerate(b"abc")} | {b"ab": 3, b"bc": 4, b"abc": 5, b"aa": 6, b"aaa": 7, b"aaab": 8}
+    ranks = {bytes([c]): c for c in range(256)} | {b"ab": 256, b"bc": 257, b"abc": 258, b"aa": 259, b"aaa": 260, b"aaab": 261}
     rng = random.Random(3)
-    for _ in range(500):
-        piece = bytes(rng.choices(b"abc", k=rng.randint(1, 40)))
+    pieces = [bytes(rng.choices(b"abc", k=rng.randint(1, 40))) for _ in range(500)]
+    side_by_side = bpe.merge_pieces(pieces, bpe.PairRanks(ranks))
+    for piece, found in zip(pieces, side_by_side, strict=True):
         parts = [piece[i : i + 1] for i in range(len(piece))]
         while True:
             pairs = [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]
@@ -49,7 +50,7 @@ def test_every_merge_takes_the_leftmost_lowest_pair():
                 break
             i = min(pairs)[1]
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        assert bpe.merge_piece(piece, ranks) == [ranks[p] for p in parts]
+        assert bpe.merge_piece(piece, ranks) == found == [ranks[p] for p in parts]
 
 
 def test_empty_table(spark, ranks):
