@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from ledgerlens.model import SalesTables, read_table
 from ledgerlens.operators import profiling
 from ledgerlens.plans.pipeline import run_reports
-from ledgerlens.sources.landing import read_csv_lines
+from ledgerlens.sources.records import read_csv_records
 from ledgerlens.sources.tables import load_tables
 
 PROFILED = ("accounts", "products", "order_headers", "order_lines")
@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> None:
             order_buckets=args.order_buckets,
         )
     elif args.command == "load":
-        result = load_tables(spark, read_csv_lines(spark, args.landing_dir), args.target_dir)
+        result = load_tables(spark, read_csv_records(spark, args.landing_dir), args.target_dir)
     else:
         tables = {n: read_table(spark, args.tables_dir, n) for n in PROFILED}
         result = profiling.column_null_counts(tables)

@@ -62,14 +62,14 @@ def write_lines(df: DataFrame, path: str, order_by: list[str], line_col: str = "
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files as ``file_name, line_no, position, line``.
+    """Lines of text files as ``file_name`` (the full path), ``line_no, position, line``.
 
     ``line_no`` counts within the file and ``position`` over all files in name
     order, both from 1. Files may be split between tasks: lines are counted per
     split, and only these counts are put in order.
     """
     rows = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("start"),
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"),
     )
     splits = rows.groupBy("file_name", "start").agg(F.min("id").alias("first"), F.count("*").alias("n"))

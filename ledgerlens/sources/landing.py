@@ -15,7 +15,7 @@ from __future__ import annotations
 import csv
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -30,7 +30,7 @@ from pyspark.sql.types import (
 
 from ledgerlens.functions.csvtext import exact_value, field_text, null_tokens, raw_fields
 from ledgerlens.session import bounded_broadcast
-from ledgerlens.sources.export import numbered_lines
+from ledgerlens.sources.records import read_csv_records
 
 
 @dataclass(frozen=True)
@@ -112,9 +112,14 @@ ORDER_DETAILS = CsvLayout(
 LAYOUTS = {layout.kind: layout for layout in (CUSTOMERS, PRODUCTS, ORDERS, ORDER_DETAILS)}
 
 
+def is_of_kind(layout: CsvLayout) -> Column:
+    """Whether a line's file is of one kind, by the prefix of its name without folders."""
+    return F.substring_index("file_name", "/", -1).startswith(layout.file_prefix)
+
+
 def files_of_kind(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """The delivered lines of one file kind, chosen by file-name prefix."""
-    return lines.where(F.col("file_name").startswith(layout.file_prefix))
+    """The delivered lines of one file kind."""
+    return lines.where(is_of_kind(layout))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -169,14 +174,6 @@ def parse_delivered(lines: DataFrame, layout: CsvLayout, keep_source: bool = Tru
     return parse_kept(classify_lines(files_of_kind(lines, layout)), layout, keep_source)
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of CSV files as ``file_name, line_no, line``.
-
-    Large files are read in splits by several tasks.
-    """
-    return numbered_lines(spark, path).select("file_name", "line_no", "line")
-
-
 def infer_layout(lines: DataFrame, kind: str = "inferred", file_prefix: str = "") -> CsvLayout:
     """A layout for delivered lines whose types are not declared.
 
@@ -215,9 +212,11 @@ def infer_layout(lines: DataFrame, kind: str = "inferred", file_prefix: str = ""
 def read_csv_lenient(spark: SparkSession, path: str, layout: CsvLayout | None = None) -> DataFrame:
     """Read CSV files at ``path`` leniently into the typed columns of ``layout``.
 
+    Quoted fields may hold line breaks, and a large file is read by several tasks.
+
     Without a layout, column names and types are inferred (``infer_layout``).
     """
-    lines = read_csv_lines(spark, path)
+    lines = read_csv_records(spark, path)
     if layout is None:
         layout = infer_layout(lines)
     return parse_kept(classify_lines(lines), layout, keep_source=False)

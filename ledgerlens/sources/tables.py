@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerlens.functions.literals import literal_rows
-from ledgerlens.sources.landing import LAYOUTS, classify_lines, files_of_kind, parse_kept
+from ledgerlens.sources.landing import LAYOUTS, classify_lines, files_of_kind, is_of_kind, parse_kept
 
 logger = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ def delivery_counts(lines: DataFrame, kinds: tuple[str, ...]) -> dict[str, tuple
         return {}
     kind = F.lit(None).cast("string")
     for layout in reversed(known):
-        kind = F.when(F.col("file_name").startswith(layout.file_prefix), F.lit(layout.kind)).otherwise(kind)
+        kind = F.when(is_of_kind(layout), F.lit(layout.kind)).otherwise(kind)
     classified = classify_lines(lines.withColumn("_kind", kind).where(F.col("_kind").isNotNull()))
     rows = classified.groupBy("_kind").agg(
         F.count_if(F.col("status") == "kept").alias("kept"),

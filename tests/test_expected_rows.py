@@ -7,7 +7,7 @@ import tempfile
 from decimal import Decimal as D
 
 from ledgerlens.operators import facts, profiling, quality, revenue, risk, shipping
-from ledgerlens.sources import landing
+from ledgerlens.sources import landing, records
 from tests.builders import T0, account, day, line, order, product, tables
 
 
@@ -114,7 +114,7 @@ def test_csv_columns_are_found_by_name_and_files_read_in_splits(spark):
         f.write("orderID,productID,unitPrice\n7,8,\"1.25\"\n9,1\"0,3\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
     try:
-        lines = landing.read_csv_lines(spark, folder)
+        lines = records.read_csv_records(spark, folder)
         assert lines.rdd.getNumPartitions() > 2
         got = rows(landing.parse_delivered(lines, landing.ORDER_DETAILS, keep_source=True))
     finally:
