@@ -8,7 +8,6 @@ from ledgerlens.functions.money import (
     round_cents,
     rounded_mean,
 )
-from ledgerlens.functions.tiles import tile_of_position
 
 __all__ = [
     "REVENUE_TYPE",
@@ -17,5 +16,4 @@ __all__ = [
     "net_revenue",
     "round_cents",
     "rounded_mean",
-    "tile_of_position",
 ]

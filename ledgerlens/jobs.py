@@ -57,7 +57,7 @@ def rfm_base(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RFM scores 1..5 per company."""
     t = _tables(spark, tables_dir)
-    return rfm.rfm_scores(rfm.rfm_base(t), row_bound=rfm.company_bound(t))
+    return rfm.rfm_scores(rfm.rfm_base(t))
 
 
 def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def segment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segment members by descending spend, with segment sizes."""
     t = _tables(spark, tables_dir)
-    return rfm.segment_roster(rfm.customer_segments(t), row_bound=rfm.company_bound(t))
+    return rfm.segment_roster(rfm.customer_segments(t))
 
 
 def rfm_map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -409,7 +409,7 @@ def rfm_segment_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def roster_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Markdown customer roster, written as text and returned as ordered lines."""
     t = _tables(spark, tables_dir)
-    lines = reports.roster_report(rfm.segment_roster(rfm.customer_segments(t), row_bound=rfm.company_bound(t)))
+    lines = reports.roster_report(rfm.segment_roster(rfm.customer_segments(t)))
     return _write_report(spark, lines, "roster-md")
 
 

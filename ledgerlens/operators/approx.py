@@ -18,15 +18,13 @@ while costing a quarter of the memory of 1%.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import round_cents
 from ledgerlens.model import SalesTables
 from ledgerlens.operators import rfm
+from ledgerlens.operators.ranking import SortKey, tile_bounds, tile_of
 from ledgerlens.operators.revenue import account_names
 from ledgerlens.session import ensure_checkpoint_dir
 
@@ -34,60 +32,6 @@ from ledgerlens.session import ensure_checkpoint_dir
 SAMPLE_ROWS = 200_000
 
 
-@dataclass(frozen=True)
-class SortKey:
-    """One column of a total order: direction and NULL placement."""
-
-    column: str
-    descending: bool
-    nulls_first: bool
-
-    def order(self) -> Column:
-        c = F.col(self.column)
-        if self.descending:
-            return c.desc_nulls_first() if self.nulls_first else c.desc_nulls_last()
-        return c.asc_nulls_first() if self.nulls_first else c.asc_nulls_last()
-
-    def after(self, value) -> Column:
-        """True where the row's column sorts strictly after ``value``."""
-        c = F.col(self.column)
-        if value is None:
-            return c.isNotNull() if self.nulls_first else F.lit(False)
-        beyond = (c < F.lit(value)) if self.descending else (c > F.lit(value))
-        if self.nulls_first:
-            return F.coalesce(beyond, F.lit(False))
-        return F.coalesce(beyond, F.lit(True))
-
-    def equal(self, value) -> Column:
-        return F.col(self.column).eqNullSafe(F.lit(value))
-
-
-def sorts_after(keys: list[SortKey], cut: list) -> Column:
-    """True where the row sorts strictly after the ``cut`` values in the order ``keys``."""
-    result = F.lit(False)
-    for i in reversed(range(len(keys))):
-        result = keys[i].after(cut[i]) | (keys[i].equal(cut[i]) & result)
-    return result
-
-
-NAME = SortKey("company_name", descending=False, nulls_first=True)
-SCORE_KEYS = {
-    "r_score": [SortKey("recency", descending=True, nulls_first=True), NAME],
-    "f_score": [SortKey("frequency", descending=False, nulls_first=True), NAME],
-    "m_score": [SortKey("monetary", descending=False, nulls_first=False), NAME],
-}
-
-
-def tile_bounds(n: int, tiles: int) -> list[int]:
-    """Last position of each of the first ``tiles - 1`` equal-count tiles of ``n`` rows."""
-    q, r = divmod(n, tiles)
-    bounds, end = [], 0
-    for t in range(tiles - 1):
-        end += q + (1 if t < r else 0)
-        bounds.append(end)
-    return bounds
-
-
 def cut_points(df: DataFrame, keys: list[SortKey], n: int, tiles: int, sample_rows: int, seed: int) -> list[list]:
     """Key values at the tile boundaries, read off a sample of at most about ``sample_rows`` rows."""
     fraction = min(1.0, sample_rows / max(n, 1))
@@ -115,10 +59,9 @@ def approx_scores(base: DataFrame, tiles: int = 5, sample_rows: int = SAMPLE_ROW
     stored = base.checkpoint(eager=True)
     n = stored.count()
     out = stored
-    for i, (name, keys) in enumerate(SCORE_KEYS.items()):
+    for i, (name, keys) in enumerate(rfm.SCORE_KEYS.items()):
         cuts = cut_points(stored, keys, n, tiles, sample_rows, seed + i)
-        passed = [sorts_after(keys, cut).cast("int") for cut in cuts]
-        out = out.withColumn(name, (F.lit(1) + reduce(lambda a, b: a + b, passed, F.lit(0))).cast("int"))
+        out = out.withColumn(name, tile_of(keys, cuts))
     return out.select(
         "company_name", "recency", "frequency", round_cents("monetary").alias("monetary"),
         "r_score", "f_score", "m_score",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import round_cents
 from ledgerlens.model import SalesTables
-from ledgerlens.operators.ranking import assign_tiles, rank_within_groups
+from ledgerlens.operators.ranking import SortKey, assign_tiles, rank_within_groups
 from ledgerlens.operators.revenue import company_totals
 
 # Segment labels, in the order their rules are tried.
@@ -48,35 +48,22 @@ def rfm_base(t: SalesTables) -> DataFrame:
     return base_from_totals(company_totals(t), anchor_date(t.orders))
 
 
-def score_orders() -> list[tuple[str, list[Column]]]:
-    """The three total orders scores are tiled by; ties go to the name, NULL name first."""
-    name = F.col("company_name").asc_nulls_first()
-    return [
-        ("r_score", [F.col("recency").desc_nulls_first(), name]),
-        ("f_score", [F.col("frequency").asc_nulls_first(), name]),
-        ("m_score", [F.col("monetary").asc_nulls_last(), name]),
-    ]
+# The three total orders that scores are tiled by; ties go to the name, the NULL name first.
+_NAME = SortKey("company_name")
+SCORE_KEYS = {
+    "r_score": [SortKey("recency", descending=True), _NAME],
+    "f_score": [SortKey("frequency"), _NAME],
+    "m_score": [SortKey("monetary", nulls_first=False), _NAME],
+}
 
 
-def company_bound(t: SalesTables) -> int:
-    """Upper bound on the companies an RFM result can hold: the account rows.
-
-    Companies come from an inner join with the accounts, one per name, so
-    there are never more of them than account rows. Parquet answers the
-    count from file metadata.
-    """
-    return t.accounts.count()
-
-
-def rfm_scores(base: DataFrame, tiles: int = 5, strategy: str = "auto", row_bound: int | None = None) -> DataFrame:
+def rfm_scores(base: DataFrame, tiles: int = 5) -> DataFrame:
     """Scores 1..``tiles`` per metric by equal-count tiles over all companies.
 
     5 is most recent, most frequent and highest spend. Spend is ranked
-    unrounded and then rounded half away from zero to cents. ``row_bound``,
-    an upper bound on the companies, lets ``auto`` choose without a pass.
+    unrounded and then rounded half away from zero to cents.
     """
-    scored = assign_tiles(base, score_orders(), tiles=tiles, strategy=strategy, row_bound=row_bound)
-    return scored.select(
+    return assign_tiles(base, list(SCORE_KEYS.items()), tiles).select(
         "company_name", "recency", "frequency", round_cents("monetary").alias("monetary"),
         "r_score", "f_score", "m_score",
     )
@@ -98,9 +85,9 @@ def rfm_segments(scores: DataFrame) -> DataFrame:
     return scores.withColumn("segment", segment_of(F.col("r_score"), F.col("f_score"), F.col("m_score")))
 
 
-def customer_segments(t: SalesTables, strategy: str = "auto") -> DataFrame:
+def customer_segments(t: SalesTables) -> DataFrame:
     """Base, scores and segments in one call."""
-    return rfm_segments(rfm_scores(rfm_base(t), strategy=strategy, row_bound=company_bound(t)))
+    return rfm_segments(rfm_scores(rfm_base(t)))
 
 
 def rfm_top_spenders(segments: DataFrame, n: int = 10) -> DataFrame:
@@ -128,7 +115,7 @@ def segment_profile(segments: DataFrame) -> DataFrame:
     )
 
 
-def segment_roster(segments: DataFrame, strategy: str = "auto", row_bound: int | None = None) -> DataFrame:
+def segment_roster(segments: DataFrame) -> DataFrame:
     """Each company with its segment's size and its position by descending spend.
 
     Sizes come from a grouped count of at most five rows joined back.
@@ -137,7 +124,7 @@ def segment_roster(segments: DataFrame, strategy: str = "auto", row_bound: int |
     """
     sizes = segments.groupBy("segment").agg(F.count(F.lit(1)).alias("segment_size"))
     order = [F.col("monetary").desc_nulls_last(), F.col("company_name").asc_nulls_first()]
-    ranked = rank_within_groups(segments, "segment", order, "position", strategy, row_bound=row_bound)
+    ranked = rank_within_groups(segments, "segment", order)
     # One row per segment label, and there are five labels.
     return ranked.join(F.broadcast(sizes), "segment").select(
         "company_name", "monetary", "r_score", "f_score", "m_score", "segment", "segment_size", "position"

@@ -199,4 +199,4 @@ def maintain_rfm(
 def rfm_segments_from_orders(orders_table: DataFrame, accounts: DataFrame) -> DataFrame:
     """Segments from the per-order state table, equal to the batch segmentation."""
     base = rfm_base_from_orders(orders_table, accounts)
-    return rfm.rfm_segments(rfm.rfm_scores(base, row_bound=accounts.count()))
+    return rfm.rfm_segments(rfm.rfm_scores(base))

@@ -124,7 +124,7 @@ def _check_score_bound(exact_rows, approx_rows):
     n = len(exact_rows)
     slack = math.ceil(0.01 * n)
     approx_by = {r.company_name: r for r in approx_rows}
-    for score, keys in approx.SCORE_KEYS.items():
+    for score, keys in rfm.SCORE_KEYS.items():
         ordered = sorted(exact_rows, key=lambda r: rfm_sort_key(r, keys))
         tiles = [r[score] for r in ordered]
         for p, r in enumerate(ordered, start=1):
@@ -161,7 +161,7 @@ def test_rfm_scores_approx_within_bound_when_sampled(spark):
         (F.col("id") % 7 + 1).alias("frequency"),
         ((F.col("id") % 1000) * 3).cast("decimal(38,4)").alias("monetary"),
     )
-    exact = rfm.rfm_scores(base, strategy="window").collect()
+    exact = rfm.rfm_scores(base).collect()
     sampled = approx.approx_scores(base, sample_rows=60_000).collect()
     _check_score_bound(exact, sampled)
 

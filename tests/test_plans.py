@@ -31,12 +31,9 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<order_date:date,required_date:date,shipped_date:date,ship_country:string>" in plan
 
 
-def test_range_tiles_have_no_window_over_company_rows(spark, sf001):
+def test_tiles_have_no_window_over_company_rows(spark, sf001):
     from ledgerlens import SalesTables
     from ledgerlens.operators import rfm
 
-    df = rfm.rfm_scores(rfm.rfm_base(SalesTables.load(spark, sf001)), strategy="range")
-    windows = [line for line in _plan(df).splitlines() if "Window [" in line]
-    assert windows, "expected the per-partition running counts"
-    assert all("_cnt" in line for line in windows)
-    assert "ntile" not in _plan(df)
+    df = rfm.rfm_scores(rfm.rfm_base(SalesTables.load(spark, sf001)))
+    assert "Window" not in _plan(df) and "Exchange" not in _plan(df)

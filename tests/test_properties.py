@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlens import SalesTables, jobs
-from ledgerlens.functions.tiles import tile_of_position
-from ledgerlens.operators import rfm
+from ledgerlens.operators import ranking, rfm
+from ledgerlens.operators.ranking import tile_bounds
 from tests.conftest import rows_of
 
 
@@ -25,16 +25,10 @@ def _ntile(n: int, k: int) -> list[int]:
     return out
 
 
-def test_tile_formula_matches_ntile_for_small_n(spark):
-    cases = [(n, k) for n in range(1, 61) for k in (1, 2, 3, 5, 7)]
-    df = spark.createDataFrame([(n, k, p) for n, k in cases for p in range(1, n + 1)], "n long, k int, p long")
-    got = {}
-    for k in (1, 2, 3, 5, 7):
-        part = df.where(F.col("k") == k).select("n", "p", tile_of_position(F.col("p"), F.col("n"), k).alias("t"))
-        for r in part.collect():
-            got[(r.n, k, r.p)] = r.t
-    for n, k in cases:
-        assert [got[(n, k, p)] for p in range(1, n + 1)] == _ntile(n, k)
+def test_tile_bounds_match_ntile_for_small_n():
+    for n in range(1, 61):
+        for k in (1, 2, 3, 5, 7):
+            assert [1 + sum(p > b for b in tile_bounds(n, k)) for p in range(1, n + 1)] == _ntile(n, k)
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -43,7 +37,7 @@ def test_scores_equal_brute_force_ntile(spark, rows):
     # Made-up companies: recency may be NULL, frequencies repeat.
     data = [(f"n{i:03d}", rec, freq + 1, Decimal(i % 4)) for i, (rec, freq) in enumerate(rows)]
     base = spark.createDataFrame(data, "company_name string, recency int, frequency long, monetary decimal(38,4)")
-    got = {r.company_name: (r.r_score, r.f_score) for r in rfm.rfm_scores(base, strategy="window").collect()}
+    got = {r.company_name: (r.r_score, r.f_score) for r in rfm.rfm_scores(base).collect()}
     n = len(data)
     by_r = sorted(data, key=lambda d: (d[1] is not None, -(d[1] or 0), d[0]))
     by_f = sorted(data, key=lambda d: (d[2], d[0]))
@@ -77,9 +71,8 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, job):
     assert results[0] == results[1]
 
 
-def test_range_strategy_matches_window_on_stored_tables(spark, sf001):
-    t = SalesTables.load(spark, sf001)
-    base = rfm.rfm_base(t)
-    window = rows_of(rfm.rfm_scores(base, strategy="window").collect())
-    ranged = rows_of(rfm.rfm_scores(base, strategy="range").collect())
-    assert window == ranged
+def test_scores_do_not_depend_on_the_number_of_pivots(spark, sf001, monkeypatch):
+    base = rfm.rfm_base(SalesTables.load(spark, sf001))
+    at_once = rows_of(rfm.rfm_scores(base).collect())
+    monkeypatch.setattr(ranking, "PIVOT_ROWS", 200)
+    assert rows_of(rfm.rfm_scores(base).collect()) == at_once

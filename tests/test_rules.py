@@ -6,11 +6,12 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import rounded_mean
 from ledgerlens.operators import quality, revenue, rfm, risk, shipping
-from ledgerlens.operators.ranking import assign_tiles
+from ledgerlens.operators import ranking
 from tests.builders import account, day, line, order, product, tables
 
 
@@ -38,15 +39,25 @@ def test_equal_values_split_by_name(spark):
     assert [r.f_score for r in scores] == [1, 2, 3, 4, 5]
 
 
-def test_window_and_range_tiles_agree(spark):
+@pytest.mark.parametrize("pivots", [40, 300, 20_000])
+def test_tiles_equal_ntile_however_few_pivots_are_drawn(spark, monkeypatch, pivots):
+    monkeypatch.setattr(ranking, "PIVOT_ROWS", pivots)
     df = spark.range(0, 2503).select(
-        (F.col("id") % 37).alias("v"), F.format_string("n%05d", (F.col("id") * 7919) % 2503).alias("name")
+        F.when(F.col("id") % 3 > 0, F.col("id") % 37).alias("v"), F.format_string("n%05d", (F.col("id") * 7919) % 2503).alias("name")
     ).repartition(7)
-    specs = [("t", [F.col("v").desc_nulls_first(), F.col("name").asc_nulls_first()])]
-    a = {r.name: r.t for r in assign_tiles(df, specs, 5, "window").collect()}
-    b = {r.name: r.t for r in assign_tiles(df, specs, 5, "range").collect()}
-    assert a == b
-    assert sorted(Counter(a.values()).values()) == [500, 500, 501, 501, 501]
+    specs = [("t", [ranking.SortKey("v", descending=True), ranking.SortKey("name")]), ("u", [ranking.SortKey("v", nulls_first=False), ranking.SortKey("name")])]
+    got = {r.name: (r.t, r.u) for r in ranking.assign_tiles(df, specs, 5).collect()}
+    plain = df.select(
+        "name", F.ntile(5).over(Window.orderBy(F.col("v").desc_nulls_first(), "name")).alias("t"),
+        F.ntile(5).over(Window.orderBy(F.col("v").asc_nulls_last(), "name")).alias("u"),
+    )
+    assert got == {r.name: (r.t, r.u) for r in plain.collect()}
+
+
+def test_boundary_rows_among_equal_keys(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "PIVOT_ROWS", 50)
+    df = spark.range(1000).select((F.col("id") >= 600).cast("int").alias("v"))
+    assert ranking.rows_at(df, [ranking.SortKey("v")], [1, 600, 601, 1000], 1000) == {1: (0,), 600: (0,), 601: (1,), 1000: (1,)}
 
 
 def test_segment_rules_over_all_triples(spark):
@@ -177,18 +188,16 @@ def test_quarantine_reasons(spark):
     ]
 
 
-def test_rank_within_groups_strategies_agree(spark):
-    from ledgerlens.operators.ranking import rank_within_groups
-
+def test_rank_within_groups_equals_row_number(spark):
     df = spark.range(0, 3001).select(
         F.when(F.col("id") % 5 == 0, None).otherwise(F.when(F.col("id") % 3 == 0, "big").otherwise("small")).alias("g"),
         (F.col("id") % 17).alias("v"),
         F.format_string("n%05d", F.col("id")).alias("name"),
     ).repartition(6)
     order = [F.col("v").desc_nulls_last(), F.col("name").asc_nulls_first()]
-    a = {r.name: r.position for r in rank_within_groups(df, "g", order, strategy="window").collect()}
-    b = {r.name: r.position for r in rank_within_groups(df, "g", order, strategy="range").collect()}
-    assert a == b and len(a) == 3001
+    got = {r.name: r.position for r in ranking.rank_within_groups(df, "g", order).collect()}
+    plain = df.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert got == {r.name: r.position for r in plain.collect()} and len(got) == 3001
 
 
 def test_segment_profile_with_all_spend_null(spark):
