@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import round_cents
 from ledgerlens.model import SalesTables, read_table
-from ledgerlens.operators import approx, facts, profiling, quality, revenue, rfm, risk, shipping
+from ledgerlens.operators import approx, baskets, facts, late_risk, profiling, quality, revenue, rfm, risk, shipping, timeline
 from ledgerlens.plans import pipeline, reports
 from ledgerlens.session import ensure_checkpoint_dir, new_work_path
 from ledgerlens.sources import export, landing, merge
@@ -434,6 +434,29 @@ def report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.run_reports(spark, _tables(spark, tables_dir), new_work_path(spark, "reports"))
 
 
+# --- Orders over time, and products together -----------------------------
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that orders hold together, with how much more often than chance."""
+    return baskets.products_bought_together(_tables(spark, tables_dir))
+
+
+def price_before_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order line beside the last price of its product on an earlier day."""
+    return timeline.price_before_order(_tables(spark, tables_dir))
+
+
+def open_orders_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, open and overdue orders of every day."""
+    return timeline.open_orders_by_day(read_table(spark, tables_dir, "order_headers"))
+
+
+def late_order_risk(spark: SparkSession, tables_dir: str, first_day: date = date(2025, 1, 1)) -> DataFrame:
+    """Probability of late shipment for orders since ``first_day``, learned from earlier ones."""
+    return late_risk.late_order_risk(read_table(spark, tables_dir, "order_headers"), first_day)
+
+
 # --- Streams -------------------------------------------------------------
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from ledgerlens import jobs
 from ledgerlens.model import ACCOUNTS_SCHEMA, LANDING_SCHEMA, ORDER_LINES_SCHEMA, ORDERS_SCHEMA, PRODUCTS_SCHEMA
-from ledgerlens.operators import facts, profiling, quality, revenue, rfm, risk, shipping
+from ledgerlens.operators import baskets, facts, profiling, quality, revenue, rfm, risk, shipping, timeline
 from ledgerlens.plans import pipeline, reports
 from ledgerlens.sources import landing, merge
 from ledgerlens.streaming import ingest
@@ -21,6 +21,9 @@ SCHEMAS = {
 }
 
 CASES = [
+    (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (jobs.price_before_order, timeline.PRICE_BEFORE_ORDER_SQL),
+    (jobs.open_orders_by_day, timeline.OPEN_ORDERS_BY_DAY_SQL),
     (jobs.csv_rejects, landing.CSV_REJECTS_SQL),
     (jobs.csv_ingest, landing.CSV_INGEST_SQL),
     (jobs.accounts_merge, landing.ACCOUNTS_MERGE_SQL),
@@ -99,7 +102,7 @@ ODD_CASES = [c for c in CASES if c[0] in (
     jobs.revenue_reconciliation, jobs.order_lines_quarantine, jobs.customer_top_products_all,
     jobs.referential_integrity_report, jobs.late_rates, jobs.customer_hhi, jobs.csv_rejects, jobs.load_tables,
     jobs.duplicate_rows_report, jobs.column_null_counts, jobs.roster_report, jobs.orders_upsert,
-    jobs.csv_ingest, jobs.accounts_merge,
+    jobs.csv_ingest, jobs.accounts_merge, jobs.products_bought_together, jobs.price_before_order, jobs.open_orders_by_day,
 )]
 
 
