@@ -434,6 +434,11 @@ def report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.run_reports(spark, _tables(spark, tables_dir), new_work_path(spark, "reports"))
 
 
+def delivery_to_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load a raw CSV delivery into its four tables, report on them alone, and return the customer segments."""
+    return pipeline.delivery_to_reports(spark, read_table(spark, tables_dir, "landing_lines"), new_work_path(spark, "delivery"))
+
+
 # --- Orders over time, and products together -----------------------------
 
 

@@ -13,6 +13,8 @@ from ledgerlens.plans.reports import risk_report, roster_report
 from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.sources.bucketing import store_bucketed
 from ledgerlens.sources.export import write_csv, write_lines
+from ledgerlens.sources.landing import LAYOUTS
+from ledgerlens.sources.tables import load_tables, replace_table
 
 # Display headers of the CSV deliverables.
 SEGMENT_HEADERS = {"company_name": "companyName"}
@@ -40,13 +42,15 @@ def run_reports(
     whale_threshold: float = 10.0,
     hotspot_threshold: float = 15.0,
     order_buckets: int | None = None,
+    segments: DataFrame | None = None,
 ) -> DataFrame:
     """Compute every analysis, write all deliverables into ``out_dir``, report what was written.
 
     The shared aggregates (segments, product revenue, shipping figures) are
     checkpointed once and read by every deliverable. With ``order_buckets``,
     headers and lines are first stored bucketed by order id below
-    ``out_dir`` so the order joins need no shuffle. Each deliverable is
+    ``out_dir`` so the order joins need no shuffle. ``segments`` may be given if
+    they are known already. Each deliverable is
     replaced whole, so a rerun after a stop leaves a complete set. Any
     failure raises.
     """
@@ -54,7 +58,8 @@ def run_reports(
     out = out_dir.rstrip("/")
     if order_buckets:
         t = store_bucketed(spark, t, f"{out}/_bucketed", buckets=order_buckets)
-    segments = rfm.customer_segments(t).checkpoint(eager=True)
+    if segments is None:
+        segments = rfm.customer_segments(t).checkpoint(eager=True)
     product_rev = revenue.product_revenue(t).checkpoint(eager=True)
     delays = shipping.shipping_delays(t.orders).checkpoint(eager=True)
     rates = shipping.late_rates_from_delays(delays)
@@ -87,6 +92,27 @@ def run_reports(
     return literal_rows(spark, ARTIFACT_SCHEMA, counts)
 
 
+def delivery_to_reports(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Load delivered CSV lines into four tables below ``root``, write all reports on them there, and return the segments.
+
+    ``tables/`` gets the loaded tables, ``load_report`` the rows loaded and
+    skipped per table, and ``reports/`` the deliverables. Loading the same
+    delivery again replaces the tables and gives the same rows. A table that
+    fails to load stops the run before anything is reported.
+    """
+    ensure_checkpoint_dir(spark)
+    outcome = load_tables(spark, lines, f"{root}/tables")
+    replace_table(outcome, f"{root}/load_report")
+    failed = [r.table_name for r in outcome.where("status <> 'loaded'").collect()]  # one row per table
+    if failed:
+        raise RuntimeError(f"could not load {', '.join(failed)}")
+    loaded = {kind: spark.read.parquet(f"{root}/tables/{kind}") for kind in LAYOUTS}
+    t = SalesTables(loaded["customers"], loaded["products"], loaded["orders"], loaded["order_details"])
+    segments = rfm.customer_segments(t).checkpoint()
+    run_reports(spark, t, f"{root}/reports", segments=segments)
+    return segments
+
+
 def segment_export_sql(segments_sql: str) -> str:
     """DuckDB statement for the segments CSV read back as text."""
     return f"""

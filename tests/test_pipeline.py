@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from ledgerlens.plans.pipeline import run_reports
+from ledgerlens.plans.pipeline import delivery_to_reports, run_reports
 from ledgerlens.sources.export import read_csv_text, read_lines
 from tests.builders import account, day, line, order, product, tables
 
@@ -67,3 +67,22 @@ def test_command_line_report_and_profile(spark, data_root, capsys):
     main(["profile", tables_dir])
     printed = capsys.readouterr().out
     assert "order_lines" in printed and "distinct_count" in printed
+
+
+def test_a_delivery_becomes_segments_and_reports(spark, tmp_path):
+    # A made-up delivery: columns out of order, an over-long line and a repeated customer row.
+    files = {
+        "customers-000.csv": ["companyName,customerID", "Anna,A", "Bert,B", "Bert,B"],
+        "products.csv": ["productID,productName", "1,Tea"],
+        "orders-000.csv": ["orderID,customerID,orderDate", "1,A,2024-01-01 00:00:00.000", "2,B,2024-01-05 00:00:00.000", "3,B,2024-01-02,x,y"],
+        "order_details-000.csv": ["orderID,productID,unitPrice,quantity,discount", "1,1,2.00,3,0", "2,1,1.50,2,0"],
+    }
+    rows = [(name, i, text) for name, lines in files.items() for i, text in enumerate(lines, 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    for _ in range(2):
+        segments = delivery_to_reports(spark, lines, str(tmp_path))
+        found = {r.company_name: (r.recency, r.frequency, str(r.monetary)) for r in segments.collect()}
+        assert found == {"Anna": (4, 1, "6.00"), "Bert": (0, 1, "6.00")}
+    report = {r.table_name: (r.rows_loaded, r.rows_skipped) for r in spark.read.parquet(f"{tmp_path}/load_report").collect()}
+    assert report == {"customers": (3, 0), "products": (1, 0), "orders": (2, 1), "order_details": (2, 0)}
+    assert {p.name for p in (tmp_path / "reports").iterdir()} >= {"customer_roster_report.md", "executive_risk_summary.md", "top_products_revenue.csv"}
