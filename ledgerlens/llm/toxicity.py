@@ -10,7 +10,8 @@ picks each document's worst window under the current network and corrects that.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,14 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.labelled import fold, labelled_sample
-from ledgerlens.llm.text import text_batches, words
+from ledgerlens.llm.text import text_batches
 
 WINDOW, STRIDE = 32, 16
 HIDDEN, EMBEDDED = 8, 8
 BUCKETS = 1 << 15
 GRAM = 6
 TRAINING_DOCUMENTS = 6000
-TRAINING_WORDS = 4096
 EPOCHS, BATCH, LEARNING_RATE = 8, 64, 0.01
 # Frequency differences of fewer standard errors than this are treated as chance.
 CHANCE = 4.0
@@ -41,7 +41,7 @@ def tokens(text: str | None) -> list[bytes]:
 class Vocabulary:
     """Distinct words of some texts with the buckets of each word and of its character sequences."""
 
-    def __init__(self, texts: list[list[bytes]]) -> None:
+    def __init__(self, texts: Iterable[list[bytes]]) -> None:
         index: dict[bytes, int] = {}
         self.documents = [np.array([index.setdefault(w, len(index)) for w in doc], dtype=np.int64) for doc in texts]
         self.size = len(index)
@@ -191,7 +191,7 @@ class Network:
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Toxicity from 0 to 1 of each text; 0 for texts without words."""
-        v = Vocabulary([tokens(t) for t in texts])
+        v = Vocabulary(tokens(t) for t in texts)
         gates = self.gates(self.inputs(v))
         rows, counts = _window_words(v.documents, v.size)
         logits = [self.forward(rows[i : i + _AT_ONCE], gates, v.size)[0] for i in range(0, len(rows), _AT_ONCE)]
@@ -205,7 +205,7 @@ class Network:
 
 def train(texts: list[str | None], labels: np.ndarray, seed: int = 7) -> Network:
     """Fit the network to documents labelled 1 (toxic) or 0."""
-    v = Vocabulary([tokens(t) for t in texts])
+    v = Vocabulary(tokens(t) for t in texts)
     grams_of = [
         np.concatenate([np.arange(v.gram_starts[w], v.gram_starts[w] + v.gram_counts[w]) for w in np.unique(d)]) if len(d) else d
         for d in v.documents
@@ -251,18 +251,22 @@ def train(texts: list[str | None], labels: np.ndarray, seed: int = 7) -> Network
 
 
 def fit(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0) -> Network:
-    """Train on at most ``TRAINING_DOCUMENTS`` labelled documents outside the held-out fold.
+    """Train on the whole texts of at most ``TRAINING_DOCUMENTS`` labelled documents outside the held-out fold.
 
-    Of a training document with more than ``TRAINING_WORDS`` words, a run of that
-    many is used, starting at a place given by the text's hash.
+    One task gathers this bounded sample and trains; only the finished network
+    comes to the driver.
     """
     sample = labelled_sample(docs, labels, "toxic", folds, held_out, TRAINING_DOCUMENTS)
-    spare = F.size("words") - TRAINING_WORDS
-    start = F.when(spare > 0, F.pmod(F.xxhash64("text"), spare.cast("long")).cast("int") + 1).otherwise(F.lit(1))
-    runs = sample.withColumn("words", words(F.col("text"))).select(
-        F.array_join(F.slice("words", start, F.lit(TRAINING_WORDS)), " ").alias("text"), "label"
-    ).orderBy("text", "label").toPandas()
-    return train(runs["text"].tolist(), runs["label"].to_numpy(dtype=np.int64))
+
+    def trained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A fixed order makes the result the same however the rows arrive.
+        rows = pd.concat([pd.DataFrame(columns=["text", "label"]), *batches]).sort_values(["text", "label"])
+        network = train(rows["text"].tolist(), rows["label"].to_numpy(dtype=np.int64))
+        yield pd.DataFrame({"network": [pickle.dumps(network)]})
+
+    found = sample.repartition(1).mapInPandas(trained, "network binary").first()
+    # Without labelled rows Spark may start no task.
+    return pickle.loads(found.network) if found else train([], np.zeros(0, dtype=np.int64))
 
 
 def with_score(docs: DataFrame, network: Network, column: str) -> DataFrame:
