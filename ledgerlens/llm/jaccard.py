@@ -129,6 +129,19 @@ def _placed(texts: DataFrame, counts: np.ndarray) -> DataFrame:
     return texts.select("text").mapInArrow(place, "node long, place long, size long, text string")
 
 
+def least_shared(size: Column, smallest: Column, largest: Column) -> Column:
+    """A bound below the number of prefix shingles that a set of ``size`` shares with a similar one of a group.
+
+    Two sets of n and m shingles with similarity t have t / (1 + t) * (n + m) in
+    common, and at most t * max(n, m) of them can lie past the prefix that ends
+    first. What remains is least for the smallest or for the largest member that
+    is similar in size.
+    """
+    t = THRESHOLD_PERCENT / 100
+    rest = lambda other: t / (1 + t) * (size + other) - t * F.greatest(size, other)
+    return F.least(rest(F.greatest(smallest, size * t)), rest(F.least(largest, size / t))) - 1e-6
+
+
 def _in_blocks(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     """``rows`` with a block number under ``keys`` such that a block has about GROUP_SHINGLES shingles, and the number of blocks."""
     sizes = rows.groupBy(*keys).agg((F.floor(F.sum("size") / GROUP_SHINGLES) + 1).alias(f"{name}s"))
@@ -206,7 +219,7 @@ def similar_components(docs: DataFrame) -> DataFrame:
     texts = stored(_placed(texts.dropDuplicates(["text_key"]), counts), "meeting-texts")
     members = stored(_in_blocks(texts.select("node", "place", "size"), ["place"], "part").drop("parts"), "shingle-groups")
 
-    # A document asks the groups with which it shares a prefix shingle, if a member that holds it is of a similar size:
+    # A document may ask a group with which it shares prefix shingles, if a member that holds one is of a similar size:
     # the smaller of two similar sets has at least 75% of the other's shingles. Of two groups, the later asks the earlier.
     placed = meeting.join(members, "node")
     groups = placed.groupBy("token", "place", "part").agg(
@@ -220,7 +233,10 @@ def similar_components(docs: DataFrame) -> DataFrame:
     asking = (
         placed.alias("asker").join(groups.alias("held"), F.col("asker.token") == F.col("held.token"))
         .where(similar_size & ((own > other) | (own == other) & (F.col("held.holders") > 1)))
-        .select("asker.node", "asker.size", "held.place", "held.part").distinct()
+        .groupBy("asker.node", "asker.size", "held.place", "held.part")
+        .agg(F.count("*").alias("shared"), F.min("smallest").alias("smallest"), F.max("largest").alias("largest"))
+        .where(F.col("shared") > least_shared(F.col("size"), F.col("smallest"), F.col("largest")))
+        .select("node", "size", "place", "part")
     )
     asking = stored(_in_blocks(asking, ["place", "part"], "block").select("place", "part", "block", "node"), "shingle-meetings")
     roles = members.join(asking.select("place", "part", "block").distinct(), ["place", "part"]).select(
