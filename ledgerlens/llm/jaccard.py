@@ -47,30 +47,32 @@ def _text_key(text: Column) -> Column:
 
 
 def _measured(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key, node and n_shingles per document; further rows have each task's shingle counts in pieces."""
+    """doc_id, text_key, node, n_shingles and place per document; further rows have each task's shingle counts in pieces."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    columns = ["doc_id", "text_key", "node", "n_shingles", "piece", "counts"]
+    columns = ["doc_id", "text_key", "node", "n_shingles", "place", "piece", "counts"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNT_CELLS, dtype=np.int64)
         id_kind = None
         for batch in batches:
-            nodes, sizes = [], []
+            nodes, sizes, places = [], [], []
             id_kind = batch.column(0).type
             for texts in text_batches(batch.column(2).to_pylist()):
                 sets = shingle_sets(texts)
                 nodes += [set_key(s) for s in sets]
                 sizes += map(len, sets)
+                # Sets of hashes are sorted. Similar ones mostly have their first in common, which puts them in one group.
+                places += [int(s[0].astype(np.int64)) if len(s) else None for s in sets]
                 counts += np.bincount(_cells(np.concatenate(sets)), minlength=COUNT_CELLS)
-            arrays = [*batch.columns[:2], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64())]
+            arrays = [*batch.columns[:2], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(places, pa.int64())]
             yield pa.RecordBatch.from_arrays([*arrays, pa.nulls(len(nodes), pa.int32()), pa.nulls(len(nodes), pa.binary())], columns)
         if id_kind is not None:
             pieces = [p.tobytes() for p in np.split(counts, COUNT_PIECES)]
-            empty = [pa.nulls(COUNT_PIECES, kind) for kind in (id_kind, pa.int64(), pa.int64(), pa.int64())]
+            empty = [pa.nulls(COUNT_PIECES, kind) for kind in (id_kind, *[pa.int64()] * 4)]
             yield pa.RecordBatch.from_arrays([*empty, pa.array(range(COUNT_PIECES), pa.int32()), pa.array(pieces, pa.binary())], columns)
 
     return docs.select("doc_id", _text_key(F.col("text")).alias("text_key"), "text").mapInArrow(
-        measure, f"doc_id {id_type}, text_key long, node long, n_shingles long, piece int, counts binary"
+        measure, f"doc_id {id_type}, text_key long, node long, n_shingles long, place long, piece int, counts binary"
     )
 
 
@@ -110,25 +112,6 @@ def _prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     return docs.select("text").mapInArrow(first_shingles, "token long, node long")
 
 
-def _placed(texts: DataFrame, counts: np.ndarray) -> DataFrame:
-    """node, the shingle that places it in a group, its number of shingles and its text."""
-    shared = texts.sparkSession.sparkContext.broadcast(counts)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_batches(batch.column(0).to_pylist()):
-                sets = shingle_sets(part)
-                # Copies of one text have their most frequent shingle in common even when much of them was changed.
-                commonest = [int(s[shared.value[_cells(s)].argmax()].astype(np.int64)) for s in sets]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([set_key(s) for s in sets], pa.int64()), pa.array(commonest, pa.int64()),
-                     pa.array([len(s) for s in sets], pa.int64()), pa.array(part, pa.string())],
-                    ["node", "place", "size", "text"],
-                )
-
-    return texts.select("text").mapInArrow(place, "node long, place long, size long, text string")
-
-
 def least_shared(size: Column, smallest: Column, largest: Column) -> Column:
     """A bound below the number of prefix shingles that a set of ``size`` shares with a similar one of a group.
 
@@ -214,10 +197,10 @@ def similar_components(docs: DataFrame) -> DataFrame:
         .where("first <> last").select("token", "node").distinct(),
         "shared-shingles",
     )
-    wanted = meeting.select("node").distinct().join(documents, "node").groupBy("node").agg(F.min("text_key").alias("text_key"))
-    texts = docs.select("text", _text_key(F.col("text")).alias("text_key")).join(wanted, "text_key", "left_semi")
-    texts = stored(_placed(texts.dropDuplicates(["text_key"]), counts), "meeting-texts")
-    members = stored(_in_blocks(texts.select("node", "place", "size"), ["place"], "part").drop("parts"), "shingle-groups")
+    sets = documents.groupBy("node").agg(
+        F.min("place").alias("place"), F.min("n_shingles").alias("size"), F.min("text_key").alias("text_key")
+    ).join(meeting.select("node").distinct(), "node", "left_semi")
+    members = stored(_in_blocks(sets, ["place"], "part").drop("parts"), "shingle-groups")
 
     # A document may ask a group with which it shares prefix shingles, if a member that holds one is of a similar size:
     # the smaller of two similar sets has at least 75% of the other's shingles. Of two groups, the later asks the earlier.
@@ -233,18 +216,18 @@ def similar_components(docs: DataFrame) -> DataFrame:
     asking = (
         placed.alias("asker").join(groups.alias("held"), F.col("asker.token") == F.col("held.token"))
         .where(similar_size & ((own > other) | (own == other) & (F.col("held.holders") > 1)))
-        .groupBy("asker.node", "asker.size", "held.place", "held.part")
+        .groupBy("asker.node", "asker.size", "asker.text_key", "held.place", "held.part")
         .agg(F.count("*").alias("shared"), F.min("smallest").alias("smallest"), F.max("largest").alias("largest"))
         .where(F.col("shared") > least_shared(F.col("size"), F.col("smallest"), F.col("largest")))
-        .select("node", "size", "place", "part")
     )
-    asking = stored(_in_blocks(asking, ["place", "part"], "block").select("place", "part", "block", "node"), "shingle-meetings")
-    roles = members.join(asking.select("place", "part", "block").distinct(), ["place", "part"]).select(
-        "place", "part", "block", "node", F.lit(False).alias("asks")
-    ).union(asking.withColumn("asks", F.lit(True)))
-    meetings = roles.join(texts.select("node", "text"), "node")
-    roots = connected_components(_open_groups(meetings))
-    return documents.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    roles = ["place", "part", "block", "node", "text_key"]
+    asking = stored(_in_blocks(stored(asking, "shingle-candidates"), ["place", "part"], "block").select(*roles), "shingle-meetings")
+    asked = members.join(asking.select("place", "part", "block").distinct(), ["place", "part"]).select(*roles)
+    meetings = asked.withColumn("asks", F.lit(False)).union(asking.withColumn("asks", F.lit(True)))
+    # Texts join last, once it is known who meets whom; copies of a text are dropped before they travel.
+    texts = docs.select("text", _text_key(F.col("text")).alias("text_key")).dropDuplicates(["text_key"])
+    roots = connected_components(_open_groups(meetings.join(texts, "text_key").drop("text_key")))
+    return documents.drop("place").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
