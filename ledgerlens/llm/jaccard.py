@@ -47,32 +47,30 @@ def _text_key(text: Column) -> Column:
 
 
 def _measured(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key, node, n_shingles and place per document; further rows have each task's shingle counts in pieces."""
+    """doc_id, text_key, node, n_shingles per document; further rows have each task's shingle counts in pieces."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    columns = ["doc_id", "text_key", "node", "n_shingles", "place", "piece", "counts"]
+    columns = ["doc_id", "text_key", "node", "n_shingles", "piece", "counts"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNT_CELLS, dtype=np.int64)
         id_kind = None
         for batch in batches:
-            nodes, sizes, places = [], [], []
+            nodes, sizes = [], []
             id_kind = batch.column(0).type
             for texts in text_batches(batch.column(2).to_pylist()):
                 sets = shingle_sets(texts)
                 nodes += [set_key(s) for s in sets]
                 sizes += map(len, sets)
-                # Sets of hashes are sorted. Similar ones mostly have their first in common, which puts them in one group.
-                places += [int(s[0].astype(np.int64)) if len(s) else None for s in sets]
                 counts += np.bincount(_cells(np.concatenate(sets)), minlength=COUNT_CELLS)
-            arrays = [*batch.columns[:2], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(places, pa.int64())]
+            arrays = [*batch.columns[:2], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64())]
             yield pa.RecordBatch.from_arrays([*arrays, pa.nulls(len(nodes), pa.int32()), pa.nulls(len(nodes), pa.binary())], columns)
         if id_kind is not None:
             pieces = [p.tobytes() for p in np.split(counts, COUNT_PIECES)]
-            empty = [pa.nulls(COUNT_PIECES, kind) for kind in (id_kind, *[pa.int64()] * 4)]
+            empty = [pa.nulls(COUNT_PIECES, kind) for kind in (id_kind, *[pa.int64()] * 3)]
             yield pa.RecordBatch.from_arrays([*empty, pa.array(range(COUNT_PIECES), pa.int32()), pa.array(pieces, pa.binary())], columns)
 
     return docs.select("doc_id", _text_key(F.col("text")).alias("text_key"), "text").mapInArrow(
-        measure, f"doc_id {id_type}, text_key long, node long, n_shingles long, place long, piece int, counts binary"
+        measure, f"doc_id {id_type}, text_key long, node long, n_shingles long, piece int, counts binary"
     )
 
 
@@ -112,6 +110,30 @@ def _prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     return docs.select("text").mapInArrow(first_shingles, "token long, node long")
 
 
+def _places(docs: DataFrame, counts: np.ndarray) -> DataFrame:
+    """Per document with shingles its node, the shingle that places it in a group, its number of shingles and its text_key."""
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for texts in text_batches(batch.column(1).to_pylist()):
+                keys = batch.column(0).slice(at, len(texts)).to_pylist()
+                at += len(texts)
+                # Copies of one text have their most frequent shingle in common even when much of them was changed.
+                rows = [
+                    (set_key(s), int(s[shared.value[_cells(s)].argmax()].astype(np.int64)), len(s), key)
+                    for s, key in zip(shingle_sets(texts), keys, strict=True) if len(s)
+                ]
+                if rows:
+                    columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)]
+                    yield pa.RecordBatch.from_arrays(columns, ["node", "place", "size", "text_key"])
+
+    return docs.select(_text_key(F.col("text")).alias("text_key"), "text").mapInArrow(
+        place, "node long, place long, size long, text_key long"
+    )
+
+
 def least_shared(size: Column, smallest: Column, largest: Column) -> Column:
     """A bound below the number of prefix shingles that a set of ``size`` shares with a similar one of a group.
 
@@ -197,8 +219,8 @@ def similar_components(docs: DataFrame) -> DataFrame:
         .where("first <> last").select("token", "node").distinct(),
         "shared-shingles",
     )
-    sets = documents.groupBy("node").agg(
-        F.min("place").alias("place"), F.min("n_shingles").alias("size"), F.min("text_key").alias("text_key")
+    sets = _places(docs, counts).groupBy("node").agg(
+        F.min("place").alias("place"), F.min("size").alias("size"), F.min("text_key").alias("text_key")
     ).join(meeting.select("node").distinct(), "node", "left_semi")
     members = stored(_in_blocks(sets, ["place"], "part").drop("parts"), "shingle-groups")
 
@@ -227,7 +249,7 @@ def similar_components(docs: DataFrame) -> DataFrame:
     # Texts join last, once it is known who meets whom; copies of a text are dropped before they travel.
     texts = docs.select("text", _text_key(F.col("text")).alias("text_key")).dropDuplicates(["text_key"])
     roots = connected_components(_open_groups(meetings.join(texts, "text_key").drop("text_key")))
-    return documents.drop("place").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return documents.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
