@@ -7,7 +7,7 @@ position, and every inner node the lowest rank below it, so the next pair is
 found from the root, and a merge changes three leaves at logarithmic cost. Even
 one word of a megabyte is encoded in bounded time.
 
-Tasks keep the ids of pieces that they have seen, as most pieces are common words.
+Worker processes keep the ids of pieces that they have seen, as most pieces are common words.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from ledgerlens.llm.text import text_batches
 
 # Contractions, words, numbers and punctuation with one space before them, and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A task forgets the pieces that it knows when they are more than this.
+# A worker process forgets the pieces that it knows when they are more than this.
 KNOWN_PIECES = 200_000
 # New pieces are looked up this many at a time, and those of few bytes merged side by side.
 PIECES_AT_ONCE, SHORT_BYTES = 200_000, 64
@@ -150,13 +150,12 @@ def merge_pieces(pieces: list[bytes], pair_rank: PairRanks) -> list[list[int]]:
 
 
 class Encoder:
-    """Turns texts into token ids and back."""
+    """Turns texts into token ids; remembers pieces that it has seen."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN) -> None:
         self.ranks, self.pattern = ranks, regex.compile(pattern)
         self.pair_rank = PairRanks(ranks)
         self.known: dict[str, list[int]] = {}
-        self.tokens = {i: token for token, i in ranks.items()}
 
     def learn(self, pieces: set[str]) -> None:
         """Work out the ids of pieces not met before."""
@@ -200,9 +199,6 @@ class Encoder:
         settle()
         return [np.concatenate(parts) for parts in ids]
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
-
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
     """doc_id and the token ids of every whole text.
@@ -211,14 +207,14 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PA
     texts have no tokens. Strings that name special tokens are ordinary text.
     Repeated rows are encoded each. An empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    # Tasks of one worker process share its copy, and so the pieces it has learned.
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks, pattern))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value, pattern)
         for batch in batches:
             at = 0
             for part in text_batches(batch.column(1).to_pylist(), 2_000_000):
-                found = encoder.encode(part)
+                found = shared.value.encode(part)
                 ends = np.cumsum([0] + [len(ids) for ids in found]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(part)), ids], ["doc_id", "ids"])
@@ -230,14 +226,14 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PA
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` (doc_id, ids) with the bytes that the ids stand for; null ids give no bytes."""
-    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+    shared = encoded.sparkSession.sparkContext.broadcast({i: token for token, i in ranks.items()})
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        token = shared.value.__getitem__
         for batch in batches:
             for row in range(batch.num_rows):
                 ids = batch.column(1)[row].values
-                data = encoder.decode(ids.to_numpy()) if ids is not None else b""
+                data = b"".join(map(token, ids.to_numpy().tolist())) if ids is not None else b""
                 yield pa.RecordBatch.from_arrays([*batch.slice(row, 1).columns, pa.array([data], pa.binary())], ["doc_id", "ids", "bytes"])
 
     id_type = encoded.schema["doc_id"].dataType.simpleString()
