@@ -59,6 +59,7 @@ FURNITURE_NAMES = frozenset(
 MAIN_NAMES = frozenset("article main articlebody post-content entry-content article-content article-body".split())
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _NAME = re.compile(r"[A-Za-z0-9]+")
+_WORD = re.compile(r"\w+")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 SHORT = 70
@@ -71,11 +72,15 @@ GOOD, BAD, NEAR, UNSURE = "good", "bad", "near", "unsure"
 
 
 class Block(NamedTuple):
-    """A run of text between block tags and where it stood."""
+    """A run of text between block tags and where it stood.
+
+    In a ``sentence``, stop words stand between the links; a mere list of links has none.
+    """
 
     text: str
     link_chars: int
     links: int
+    sentence: bool
     heading: bool
     main: bool
     furniture: bool
@@ -106,6 +111,7 @@ class BlockParser(HTMLParser):
         self._around, self._holds = [0], [False]
         self._hints: list[int] = []
         self._text: list[str] = []
+        self._plain: list[str] = []
         self._link_chars = self._links = self._in_link = 0
         self._heading = False
 
@@ -113,9 +119,10 @@ class BlockParser(HTMLParser):
         text = " ".join("".join(self._text).split())
         if text:
             top = self._open[-1]
-            self.blocks.append(Block(text, self._link_chars, self._links, self._heading, top.main, top.furniture))
+            sentence = self._links > 0 and any(w in STOP_WORDS for w in _WORD.findall(" ".join(self._plain).lower()))
+            self.blocks.append(Block(text, self._link_chars, self._links, sentence, self._heading, top.main, top.furniture))
             self._hints.append(top.hint)
-        self._text, self._link_chars, self._links = [], 0, 0
+        self._text, self._plain, self._link_chars, self._links = [], [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
@@ -180,6 +187,8 @@ class BlockParser(HTMLParser):
         self._text.append(data)
         if self._in_link:
             self._link_chars += len(data.strip())
+        else:
+            self._plain.append(data)
 
     def close(self) -> None:
         super().close()
@@ -197,7 +206,7 @@ def _first_label(block: Block, page_has_main: bool) -> str:
     length = len(block.text)
     link_density = block.link_chars / length
     if block.main:
-        if link_density <= MAX_LINK_DENSITY:
+        if link_density <= MAX_LINK_DENSITY or block.sentence:
             return GOOD
         return BAD if block.links > 2 else UNSURE
     if link_density > MAX_LINK_DENSITY:

@@ -38,6 +38,12 @@ def test_furniture_words_in_class_names_around_the_article():
     assert html.main_text(f'<article>{article}</article><article class="comment">{PROSE}</article>') == expected
 
 
+def test_sentences_of_links_stay_and_lists_of_links_go():
+    links = ["<a href='1'>first report</a>", "<a href='2'>second report</a>", "<a href='3'>third one</a>"]
+    page = "<article><p>{}</p><p>See the {}, the {} and the {}.</p><p>{} | {} | {}</p></article>".format(PROSE, *links, *links)
+    assert html.main_text(page) == f"{PROSE.strip()}\nSee the first report, the second report and the third one."
+
+
 def test_odd_pages():
     assert html.main_text(None) == html.main_text("") == html.main_text("<p>") == html.main_text("<script>x") == ""
     assert html.main_text("<article><p>never closed <b>bold") == "never closed bold"
