@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import round_cents
 from ledgerlens.model import SalesTables, read_table
-from ledgerlens.operators import approx, baskets, facts, late_risk, profiling, quality, revenue, rfm, risk, shipping, timeline
+from ledgerlens.operators import approx, baskets, companies, cube, facts, late_risk, profiling, quality, revenue, rfm, risk, shipping, timeline
 from ledgerlens.plans import pipeline, reports
 from ledgerlens.session import ensure_checkpoint_dir, new_work_path
 from ledgerlens.sources import export, landing, merge
 from ledgerlens.sources.tables import load_tables as load_delivered_tables
-from ledgerlens.streaming import aggregates, ingest
+from ledgerlens.streaming import aggregates, alerts, ingest
 from ledgerlens.streaming import sources as stream_sources
 
 # Company whose purchases the drill-down jobs show, and the accounts the map flags.
@@ -452,6 +452,16 @@ def price_before_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.price_before_order(_tables(spark, tables_dir))
 
 
+def revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, orders and companies by quarter, destination and category, with every subtotal."""
+    return cube.revenue_cube(_tables(spark, tables_dir))
+
+
+def company_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One id and name for the accounts of each company, however its name was typed."""
+    return companies.company_master(read_table(spark, tables_dir, "accounts"))
+
+
 def open_orders_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New, open and overdue orders of every day."""
     return timeline.open_orders_by_day(read_table(spark, tables_dir, "order_headers"))
@@ -536,6 +546,21 @@ def rfm_segments_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _rfm_stream(spark, tables_dir, aggregates.rfm_segments_from_orders)
 
 
+def unmatched_lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines whose order header didn't arrive within 30 days, found while both tables stream in."""
+    root = new_work_path(spark, "unmatched-lines")
+    lines, headers = _stream(spark, tables_dir, "order_lines"), _stream(spark, tables_dir, "order_headers")
+    alerts.report_unmatched_lines(lines, headers, root, f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema(lines.schema).parquet(f"{root}/unmatched")
+
+
+def dormant_customers_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers silent for over 180 days, and their return, kept current by a stream over order headers."""
+    root = new_work_path(spark, "silences")
+    alerts.maintain_silences(_stream(spark, tables_dir, "order_headers"), root, f"{root}/checkpoint").awaitTermination()
+    return aggregates.read_result(spark, f"{root}/silences")
+
+
 # --- Approximate ---------------------------------------------------------
 
 

@@ -22,17 +22,20 @@ from ledgerlens.operators.shipping import days_to_ship, is_late
 from ledgerlens.sources.merge import LatestTable, VersionedTable, merge_latest
 from ledgerlens.streaming.sources import use_rocksdb_state
 
-_BATCH = "_batch_id"
+# Column with the number of the micro-batch that wrote a row.
+BATCH = "_batch_id"
 
 
-def _start(
+def start_updates(
     updates: DataFrame,
     on_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
     available_now: bool,
+    output_mode: str = "update",
 ) -> StreamingQuery:
+    """Run ``on_batch`` on every micro-batch of ``updates``."""
     use_rocksdb_state(updates.sparkSession)
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(on_batch)
+    writer = updates.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -51,17 +54,17 @@ def upsert_stream(
     first micro-batch.
     """
     spark = updates.sparkSession
-    _start_empty(VersionedTable(spark, table_root), updates.withColumn(_BATCH, F.lit(0).cast("bigint")))
+    start_empty(VersionedTable(spark, table_root), updates.withColumn(BATCH, F.lit(0).cast("bigint")))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         table = VersionedTable(spark, table_root)
-        rows = batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
-        table.commit(merge_latest(table.current(), rows, key, _BATCH))
+        rows = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        table.commit(merge_latest(table.current(), rows, key, BATCH))
 
-    return _start(updates, on_batch, checkpoint, available_now)
+    return start_updates(updates, on_batch, checkpoint, available_now)
 
 
-def _start_empty(table: VersionedTable, like: DataFrame) -> None:
+def start_empty(table: VersionedTable, like: DataFrame) -> None:
     """Commit an empty first snapshot with ``like``'s columns when the table has none."""
     if not table.versions():
         table.commit(table.spark.createDataFrame([], like.schema))
@@ -69,7 +72,7 @@ def _start_empty(table: VersionedTable, like: DataFrame) -> None:
 
 def read_result(spark: SparkSession, table_root: str) -> DataFrame:
     """The current result table, without bookkeeping columns."""
-    return VersionedTable(spark, table_root).current().drop(_BATCH)
+    return VersionedTable(spark, table_root).current().drop(BATCH)
 
 
 def shipping_counts(orders: DataFrame) -> DataFrame:
@@ -185,15 +188,15 @@ def maintain_rfm(
     spark = headers_stream.sparkSession
     updates = order_state(order_events(headers_stream, lines_stream))
     empty_orders = spark.createDataFrame([], updates.schema)
-    state_schema = empty_orders.withColumn(_BATCH, F.lit(0).cast("bigint")).schema
-    orders = LatestTable(spark, orders_root, state_schema, ORDER_STATE_KEY, _BATCH)
-    _start_empty(VersionedTable(spark, result_root), refresh(empty_orders, accounts))
+    state_schema = empty_orders.withColumn(BATCH, F.lit(0).cast("bigint")).schema
+    orders = LatestTable(spark, orders_root, state_schema, ORDER_STATE_KEY, BATCH)
+    start_empty(VersionedTable(spark, result_root), refresh(empty_orders, accounts))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        orders.merge(batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint")))
-        VersionedTable(spark, result_root).commit(refresh(orders.current().drop(_BATCH), accounts))
+        orders.merge(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")))
+        VersionedTable(spark, result_root).commit(refresh(orders.current().drop(BATCH), accounts))
 
-    return _start(updates, on_batch, checkpoint, available_now)
+    return start_updates(updates, on_batch, checkpoint, available_now)
 
 
 def rfm_segments_from_orders(orders_table: DataFrame, accounts: DataFrame) -> DataFrame:

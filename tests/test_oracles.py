@@ -6,10 +6,10 @@ import pytest
 
 from ledgerlens import jobs
 from ledgerlens.model import ACCOUNTS_SCHEMA, LANDING_SCHEMA, ORDER_LINES_SCHEMA, ORDERS_SCHEMA, PRODUCTS_SCHEMA
-from ledgerlens.operators import baskets, facts, profiling, quality, revenue, rfm, risk, shipping, timeline
+from ledgerlens.operators import baskets, companies, cube, facts, profiling, quality, revenue, rfm, risk, shipping, timeline
 from ledgerlens.plans import pipeline, reports
 from ledgerlens.sources import landing, merge
-from ledgerlens.streaming import ingest
+from ledgerlens.streaming import alerts, ingest
 from tests.conftest import assert_same_rows
 
 CUSTOMER_SHARES = risk.customer_share_sql(rfm.RFM_SEGMENTS_SQL)
@@ -21,6 +21,10 @@ SCHEMAS = {
 }
 
 CASES = [
+    (jobs.revenue_cube, cube.REVENUE_CUBE_SQL),
+    (jobs.company_master, companies.COMPANY_MASTER_SQL),
+    (jobs.unmatched_lines_stream, alerts.UNMATCHED_LINES_SQL),
+    (jobs.dormant_customers_stream, alerts.DORMANT_CUSTOMERS_SQL),
     (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (jobs.price_before_order, timeline.PRICE_BEFORE_ORDER_SQL),
     (jobs.open_orders_by_day, timeline.OPEN_ORDERS_BY_DAY_SQL),
@@ -103,6 +107,7 @@ ODD_CASES = [c for c in CASES if c[0] in (
     jobs.referential_integrity_report, jobs.late_rates, jobs.customer_hhi, jobs.csv_rejects, jobs.load_tables,
     jobs.duplicate_rows_report, jobs.column_null_counts, jobs.roster_report, jobs.orders_upsert,
     jobs.csv_ingest, jobs.accounts_merge, jobs.products_bought_together, jobs.price_before_order, jobs.open_orders_by_day,
+    jobs.revenue_cube, jobs.company_master, jobs.unmatched_lines_stream, jobs.dormant_customers_stream,
 )]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.model import read_table
 from ledgerlens.operators import shipping
-from ledgerlens.streaming import aggregates, ingest
+from ledgerlens.streaming import aggregates, alerts, ingest
 from ledgerlens.streaming.sources import stream_table
-from tests.conftest import rows_of
+from tests.builders import T0, day, line, order, tables
+from tests.conftest import duckdb_rows, rows_of
 
 
 def _split_into_arrivals(spark, df, folder, parts):
@@ -143,3 +145,60 @@ def test_results_readable_before_any_arrival(spark, data_root):
     ).awaitTermination()
     segments = aggregates.read_result(spark, f"{work}/rfm")
     assert segments.count() == 0 and "segment" in segments.columns
+
+
+def test_unmatched_lines_are_reported_once_after_restarts(spark):
+    at = lambda n, seconds=0: T0 + dt.timedelta(days=n, seconds=seconds)
+    headers = [order(1, "A", None, loaded=at(0)), order(2, "A", None, loaded=at(40)), order(3, "A", None, loaded=at(40, 1)),
+               order(4, "A", None, loaded=at(99)), order(9, "A", None, loaded=at(100))]
+    lines = [line(1, 1, loaded=at(90 - 40)), line(2, 1, loaded=at(10)), line(3, 1, loaded=at(10)), line(4, 1, loaded=at(20)),
+             line(5, 1, loaded=at(69)), line(6, 1, loaded=at(70)), line(7, 1, loaded=at(100))]
+    t = tables(spark, orders=headers, lines=lines + lines[:4])
+    work = tempfile.mkdtemp(prefix="unmatched-")
+    staged = {n: _split_into_arrivals(spark, df, f"{work}/staged-{n}", 3) for n, df in (("order_headers", t.orders), ("order_lines", t.lines))}
+    # A copy of a line that was reported long ago comes last.
+    again = t.lines.where("order_id = 4").limit(1)
+    again.coalesce(1).write.parquet(f"{work}/again")
+    staged["order_lines"].append(f"{work}/again")
+
+    for upto in (1, 2, 2, 3, 4):
+        for name, parts in staged.items():
+            _arrive(parts, f"{work}/tables/{name}.parquet", upto)
+        streams = [stream_table(spark, f"{work}/tables", n, df.schema) for n, df in (("order_lines", t.lines), ("order_headers", t.orders))]
+        alerts.report_unmatched_lines(*streams, f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    found = spark.read.parquet(f"{work}/out/unmatched").collect()
+    assert sorted(r.order_id for r in found) == [3, 4, 5]
+
+
+def test_silences_follow_late_orders_and_restarts(spark):
+    work = tempfile.mkdtemp(prefix="silences-")
+    batches = [
+        [order(1, "A", day(0)), order(2, "B", day(0)), order(3, "B", day(180)), order(4, None, day(400))],
+        [order(5, "A", day(181)), order(5, "A", day(181)), order(6, "C", None)],
+        [order(7, "A", day(90)), order(8, "B", day(390))],
+    ]
+    expected = [
+        {("A", day(0), None), ("B", day(180), None)},
+        {("A", day(0), day(181)), ("A", day(181), None), ("B", day(180), None)},
+        {("A", day(181), None), ("B", day(180), day(390))},
+    ]
+    table = f"{work}/tables/order_headers.parquet"
+    for i, (rows, wanted) in enumerate(zip(batches, expected, strict=True)):
+        frame = tables(spark, orders=rows).orders
+        frame.coalesce(1).write.mode("append").parquet(table)
+        for _ in range(1 + (i == 1)):
+            stream = stream_table(spark, f"{work}/tables", "order_headers", frame.schema)
+            alerts.maintain_silences(stream, f"{work}/out", f"{work}/checkpoint").awaitTermination()
+        assert {tuple(r) for r in aggregates.read_result(spark, f"{work}/out/silences").collect()} == wanted
+
+
+def test_stored_lines_in_several_batches_match_the_plain_query(spark, sf001):
+    work = tempfile.mkdtemp(prefix="unmatched-")
+    tables_read = {n: read_table(spark, sf001, n) for n in ("order_lines", "order_headers")}
+    staged = {n: _split_into_arrivals(spark, df, f"{work}/staged-{n}", 2) for n, df in tables_read.items()}
+    for upto in (1, 2):
+        for name, parts in staged.items():
+            _arrive(parts, f"{work}/tables/{name}.parquet", upto)
+        streams = [stream_table(spark, f"{work}/tables", n, df.schema) for n, df in tables_read.items()]
+        alerts.report_unmatched_lines(*streams, f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    assert rows_of(spark.read.parquet(f"{work}/out/unmatched").collect()) == rows_of(duckdb_rows(sf001, alerts.UNMATCHED_LINES_SQL))
