@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import round_cents
 from ledgerlens.model import SalesTables, read_table
-from ledgerlens.operators import approx, baskets, companies, cube, facts, late_risk, profiling, quality, revenue, rfm, risk, shipping, timeline
+from ledgerlens.operators import approx, baskets, companies, cube, demand, facts, late_risk, profiling, quality, revenue, rfm, risk, shipping, timeline
 from ledgerlens.plans import pipeline, reports
 from ledgerlens.session import ensure_checkpoint_dir, new_work_path
 from ledgerlens.sources import export, landing, merge
@@ -472,6 +472,11 @@ def late_order_risk(spark: SparkSession, tables_dir: str, first_day: date = date
     return late_risk.late_order_risk(read_table(spark, tables_dir, "order_headers"), first_day)
 
 
+def demand_forecast(spark: SparkSession, tables_dir: str, first_day: date = date(2025, 10, 1)) -> DataFrame:
+    """Units that each product is expected to sell in the quarter from ``first_day``, beside those it sold."""
+    return demand.demand_forecast(_tables(spark, tables_dir), first_day)
+
+
 # --- Streams -------------------------------------------------------------
 
 
