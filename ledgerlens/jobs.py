@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import round_cents
 from ledgerlens.model import SalesTables, read_table
-from ledgerlens.operators import approx, baskets, companies, cube, demand, facts, late_risk, profiling, quality, revenue, rfm, risk, shipping, timeline
+from ledgerlens.operators import approx, baskets, companies, cube, demand, facts, late_risk, profiling, quality, reorders, revenue, rfm, risk, shipping, timeline
 from ledgerlens.plans import pipeline, reports
 from ledgerlens.session import ensure_checkpoint_dir, new_work_path
 from ledgerlens.sources import export, landing, merge
@@ -477,6 +477,11 @@ def demand_forecast(spark: SparkSession, tables_dir: str, first_day: date = date
     return demand.demand_forecast(_tables(spark, tables_dir), first_day)
 
 
+def reorder_likelihood(spark: SparkSession, tables_dir: str, first_day: date = date(2025, 7, 1)) -> DataFrame:
+    """Probability that each company orders again within half a year from ``first_day``."""
+    return reorders.reorder_likelihood(_tables(spark, tables_dir), first_day)
+
+
 # --- Streams -------------------------------------------------------------
 
 
