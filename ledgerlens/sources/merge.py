@@ -87,8 +87,9 @@ class VersionedTable:
 class LatestTable:
     """A keyed table to which arrivals are only ever appended; the latest row per key is its content.
 
-    A merge writes the new rows and nothing else, sorted by the day they arrived,
-    so its cost follows the batch and not the table. Reading takes the row with
+    A merge writes the new rows and nothing else, so its cost follows the batch and
+    not the table. Rows with a time of arrival are sorted by day; numbered batches
+    are written as they are divided among tasks. Reading takes the row with
     the greatest ``order_col`` per key. Merging rows again changes nothing, and a
     run that stopped is simply repeated. ``compact`` drops outdated rows by
     writing the current ones to a new folder.
@@ -105,8 +106,11 @@ class LatestTable:
 
     def merge(self, rows: DataFrame) -> None:
         """Insert new keys and replace rows that arrived earlier."""
-        arrived = F.to_date(self.order_col) if isinstance(self.schema[self.order_col].dataType, TimestampType) else F.col(self.order_col)
-        ordered = rows.select(*self.schema.fieldNames()).repartitionByRange(arrived).sortWithinPartitions(arrived)
+        ordered = rows.select(*self.schema.fieldNames())
+        if isinstance(self.schema[self.order_col].dataType, TimestampType):
+            # Most rows may have arrived on one day, so the key divides them further.
+            day, keys = F.to_date(self.order_col), [self.key] if isinstance(self.key, str) else self.key
+            ordered = ordered.repartitionByRange(day, *keys).sortWithinPartitions(day)
         ordered.write.mode("append").parquet(self.root)
 
     def current(self) -> DataFrame:

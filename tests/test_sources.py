@@ -128,6 +128,18 @@ def test_later_rows_of_a_merged_period_arrive(spark):
     assert files <= set(os.listdir(table.root)) | {"._SUCCESS.crc", "_SUCCESS"}
 
 
+def test_rows_of_one_batch_or_day_are_written_by_several_tasks(spark, request):
+    # So few rows would otherwise be put together again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled"))
+    rows = spark.range(0, 10_000, 1, 4).selectExpr("id AS order_id", "7L AS batch", "timestamp'2024-01-01 09:00:00' AS loaded_at")
+    for order_col in ("batch", "loaded_at"):
+        table = merge.LatestTable(spark, tempfile.mkdtemp(prefix="ups-") + "/orders", rows.schema, "order_id", order_col)
+        table.merge(rows)
+        written = [r["count"] for r in spark.read.parquet(table.root).groupBy(F.input_file_name()).count().collect()]
+        assert sum(written) == 10_000 and max(written) <= 5_000
+
+
 def test_csv_quotes_outer_spaces_and_keeps_an_empty_table(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
     export.write_csv(spark.createDataFrame([(" a", None, "b,c", 'd"e', "", "f")], "p string, q string, r string, s string, t string, u string").coalesce(1), path, {"p": "The p"})
