@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,17 @@ from ledgerlens.operators.facts import SALES_FACT_SQL, sales_fact
 from ledgerlens.session import bounded_broadcast
 
 DIMENSIONS = ("quarter", "ship_country", "category_id")
+# The dimensions of each subtotal and the others, in orders of which three sorts serve all seven.
+_SUBTOTALS = [
+    (order[:size], order[size:])
+    for order in (DIMENSIONS[i:] + DIMENSIONS[:i] for i in range(3))
+    for size in ((0, 1, 2) if order == DIMENSIONS else (1, 2))
+]
+
+
+def _companies(kept: tuple[str, ...]) -> str:
+    """Name of the column that counts companies once in each group of the dimensions ``kept``."""
+    return "_".join(("companies", *kept))
 
 
 def revenue_cube(t: SalesTables) -> DataFrame:
@@ -21,8 +34,9 @@ def revenue_cube(t: SalesTables) -> DataFrame:
 
     An order has one quarter and one destination but may hold several categories.
     So lines are first reduced to one row per order and category, of which one is
-    marked to stand for the whole order. Orders are then counted by sums, and only
-    the small cells per company go through the eight groupings.
+    marked to stand for the whole order. Likewise one of a company's cells is marked
+    in each group of a subtotal. Orders and companies are then counted by sums, and
+    only one row per combination of the dimensions goes through the eight groupings.
     """
     categories = t.products.groupBy("product_id").agg(F.min("category_id").alias("category_id"))
     lines = sales_fact(t).join(bounded_broadcast(categories), "product_id", "left")
@@ -35,13 +49,23 @@ def revenue_cube(t: SalesTables) -> DataFrame:
         .groupBy(*DIMENSIONS, "company_name")
         .agg(F.sum("revenue").alias("revenue"), F.count("order_id").alias("in_category"), F.sum("stands_for_order").alias("orders"))
     )
+    # A company's cells are at most all combinations of the dimensions.
+    marked = cells.repartition("company_name").withColumns({
+        _companies(kept): (F.col("company_name").isNotNull() & (F.row_number().over(Window.partitionBy("company_name", *kept).orderBy(*rest)) == 1)).cast("int")
+        for kept, rest in _SUBTOTALS
+    })
+    counted = [_companies(kept) for kept, _ in _SUBTOTALS]
+    groups = marked.groupBy(*DIMENSIONS).agg(
+        *[F.sum(c).alias(c) for c in ("revenue", "in_category", "orders", *counted)], F.count("company_name").alias(_companies(DIMENSIONS))
+    )
     names = [F.when(F.grouping(d) == 0, F.lit(d)) for d in DIMENSIONS]
+    within = lambda kept: reduce(lambda a, b: a & b, [F.grouping(d) == int(d not in kept) for d in DIMENSIONS])
     return (
-        cells.cube(*DIMENSIONS)
+        groups.cube(*DIMENSIONS)
         .agg(
             F.concat_ws(",", *names).alias("grouped_by"), F.sum("revenue").cast(REVENUE_TYPE).alias("revenue"),
             F.when(F.grouping("category_id") == 0, F.sum("in_category")).otherwise(F.sum("orders")).alias("orders"),
-            F.count_distinct("company_name").alias("companies"),
+            F.coalesce(*[F.when(within(kept), F.sum(_companies(kept))) for kept in (DIMENSIONS, *[k for k, _ in _SUBTOTALS])]).alias("companies"),
         )
         .select("grouped_by", *DIMENSIONS, "revenue", "orders", "companies")
     )

@@ -36,3 +36,9 @@ def test_orders_and_companies_count_once_in_each_subtotal(spark):
     assert found["quarter,ship_country,category_id", day(0), "X", 20] == (D(3), 1, 1)
     assert {k[0] for k in found} == {"", "quarter", "ship_country", "category_id", "quarter,ship_country", "quarter,category_id",
                                      "ship_country,category_id", "quarter,ship_country,category_id"}
+
+
+def test_groupings_do_not_repeat_the_rows_of_each_company(spark):
+    plan = cube.revenue_cube(tables(spark))._jdf.queryExecution().optimizedPlan().toString()
+    repeated = [row for row in plan.splitlines() if "Expand" in row]
+    assert repeated and not any("company_name" in row for row in repeated)
