@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.model import SalesTables
 from ledgerlens.operators.facts import LINE_COLUMNS
 from ledgerlens.operators.timeline import latest_headers
+from ledgerlens.session import ensure_checkpoint_dir
 
 # Past periods that a forecast looks at (a year), and past periods that it learns to forecast.
 SEEN_PERIODS = 4
@@ -27,8 +28,10 @@ def demand_forecast(t: SalesTables, first_day: date, days: int = 92) -> DataFram
     forecast is the mean of the last four periods. Later orders change no forecast.
 
     Sales are summed per product before anything is learned, so the regression runs
-    over some rows per product however many lines there are.
+    over some rows per product however many lines there are. The sums are kept, as
+    learning reads them several times.
     """
+    ensure_checkpoint_dir(t.lines.sparkSession)
     lines = t.lines.select(*LINE_COLUMNS).distinct().join(latest_headers(t.orders, "order_date"), "order_id")
     # Period -1 is the one to forecast, 0 the one before it.
     period = F.floor((F.datediff(F.lit(first_day), "order_date") - 1) / days)
@@ -36,6 +39,7 @@ def demand_forecast(t: SalesTables, first_day: date, days: int = 92) -> DataFram
     sold = (
         lines.where("order_date is not null").withColumn("period", period).where(F.col("period").between(-1, history - 1))
         .groupBy("product_id", "period").agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"))
+        .checkpoint()
     )
     units_in = lambda p: F.coalesce(F.sum(F.when(F.col("period") == p, F.col("units"))), F.lit(0)).cast("bigint")
     per_product = sold.groupBy("product_id").agg(

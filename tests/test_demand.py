@@ -40,3 +40,8 @@ def test_short_history_gives_the_mean(spark):
     )
     assert {tuple(r) for r in demand.demand_forecast(t, day(5)).collect()} == {(1, 2.0, 3), (2, 0.0, 0)}
     assert {r.forecast_units for r in demand.demand_forecast(tables(spark, products=[product(1, "a")]), day(5)).collect()} == {0.0}
+
+
+def test_lines_are_not_read_again_after_learning(spark, sf001):
+    found = demand.demand_forecast(SalesTables.load(spark, sf001), FIRST_DAY)
+    assert not [f for f in found.inputFiles() if "order_" in f]
