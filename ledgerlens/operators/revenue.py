@@ -9,6 +9,8 @@ map-side before any shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from ledgerlens.session import bounded_broadcast
 # Accounts (id and name only, well under 100 bytes a row) up to this many rows are broadcast.
 ACCOUNT_BROADCAST_ROWS = 1_000_000
 
+# Headers and lines that one task joins and sums when every company's purchases are ranked.
+ROWS_PER_TASK = 500_000
+
 
 def line_revenue(lines: DataFrame) -> DataFrame:
     """Every order line with its exact net ``revenue`` (DECIMAL(38,4))."""
@@ -126,26 +131,31 @@ def top_customers(t: SalesTables, n: int = 10) -> DataFrame:
     return top_by(totals, "total_spent", "company_name", n)
 
 
-def company_product_lines(t: SalesTables, accounts: DataFrame) -> DataFrame:
-    """Order lines with their company (and any other ``accounts`` columns) and product name.
+def weighted_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Order lines with the columns of the header they join.
 
-    ``quantity`` and ``revenue`` are weighted by the copies of the header
-    row they join, as if every stored header row had joined every line.
+    ``headers`` holds distinct headers with their ``copies``. ``quantity`` and
+    ``revenue`` are weighted by them, as if every stored header row had joined
+    every line.
     """
-    # Only the chosen accounts' headers are grouped and shuffled.
-    chosen = t.orders.select("order_id", "customer_id").join(bounded_broadcast(accounts, ACCOUNT_BROADCAST_ROWS), "customer_id")
-    headers = header_copies(chosen, ("order_id", *accounts.columns))
-    lines = t.lines.select("order_id", "product_id", "quantity", net_revenue().alias("revenue"))
-    joined = lines.join(headers, "order_id").join(product_names(t.products), "product_id")
-    carried = [c for c in accounts.columns if c != "customer_id"]
-    return joined.select(
+    measured = lines.select("order_id", "product_id", "quantity", net_revenue().alias("revenue"))
+    carried = [c for c in headers.columns if c not in ("order_id", "copies")]
+    return measured.join(headers, "order_id").select(
         *carried,
-        "product_name",
+        "product_id",
         (F.col("quantity") * F.col("copies")).alias("quantity"),
         (F.col("revenue") * F.col("copies")).alias("revenue"),
     )
 
 
+def company_product_lines(t: SalesTables, accounts: DataFrame) -> DataFrame:
+    """Order lines of a few chosen ``accounts``, with the accounts' columns and the product name."""
+    # Only the chosen accounts' headers are grouped and shuffled.
+    chosen = t.orders.select("order_id", "customer_id").join(bounded_broadcast(accounts, ACCOUNT_BROADCAST_ROWS), "customer_id")
+    headers = header_copies(chosen, ("order_id", *accounts.columns))
+    return weighted_lines(t.lines, headers).join(product_names(t.products), "product_id").drop("customer_id", "product_id")
+
+
 def customer_top_products(t: SalesTables, company: str, n: int = 5) -> DataFrame:
     """For one company name (all its account ids), its ``n`` products with the most spend."""
     accounts = t.accounts.where(F.col("company_name") == F.lit(company)).select("customer_id", "company_name")
@@ -157,8 +167,26 @@ def customer_top_products(t: SalesTables, company: str, n: int = 5) -> DataFrame
 
 
 def company_product_spend(t: SalesTables) -> DataFrame:
-    """Per (company name, product name): units bought and exact spend."""
-    return company_product_lines(t, account_names(t.accounts)).groupBy("company_name", "product_name").agg(
+    """Per (company name, product name): units bought and exact spend.
+
+    Lines are summed per customer and product before the accounts are joined.
+    A customer with a large share of all orders then brings one row per
+    product to that join, not all its orders to one task. The number of tasks
+    follows the number of rows, so a task needs no more memory on larger tables.
+    """
+    rows = t.orders.count() + t.lines.count()
+    tasks = max(t.lines.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+    headers = header_copies(t.orders.select("order_id", "customer_id").repartition(tasks, "order_id"), ("order_id", "customer_id"))
+    bought = weighted_lines(t.lines.repartition(tasks, "order_id"), headers)
+    per_customer = bought.repartition(tasks, "customer_id", "product_id").groupBy("customer_id", "product_id").agg(
+        F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue")
+    )
+    named = (
+        per_customer.join(product_names(t.products), "product_id")
+        .repartition(tasks, "customer_id")
+        .join(account_names(t.accounts), "customer_id")
+    )
+    return named.repartition(tasks, "company_name").groupBy("company_name", "product_name").agg(
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.sum("revenue").cast(REVENUE_TYPE).alias("total_spent"),
     )

@@ -6,6 +6,7 @@ import pytest
 
 from ledgerlens import jobs, session
 from ledgerlens.operators import revenue, shipping
+from tests.builders import account, day, line, order, product, tables
 from tests.conftest import rows_of
 
 JOBS = [
@@ -39,6 +40,28 @@ def test_shuffle_joins_past_the_broadcast_bound(spark, sf001, monkeypatch, job):
         assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
 
 
+def test_tasks_that_rank_purchases_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(revenue, "ROWS_PER_TASK", 20, raising=False)
+    monkeypatch.setattr(revenue, "ACCOUNT_BROADCAST_ROWS", 1)
+    # One customer places 200 of 210 orders; one header row is stored twice.
+    buyers = ["BIG"] * 200 + [f"C{i}" for i in range(10)]
+    orders = [order(i, c, day(0)) for i, c in enumerate(buyers)]
+    t = tables(
+        spark,
+        accounts=[account("BIG", "Big"), *[account(f"C{i}", f"Company {i}") for i in range(10)]],
+        products=[product(1, "Tea"), product(2, "Rice")],
+        orders=[*orders, orders[0]],
+        lines=[line(i, p, price=f"{p}.00") for i in range(210) for p in (1, 2)],
+    )
+    top = revenue.top_products_per_company(t)
+    assert top.rdd.getNumPartitions() == 32  # 631 headers and lines
+    got = {(r.company_name, r["rank"]): (r.product_name, r.total_quantity, int(r.total_spent)) for r in top.collect()}
+    expected = {("Big", 1): ("Rice", 201, 402), ("Big", 2): ("Tea", 201, 201)}
+    for i in range(10):
+        expected |= {(f"Company {i}", 1): ("Rice", 1, 2), (f"Company {i}", 2): ("Tea", 1, 1)}
+    assert got == expected
+
+
 def test_bucketed_orders_remove_shuffles_and_keep_results(spark, sf001):
     import tempfile
 
